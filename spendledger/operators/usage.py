@@ -118,7 +118,8 @@ def date_cover(applied: DataFrame) -> DataFrame:
     )
 
 
-def _keep_uncovered(lines: DataFrame, cover: DataFrame) -> DataFrame:
+def keep_uncovered(lines: DataFrame, cover: DataFrame) -> DataFrame:
+    """Lines whose date no upload after their own covers, given ``date_cover`` of the applied uploads."""
     # The cover table has one row per calendar day at most.
     covered = lines.join(broadcast_bounded(cover, CALENDAR_DAYS), "date", "left")
     return covered.filter(F.coalesce(F.col("last_cover"), F.lit(-1)) <= F.col("upload_id")).drop("last_cover")
@@ -136,7 +137,7 @@ def usage_store(uploads: DataFrame, lines: DataFrame, through: int | None = None
     if applied is None:
         applied = applied_uploads(uploads, lines, bound)
     kept = valid_usage_lines(lines).join(broadcast_bounded(applied.select("upload_id"), bound), "upload_id", "left_semi")
-    return _keep_uncovered(kept, date_cover(applied))
+    return keep_uncovered(kept, date_cover(applied))
 
 
 def replace_usage_range(store: DataFrame, batch_lines: DataFrame, start, end) -> DataFrame:
@@ -156,7 +157,7 @@ def apply_upload_batch(store: DataFrame, batch_uploads: DataFrame, batch_lines:
     fresh = valid_usage_lines(batch_lines).join(
         broadcast_bounded(applied.select("upload_id"), bound), "upload_id", "left_semi"
     )
-    return _keep_uncovered(store.unionByName(fresh, allowMissingColumns=True), date_cover(applied))
+    return keep_uncovered(store.unionByName(fresh, allowMissingColumns=True), date_cover(applied))
 
 
 def usage_totals(store: DataFrame) -> DataFrame:

@@ -20,19 +20,17 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared work folder, set up for local sessions only."""
-    folder = spark.conf.get(_CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    folder = spark.conf.get(_CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster before running ledger jobs"
             )
-        folder = tempfile.mkdtemp(prefix="spendledger-")
-        spark.conf.set(_CHECKPOINT_KEY, folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendledger-"))
+        return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder
 
 
