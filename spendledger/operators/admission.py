@@ -38,6 +38,15 @@ def _t(col: Column) -> Column:
     return col.cast(_TOTAL)
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    A fold step refers to its intermediate results many times; binding them
+    keeps the expression tree linear in the number of rules.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def _budget_step(acc: Column, x: Column) -> Column:
     """One request folded into a subscription's budget state."""
     amount = x["amount"]
@@ -80,47 +89,63 @@ def _budget_step(acc: Column, x: Column) -> Column:
         .when((amount < 0) & (size > money.minus(allocated, spent)), 6)
     )
     code = F.when(is_approval, approval_code).otherwise(allocation_code).cast("int")
-    ok = code.isNull()
 
-    new_approved = _t(F.when(ok & is_approval, money.plus(approved, amount)).otherwise(approved))
-    new_allocated = _t(
-        F.when(ok & (~is_approval | allocate), money.plus(allocated, amount)).otherwise(allocated)
-    )
-    new_from = F.when(ok & is_approval, F.least(acc["approved_from"], x["date_from"])).otherwise(acc["approved_from"])
-    new_to = F.when(ok & is_approval, F.greatest(acc["approved_to"], x["date_to"])).otherwise(acc["approved_to"])
-    new_has = has | (ok & is_approval)
-
-    # Expiry adjustment after an accepted request.
-    expired = ok & ~acc["always_on"] & (new_to.isNull() | (new_to <= as_of))
-    claw_approved = expired & (money.minus(new_approved, spent) >= money.tolerance()) & new_from.isNotNull() & new_to.isNotNull()
-    claw_allocated = expired & (money.minus(new_allocated, spent) >= money.tolerance())
-    final_approved = _t(F.when(claw_approved, spent).otherwise(new_approved))
-    final_allocated = _t(F.when(claw_allocated, spent).otherwise(new_allocated))
-    over = ~acc["always_on"] & (money.plus(final_allocated, money.tolerance()) < spent)
-    expired_now = ~acc["always_on"] & (new_to.isNull() | (new_to <= as_of))
-
-    verdict = F.struct(
-        x["seq"].alias("seq"),
-        ok.alias("accepted"),
-        code.alias("reject_code"),
-        _t(F.when(claw_approved, money.minus(spent, new_approved))).alias("approval_adjustment"),
-        _t(F.when(claw_allocated, money.minus(spent, new_allocated))).alias("allocation_adjustment"),
-        new_from.alias("approved_from"),
-        new_to.alias("approved_to"),
-        F.when(ok, reason_of(expired_now, over)).alias("reason"),
-    )
-    return F.struct(
-        known.alias("known"),
-        acc["abolished"].alias("abolished"),
-        acc["always_on"].alias("always_on"),
-        acc["total_cost"].alias("total_cost"),
-        new_has.alias("has_approvals"),
-        final_approved.alias("approved"),
-        final_allocated.alias("allocated"),
-        new_from.alias("approved_from"),
-        new_to.alias("approved_to"),
-        F.concat(acc["verdicts"], F.array(verdict)).alias("verdicts"),
-    )
+    def absorbed(c: Column) -> Column:
+        ok = c.isNull()
+        return F.struct(
+            ok.alias("ok"),
+            c.alias("code"),
+            _t(F.when(ok & is_approval, money.plus(approved, amount)).otherwise(approved)).alias("approved"),
+            _t(F.when(ok & (~is_approval | allocate), money.plus(allocated, amount)).otherwise(allocated)).alias("allocated"),
+            F.when(ok & is_approval, F.least(acc["approved_from"], x["date_from"])).otherwise(acc["approved_from"]).alias("approved_from"),
+            F.when(ok & is_approval, F.greatest(acc["approved_to"], x["date_to"])).otherwise(acc["approved_to"]).alias("approved_to"),
+            (has | (ok & is_approval)).alias("has_approvals"),
+        )
+
+    def adjusted(n: Column) -> Column:
+        # Expiry clawback after an accepted request.
+        expired = ~acc["always_on"] & (n["approved_to"].isNull() | (n["approved_to"] <= as_of))
+        claw_approved = (
+            n["ok"] & expired & (money.minus(n["approved"], spent) >= money.tolerance())
+            & n["approved_from"].isNotNull() & n["approved_to"].isNotNull()
+        )
+        claw_allocated = n["ok"] & expired & (money.minus(n["allocated"], spent) >= money.tolerance())
+        return F.struct(
+            n.alias("n"),
+            expired.alias("expired"),
+            claw_approved.alias("claw_approved"),
+            claw_allocated.alias("claw_allocated"),
+        )
+
+    def finish(e: Column) -> Column:
+        n = e["n"]
+        final_approved = _t(F.when(e["claw_approved"], spent).otherwise(n["approved"]))
+        final_allocated = _t(F.when(e["claw_allocated"], spent).otherwise(n["allocated"]))
+        over = ~acc["always_on"] & (money.plus(final_allocated, money.tolerance()) < spent)
+        verdict = F.struct(
+            x["seq"].alias("seq"),
+            n["ok"].alias("accepted"),
+            n["code"].alias("reject_code"),
+            _t(F.when(e["claw_approved"], money.minus(spent, n["approved"]))).alias("approval_adjustment"),
+            _t(F.when(e["claw_allocated"], money.minus(spent, n["allocated"]))).alias("allocation_adjustment"),
+            n["approved_from"].alias("approved_from"),
+            n["approved_to"].alias("approved_to"),
+            F.when(n["ok"], reason_of(e["expired"], over)).alias("reason"),
+        )
+        return F.struct(
+            known.alias("known"),
+            acc["abolished"].alias("abolished"),
+            acc["always_on"].alias("always_on"),
+            acc["total_cost"].alias("total_cost"),
+            n["has_approvals"].alias("has_approvals"),
+            final_approved.alias("approved"),
+            final_allocated.alias("allocated"),
+            n["approved_from"].alias("approved_from"),
+            n["approved_to"].alias("approved_to"),
+            F.concat(acc["verdicts"], F.array(verdict)).alias("verdicts"),
+        )
+
+    return let(code, lambda c: let(absorbed(c), lambda n: let(adjusted(n), finish)))
 
 
 _VERDICT = T.StructType([
@@ -334,21 +359,25 @@ def _finance_step(L: Column):
             .when(acc["charged"], 3)
         )
         code = F.when(is_update, update_code).when(is_delete, delete_code).cast("int")
-        ok = ~is_line & code.isNull()
-        new_values = F.struct(*[x[c].alias(c) for c in _LINE_FIELDS])
-        new_line = F.when(is_line | (ok & is_update), new_values).otherwise(line)
-        new_exists = F.when(is_line, F.lit(True)).when(ok & is_delete, F.lit(False)).otherwise(exists)
-        verdict = F.struct(
-            x["seq"].alias("seq"), x["kind"].alias("kind"), ok.alias("accepted"), code.alias("reject_code"),
-            line.alias("before"), x["received_at"].alias("received_at"),
-        )
-        return F.struct(
-            new_exists.alias("exists"),
-            acc["charged"].alias("charged"),
-            new_line.alias("line"),
-            F.when(ok, x["seq"]).otherwise(acc["last_seq"]).alias("last_seq"),
-            F.when(is_line, acc["verdicts"]).otherwise(F.concat(acc["verdicts"], F.array(verdict))).alias("verdicts"),
-        )
+
+        def finish(c: Column) -> Column:
+            ok = ~is_line & c.isNull()
+            new_values = F.struct(*[x[f].alias(f) for f in _LINE_FIELDS])
+            new_line = F.when(is_line | (ok & is_update), new_values).otherwise(line)
+            new_exists = F.when(is_line, F.lit(True)).when(ok & is_delete, F.lit(False)).otherwise(exists)
+            verdict = F.struct(
+                x["seq"].alias("seq"), x["kind"].alias("kind"), ok.alias("accepted"), c.alias("reject_code"),
+                line.alias("before"), x["received_at"].alias("received_at"),
+            )
+            return F.struct(
+                new_exists.alias("exists"),
+                acc["charged"].alias("charged"),
+                new_line.alias("line"),
+                F.when(ok, x["seq"]).otherwise(acc["last_seq"]).alias("last_seq"),
+                F.when(is_line, acc["verdicts"]).otherwise(F.concat(acc["verdicts"], F.array(verdict))).alias("verdicts"),
+            )
+
+        return let(code, finish)
     return step
 
 

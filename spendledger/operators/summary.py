@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendledger.functions import money
 from spendledger.functions.frames import latest_by
-from spendledger.operators.details import latest_details
+from spendledger.operators.details import latest_report
 from spendledger.operators.usage import usage_totals
 
 SUMMARY_COLUMNS = [
@@ -22,15 +22,23 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def approval_totals(subscriptions: DataFrame, approvals: DataFrame) -> DataFrame:
-    """Approved period and approved sum per registered subscription; 0 when none."""
-    sums = approvals.groupBy("subscription_id").agg(
+def approval_sums(approvals: DataFrame) -> DataFrame:
+    """Approved period, sum and row count of every subscription with approvals."""
+    return approvals.groupBy("subscription_id").agg(
         F.min("date_from").alias("approved_from"),
         F.max("date_to").alias("approved_to"),
         F.sum("amount").cast("decimal(38,15)").alias("approved"),
         F.count(F.lit(1)).alias("approvals"),
     )
-    return subscriptions.select("subscription_id").join(sums, "subscription_id", "left").select(
+
+
+def allocation_sums(allocations: DataFrame) -> DataFrame:
+    return allocations.groupBy("subscription_id").agg(F.sum("amount").cast("decimal(38,15)").alias("allocated"))
+
+
+def approval_totals(subscriptions: DataFrame, approvals: DataFrame) -> DataFrame:
+    """Approved period and approved sum per registered subscription; 0 when none."""
+    return subscriptions.select("subscription_id").join(approval_sums(approvals), "subscription_id", "left").select(
         "subscription_id", "approved_from", "approved_to",
         F.coalesce("approved", money.zero()).alias("approved"),
         F.coalesce("approvals", F.lit(0)).cast("long").alias("approvals"),
@@ -39,22 +47,27 @@ def approval_totals(subscriptions: DataFrame, approvals: DataFrame) -> DataFrame
 
 def allocation_totals(subscriptions: DataFrame, allocations: DataFrame) -> DataFrame:
     """Allocated sum per registered subscription; 0 when none."""
-    sums = allocations.groupBy("subscription_id").agg(F.sum("amount").cast("decimal(38,15)").alias("allocated"))
-    return subscriptions.select("subscription_id").join(sums, "subscription_id", "left").select(
+    return subscriptions.select("subscription_id").join(allocation_sums(allocations), "subscription_id", "left").select(
         "subscription_id", F.coalesce("allocated", money.zero()).alias("allocated")
     )
 
 
+def _latest_persistence(persistence: DataFrame) -> DataFrame:
+    return latest_by(persistence, "subscription_id", "id", ["always_on"]).select("subscription_id", "always_on")
+
+
+def _latest_desired(desired: DataFrame) -> DataFrame:
+    return latest_by(desired, "subscription_id", "id", ["active", "reason"]).select("subscription_id", "active", "reason")
+
+
 def latest_persistence(subscriptions: DataFrame, persistence: DataFrame) -> DataFrame:
     """always_on of the highest-id persistence row; null when none."""
-    latest = latest_by(persistence, "subscription_id", "id", ["always_on"]).select("subscription_id", "always_on")
-    return subscriptions.select("subscription_id").join(latest, "subscription_id", "left")
+    return subscriptions.select("subscription_id").join(_latest_persistence(persistence), "subscription_id", "left")
 
 
 def latest_desired_status(subscriptions: DataFrame, desired: DataFrame) -> DataFrame:
     """active and reason of the highest-id desired-state row; both null when none."""
-    latest = latest_by(desired, "subscription_id", "id", ["active", "reason"]).select("subscription_id", "active", "reason")
-    return subscriptions.select("subscription_id").join(latest, "subscription_id", "left")
+    return subscriptions.select("subscription_id").join(_latest_desired(desired), "subscription_id", "left")
 
 
 def subscription_summary(
@@ -71,31 +84,32 @@ def subscription_summary(
 
     ``usage`` is the usage store.  Missing money is 0; other missing values
     stay null.  Usage of unregistered subscriptions is ignored.  With
-    ``with_counts`` an ``approvals`` column counts approval rows.
+    ``with_counts`` an ``approvals`` column counts approval rows.  The
+    registry is joined once, to inputs already reduced to a row per
+    subscription.
     """
     subs = subscriptions.select("subscription_id", "abolished")
-    details = latest_details(subscriptions, reports).select(
-        "subscription_id", "name", "role_assignments", F.col("state").alias("status")
+    details = latest_report(reports).select(
+        "subscription_id", F.col("display_name").alias("name"), "role_assignments", F.col("state").alias("status")
     )
-    approved = approval_totals(subscriptions, approvals)
-    allocated = allocation_totals(subscriptions, allocations)
-    spend = usage_totals(usage)
-    always = latest_persistence(subscriptions, persistence)
-    wanted = latest_desired_status(subscriptions, desired).select(
+    wanted = _latest_desired(desired).select(
         "subscription_id", F.col("active").alias("desired_status"), F.col("reason").alias("desired_status_info")
     )
     joined = (
         subs.join(details, "subscription_id", "left")
-        .join(approved, "subscription_id", "left")
-        .join(allocated, "subscription_id", "left")
-        .join(spend, "subscription_id", "left")
-        .join(always, "subscription_id", "left")
+        .join(approval_sums(approvals), "subscription_id", "left")
+        .join(allocation_sums(allocations), "subscription_id", "left")
+        .join(usage_totals(usage), "subscription_id", "left")
+        .join(_latest_persistence(persistence), "subscription_id", "left")
         .join(wanted, "subscription_id", "left")
     )
     out = joined.withColumns({
+        "approved": F.coalesce("approved", money.zero()),
+        "allocated": F.coalesce("allocated", money.zero()),
         "cost": F.coalesce("cost", money.zero()),
         "amortised_cost": F.coalesce("amortised_cost", money.zero()),
         "total_cost": F.coalesce("total_cost", money.zero()),
+        "approvals": F.coalesce("approvals", F.lit(0)).cast("long"),
     })
     cols = SUMMARY_COLUMNS + (["approvals"] if with_counts else [])
     return out.select(*cols)

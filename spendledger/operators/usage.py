@@ -125,15 +125,17 @@ def keep_uncovered(lines: DataFrame, cover: DataFrame) -> DataFrame:
     return covered.filter(F.coalesce(F.col("last_cover"), F.lit(-1)) <= F.col("upload_id")).drop("last_cover")
 
 
-def usage_store(uploads: DataFrame, lines: DataFrame, through: int | None = None, applied: DataFrame | None = None) -> DataFrame:
+def usage_store(uploads: DataFrame, lines: DataFrame, through: int | None = None, applied: DataFrame | None = None,
+                upload_bound: int | None = None) -> DataFrame:
     """Rows kept after applying every upload in order (or those up to ``through``).
 
     All columns of ``lines`` are kept; repeated lines and ids stay.
+    ``upload_bound`` is the row count of ``uploads`` when already known.
     """
+    bound = _upload_bound(uploads) if upload_bound is None else upload_bound
     if through is not None:
         uploads = uploads.filter(F.col("upload_id") <= F.lit(through))
         lines = lines.filter(F.col("upload_id") <= F.lit(through))
-    bound = _upload_bound(uploads)
     if applied is None:
         applied = applied_uploads(uploads, lines, bound)
     kept = valid_usage_lines(lines).join(broadcast_bounded(applied.select("upload_id"), bound), "upload_id", "left_semi")

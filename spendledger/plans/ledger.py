@@ -24,13 +24,20 @@ class Ledger:
             raise AttributeError(name)
         return self.tables[name]
 
+    @cached_property
+    def upload_count(self) -> int:
+        """Rows of the upload schedule: the size bound of every table derived from it."""
+        return self.tables.usage_uploads.count()
+
     @cached_property
     def usage(self) -> DataFrame:
         """The usage store after every upload has been applied in order."""
-        return usage_ops.usage_store(self.tables.usage_uploads, self.tables.usage_lines)
+        return usage_ops.usage_store(self.tables.usage_uploads, self.tables.usage_lines, upload_bound=self.upload_count)
 
     def usage_through(self, upload_id: int) -> DataFrame:
-        return usage_ops.usage_store(self.tables.usage_uploads, self.tables.usage_lines, through=upload_id)
+        return usage_ops.usage_store(
+            self.tables.usage_uploads, self.tables.usage_lines, through=upload_id, upload_bound=self.upload_count
+        )
 
     @cached_property
     def details_log(self) -> DataFrame:

@@ -1,9 +1,10 @@
 """Reference SQL for the jobs, in DuckDB's dialect, over views named after the tables.
 
 Each ``<name>.sql`` beside this module states what the job of that name
-returns in a form independent of the Spark plan.  ``{usage_store}``,
-``{latest_names}`` and ``{subscription_summary}`` placeholders expand to the
-SQL of those files, so every statement is self-contained.
+returns in a form independent of the Spark plan.  Placeholders
+``{usage_store}``, ``{latest_names}``, ``{subscription_summary}`` and
+``{detect_detail_changes}`` expand to the SQL of those files, so every
+statement is self-contained.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_FRAGMENTS = ("usage_store", "latest_names", "subscription_summary")
+_FRAGMENTS = ("usage_store", "latest_names", "subscription_summary", "detect_detail_changes")
 
 
 def _raw(name: str) -> str:
