@@ -64,21 +64,8 @@ def usage_side_tables(ledger: Ledger, settings: LedgerSettings = DEFAULT_SETTING
 
 def _alerts_per_upload(before: DataFrame, after: DataFrame, thresholds) -> DataFrame:
     """Bands newly entered by each subscription at each upload."""
-    lows = [str(t) for t in thresholds]
-    highs = lows[1:] + [None]
-    bands = F.array(*[
-        F.struct(F.lit(lo).cast("decimal(4,2)").alias("lo"), F.lit(hi).cast("decimal(4,2)").alias("hi"))
-        for lo, hi in zip(lows, highs)
-    ])
-    pair = after.join(before.withColumnRenamed("total_cost", "before_cost"), ["upload_id", "subscription_id"], "left")
-    banded = pair.select("*", F.inline(bands))
-    share = F.col("lo") * F.col("allocated")
-    reached = (F.col("total_cost") != 0) & (F.col("total_cost") >= share)
-    below_next = F.col("hi").isNull() | (F.col("total_cost") < F.col("hi") * F.col("allocated")) | (F.col("allocated") == 0)
-    reached_before = F.coalesce((F.col("before_cost") != 0) & (F.col("before_cost") >= share), F.lit(False))
-    return banded.filter(reached & below_next & ~reached_before).select(
-        "upload_id", "subscription_id", (F.col("lo") * 100).cast("int").alias("threshold")
-    )
+    pairs = after.join(before.withColumnRenamed("total_cost", "before_cost"), ["upload_id", "subscription_id"], "left")
+    return alerts.band_alerts(pairs, thresholds, ["upload_id", "subscription_id"])
 
 
 def ingest_usage_uploads(spark: SparkSession, folder: str, store: Store | None = None,
