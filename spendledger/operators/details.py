@@ -37,13 +37,19 @@ def detect_detail_changes(log: DataFrame | None, reports: DataFrame) -> DataFram
     """Reports that are a subscription's first or differ from the report before them.
 
     ``log`` is the stored details log (or None); its latest row per
-    subscription is the predecessor of the batch's first report.  Lists are
-    compared whole and in order, nulls equal to nulls, and a null list differs
-    from an empty one.  Reports must already be cleaned.
+    subscription is the predecessor of the batch's first newer report, and
+    reports at or below that row's report_id were seen before and are
+    skipped.  Lists are compared whole and in order, nulls equal to nulls,
+    and a null list differs from an empty one.  Reports must already be
+    cleaned.
     """
     batch = reports.select(*LOG_COLUMNS).withColumn("_stored", F.lit(False))
     if log is not None:
         previous = latest_by(log, "subscription_id", "report_id", ["display_name", "state", "role_assignments", "received_at"])
+        seen = previous.select("subscription_id", F.col("report_id").alias("_seen"))
+        batch = batch.join(seen, "subscription_id", "left").filter(
+            F.col("_seen").isNull() | (F.col("report_id") > F.col("_seen"))
+        ).drop("_seen")
         batch = previous.select(*LOG_COLUMNS).withColumn("_stored", F.lit(True)).unionByName(batch)
     order = Window.partitionBy("subscription_id").orderBy("report_id")
     compared = batch.withColumn("_prev", F.lag(_details(batch)).over(order))
