@@ -373,7 +373,7 @@ def _finance_step(L: Column):
                 new_exists.alias("exists"),
                 acc["charged"].alias("charged"),
                 new_line.alias("line"),
-                F.when(ok, x["seq"]).otherwise(acc["last_seq"]).alias("last_seq"),
+                F.when(ok | (is_line & (x["seq"] >= 0)), x["seq"]).otherwise(acc["last_seq"]).alias("last_seq"),
                 F.when(is_line, acc["verdicts"]).otherwise(F.concat(acc["verdicts"], F.array(verdict))).alias("verdicts"),
             )
 
@@ -385,8 +385,9 @@ def fold_finance_changes(requests: DataFrame, funding: DataFrame, recoveries: Da
     """Fold updates and deletes over each funding line in seq order.
 
     Returns (verdicts, lines): a verdict with the line's before-image per
-    update or delete, and the lines after every accepted change.  Lines made
-    by accepted creates exist from their request's seq on.
+    update or delete, and the lines after every accepted change with the seq
+    of the last accepted request that touched them.  Lines made by accepted
+    creates exist from their request's seq on.
     """
     creates = finance_create_verdicts(requests, recoveries)
     made = created_lines(creates, funding)

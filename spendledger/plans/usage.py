@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendledger.config import DEFAULT_SETTINGS, as_date
 from spendledger.operators import alerts, spend, summary
 from spendledger.operators import usage as ops
+from spendledger.functions.frames import month_start
 from spendledger.operators.usage import STORE_COLUMNS
 from spendledger.plans.ledger import Ledger
 from spendledger.sources.store import Store
@@ -43,13 +44,15 @@ def replace_usage_range(spark: SparkSession, folder: str, upload_id: int | None
 
 
 def restate_monthly_usage(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
-    """Monthly restatements: which were accepted and the range each replaced; writes the restated store."""
+    """Monthly restatements: which were accepted and the range each replaced.
+
+    Writes the usage store with every accepted restatement applied in
+    upload_id order among the other uploads; rejected ones leave it untouched.
+    """
     ledger = Ledger(spark, folder)
     verdicts = ops.restatement_verdicts(ledger.usage_uploads, ledger.usage_lines)
-    monthly_only = ledger.usage_uploads.filter(F.col("kind") == ops.MONTHLY)
-    lines = ledger.usage_lines.join(monthly_only.select("upload_id").distinct(), "upload_id", "left_semi")
     out = store or Store(spark, job="restate-monthly-usage")
-    out.write(ops.usage_store(monthly_only, lines), "usage", partition_by=None)
+    out.write(ledger.usage.withColumn("month", month_start("date")), "usage", partition_by=["month"])
     return verdicts
 
 

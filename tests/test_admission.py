@@ -209,15 +209,18 @@ def test_finance_changes_fold_in_order(spark):
          "date_from": D(2025, 3, 1), "date_to": D(2025, 6, 30)},
         {"seq": 9, "kind": "finance_update", "subscription_id": "a", "finance_id": 1, "amount": -1,
          "date_from": D(2024, 1, 1), "date_to": D(2024, 12, 31)},
+        {"seq": 10, "kind": "finance_create", "subscription_id": "d", "amount": 1,
+         "date_from": D(2025, 5, 3), "date_to": D(2025, 5, 4)},
     ]
     verdicts, after = _fold(spark, requests, lines, charges)
     assert verdicts == {
         1: (True, None), 2: (False, 5), 3: (False, 3), 4: (False, 2), 5: (True, None), 6: (False, 3),
-        7: (True, None), 8: (True, None), 9: (False, 2),
+        7: (True, None), 8: (True, None), 9: (False, 2), 10: (True, None),
     }
     assert after == {
         1: ("a", D(2024, 1, 1), D(2024, 12, 31), 80.0, 1),
         3: ("c", D(2025, 3, 1), D(2025, 6, 30), 20.0, 8),
+        4: ("d", D(2025, 5, 1), D(2025, 5, 31), 1.0, 10),
     }
 
 
