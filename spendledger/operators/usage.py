@@ -60,13 +60,18 @@ def _upload_bound(uploads: DataFrame) -> int:
     return uploads.count()
 
 
-def monthly_upload_verdicts(uploads: DataFrame, lines: DataFrame, upload_bound: int | None = None) -> DataFrame:
+def monthly_upload_verdicts(uploads: DataFrame, lines: DataFrame, upload_bound: int | None = None,
+                            one_row_per_upload: bool = True) -> DataFrame:
     """Acceptance and range of every monthly upload.
 
     Accepted when it has a valid line and no valid line lacks ``monthly_upload``;
-    the range is then the span of its valid lines' dates.
+    the range is then the span of its valid lines' dates.  Repeated upload
+    rows are copies; without ``one_row_per_upload`` they are kept, which
+    changes nothing for ranges and saves an aggregation.
     """
-    monthly = distinct_uploads(uploads).filter(F.col("kind") == MONTHLY).select("upload_id")
+    monthly = uploads.filter(F.col("kind") == MONTHLY).select("upload_id")
+    if one_row_per_upload:
+        monthly = monthly.distinct()
     bound = _upload_bound(uploads) if upload_bound is None else upload_bound
     stats = (
         valid_usage_lines(lines)
@@ -93,19 +98,15 @@ def applied_uploads(uploads: DataFrame, lines: DataFrame, upload_bound: int | No
     """Uploads that change the store, with the date range each one replaces.
 
     Regular uploads replace their declared range, even without lines; monthly
-    ones the span of their lines, and only when accepted.
+    ones the span of their lines, and only when accepted.  A repeated upload
+    row may give a repeated row here; every use of this table (a date's latest
+    covering upload, membership of an upload) is unaffected by repeats.
     """
-    distinct = distinct_uploads(uploads)
-    regular = distinct.filter(F.col("kind") == REGULAR).select(
-        "upload_id", "kind", F.col("start_date").alias("range_start"), F.col("end_date").alias("range_end"), "received_at"
-    )
-    verdicts = monthly_upload_verdicts(uploads, lines, upload_bound).filter("accepted")
-    monthly = (
-        distinct.filter(F.col("kind") == MONTHLY)
-        .select("upload_id", "kind", "received_at")
-        .join(verdicts.select("upload_id", "range_start", "range_end"), "upload_id")
-        .select("upload_id", "kind", "range_start", "range_end", "received_at")
+    regular = uploads.filter(F.col("kind") == REGULAR).select(
+        "upload_id", "kind", F.col("start_date").alias("range_start"), F.col("end_date").alias("range_end")
     )
+    verdicts = monthly_upload_verdicts(uploads, lines, upload_bound, one_row_per_upload=False).filter("accepted")
+    monthly = verdicts.select("upload_id", F.lit(MONTHLY).alias("kind"), "range_start", "range_end")
     return regular.unionByName(monthly)
 
 

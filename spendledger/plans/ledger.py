@@ -27,7 +27,7 @@ class Ledger:
     @cached_property
     def upload_count(self) -> int:
         """Rows of the upload schedule: the size bound of every table derived from it."""
-        return self.tables.usage_uploads.count()
+        return self.tables.count("usage_uploads")
 
     @cached_property
     def usage(self) -> DataFrame:

@@ -25,14 +25,27 @@ LEDGER_TABLES = (
 )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Hadoop can reach."""
+def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def _signature(spark: SparkSession, path: str) -> tuple | None:
+    """Modification time and length of a path, or None when it does not exist."""
+    hpath, fs = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    return (int(status.getModificationTime()), int(status.getLen()))
+
+
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     candidate = f"{folder.rstrip('/')}/{name}.parquet"
     if path_exists(spark, candidate):
@@ -40,9 +53,41 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+# Scans already set up in this process, by session and path; reused while the path is unchanged.
+_SCANS: dict[tuple[str, str], tuple[tuple | None, DataFrame]] = {}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Full typed scan of one ledger table."""
-    return spark.read.parquet(table_path(spark, folder, name))
+    """Full typed scan of one ledger table.
+
+    Setting up a Parquet scan reads the file footers, so a scan is reused
+    for the same unchanged path within a session.
+    """
+    path = table_path(spark, folder, name)
+    key = (spark.sparkContext.applicationId, path)
+    signature = _signature(spark, path)
+    cached = _SCANS.get(key)
+    if cached is not None and signature is not None and cached[0] == signature:
+        return cached[1]
+    df = spark.read.parquet(path)
+    _SCANS[key] = (signature, df)
+    return df
+
+
+_COUNTS: dict[tuple[str, str], tuple[tuple | None, int]] = {}
+
+
+def row_count(spark: SparkSession, folder: str, name: str) -> int:
+    """Row count of a stored table, remembered while its path is unchanged."""
+    path = table_path(spark, folder, name)
+    key = (spark.sparkContext.applicationId, path)
+    signature = _signature(spark, path)
+    cached = _COUNTS.get(key)
+    if cached is not None and signature is not None and cached[0] == signature:
+        return cached[1]
+    n = read_table(spark, folder, name).count()
+    _COUNTS[key] = (signature, n)
+    return n
 
 
 class Tables:
@@ -52,17 +97,25 @@ class Tables:
         self.spark = spark
         self.folder = folder
         self._cache: dict[str, DataFrame] = dict(overrides or {})
+        self._read: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
+            self._read.add(name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "folder"):
+        if name.startswith("_") or name in ("spark", "folder", "count"):
             raise AttributeError(name)
         return self[name]
 
+    def count(self, name: str) -> int:
+        """Rows of a table; counted once per unchanged stored table."""
+        if name in self._cache and name not in self._read:
+            return self._cache[name].count()
+        return row_count(self.spark, self.folder, name)
+
     def replaced(self, **frames: DataFrame) -> "Tables":
         """A view of the same folder with some tables replaced by given frames."""
         merged = dict(self._cache)
