@@ -31,6 +31,7 @@ def assign_ids(df: DataFrame, start, order: list, name: str = "id") -> DataFrame
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "_part", F.spark_partition_id()
     )
+    # One row per partition: the running sum over it and its broadcast are bounded by the partition count.
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

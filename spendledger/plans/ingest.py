@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendledger.config import DEFAULT_SETTINGS, NOTICE_OVERBUDGET, NOTICE_TIME_BASED, LedgerSettings
+from spendledger.config import DEFAULT_SETTINGS, LedgerSettings
 from spendledger.functions.frames import assign_ids, month_start
 from spendledger.operators import alerts, details, policy
 from spendledger.operators import usage as ops
@@ -20,18 +20,21 @@ def _ids_after(df: DataFrame, table: DataFrame, order: list) -> DataFrame:
     return assign_ids(df, top, order)
 
 
-def usage_side_tables(ledger: Ledger, settings: LedgerSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
-    """The tables a usage ingest keeps besides the store itself.
+def usage_side_tables(ledger: Ledger, out: Store, stored: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS) -> None:
+    """Write the tables a usage ingest keeps besides the store itself.
 
-    Threshold alerts are decided for every regular upload from the stored
-    total just before and after it; expiry clawbacks and desired-state
-    changes follow each regular upload for the subscriptions it carried.
+    The stored total of every subscription just before and after every
+    upload (``usage_timeline``) is written first; threshold alerts for every
+    regular upload, and the expiry clawbacks and desired-state changes that
+    follow each regular upload for the subscriptions it carried, are read
+    from it.  ``stored`` is the written store.
     """
     uploads, lines = ledger.usage_uploads, ledger.usage_lines
-    seen = ops.valid_usage_lines(lines).select("subscription_id")
+    seen = stored.select("subscription_id")
     registry = ops.register_subscriptions(ledger.subscriptions, seen, settings.system_admin)
-    registered = registry.drop("registered_now")
-    timeline = ops.usage_total_timeline(uploads, lines)
+    registered = out.write(registry.drop("registered_now"), "subscriptions")
+    out.write(ops.quarantined_usage_lines(lines), "usage_quarantine")
+    timeline = out.write(ops.usage_total_timeline(uploads, lines), "usage_timeline")
     regular = ops.distinct_uploads(uploads).filter(F.col("kind") == ops.REGULAR).select(
         "upload_id", F.to_date("received_at").alias("as_of")
     )
@@ -41,25 +44,22 @@ def usage_side_tables(ledger: Ledger, settings: LedgerSettings = DEFAULT_SETTING
     after = at_regular.select("upload_id", "subscription_id", F.col("total_after").alias("total_cost")).join(
         allocated, "subscription_id"
     )
-    band_alerts = _alerts_per_upload(before, after, settings.thresholds)
+    out.write(_alerts_per_upload(before, after, settings.thresholds), "usage_alerts")
     carried = ops.valid_usage_lines(lines).select("upload_id", "subscription_id").distinct()
     points = at_regular.join(carried, ["upload_id", "subscription_id"], "left_semi").select(
         "subscription_id", "upload_id", "as_of", F.col("total_after").alias("total_cost")
     )
-    summary = ledger.summary_with(subscriptions=registered)
-    decided = policy.policy_over_uploads(points, summary)
-    transitions = policy.chain_transitions(decided.select("subscription_id", "upload_id", "reason"), "upload_id", ledger.desired_states)
-    notices = policy.state_transition_notices(transitions)
-    return {
-        "subscriptions": registered,
-        "usage_quarantine": ops.quarantined_usage_lines(lines),
-        "usage_alerts": band_alerts,
-        "expiry_adjustments": decided.filter(
-            F.col("approval_adjustment").isNotNull() | F.col("allocation_adjustment").isNotNull()
-        ),
-        "desired_state_changes": transitions,
-        "state_notices": notices,
-    }
+    summary = ledger.summary_with(usage_store=stored, subscriptions=registered)
+    decided = out.write(policy.policy_over_uploads(points, summary), "usage_policy")
+    out.write(
+        decided.filter(F.col("approval_adjustment").isNotNull() | F.col("allocation_adjustment").isNotNull()),
+        "expiry_adjustments",
+    )
+    transitions = out.write(
+        policy.chain_transitions(decided.select("subscription_id", "upload_id", "reason"), "upload_id", ledger.desired_states),
+        "desired_state_changes",
+    )
+    out.write(policy.state_transition_notices(transitions), "state_notices")
 
 
 def _alerts_per_upload(before: DataFrame, after: DataFrame, thresholds) -> DataFrame:
@@ -81,8 +81,7 @@ def ingest_usage_uploads(spark: SparkSession, folder: str, store: Store | None =
     out = store or Store(spark, job="ingest-usage")
     stored = out.write(ledger.usage.withColumn("month", month_start("date")), "usage", partition_by=["month"])
     out.write(ops.usage_month_partials(stored), "usage_rollup", partition_by=["month"])
-    for name, table in usage_side_tables(ledger, settings).items():
-        out.write(table, name)
+    usage_side_tables(ledger, out, stored, settings)
     return stored.select(*STORE_COLUMNS)
 
 
@@ -91,8 +90,10 @@ def ingest_status_reports(spark: SparkSession, folder: str, store: Store | None
     """Ingest the status feed: clean, register, keep changed reports and derive its notices.
 
     Writes the registry, the details log, welcome, rename and role notices,
-    and the reminders, over-budget warnings and policy changes due at the
-    last batch.  Returns the details log as read back.
+    and, batch by batch for the subscriptions each batch reports, expiry
+    reminders then over-budget warnings (remembering those sent at earlier
+    batches), expiry clawbacks and desired-state changes.  Returns the
+    details log as read back.
     """
     ledger = Ledger(spark, folder)
     out = store or Store(spark, job="ingest-status")
@@ -101,18 +102,29 @@ def ingest_status_reports(spark: SparkSession, folder: str, store: Store | None
     registered = out.write(registry.drop("registered_now"), "subscriptions")
     log = out.write(details.detect_detail_changes(None, cleaned), "subscription_details")
     out.write(alerts.status_change_notices(cleaned, ledger.notices, settings.watched_roles), "status_notices")
-    last_batch = ledger.status_reports.agg(F.max("received_at")).first()[0]
-    if last_batch is not None:
-        as_of = last_batch.date()
-        summary = ledger.summary_with(subscriptions=registered)
-        reminders = alerts.expiry_reminders(summary, ledger.notices, as_of, settings.expiry_schedule)
-        over = alerts.overbudget_alerts(summary, ledger.notices, as_of, reminders)
-        due = reminders.select("subscription_id", F.lit(NOTICE_TIME_BASED).alias("type"), F.col("days_left").cast("string").alias("extra_info")).unionByName(
-            over.select("subscription_id", F.lit(NOTICE_OVERBUDGET).alias("type"), F.col("percentage").cast("string").alias("extra_info"))
-        )
-        out.write(due, "alerts_due")
-        out.write(policy.expiry_adjustments(summary, as_of), "expiry_adjustments")
-        transitions = policy.desired_state_transitions(summary, as_of)
-        out.write(transitions, "desired_state_changes")
-        out.write(policy.state_transition_notices(transitions), "state_notices")
+    # Each reported subscription at each feed batch, with the state it reported there.
+    batches = cleaned.groupBy("subscription_id", "batch_id").agg(
+        F.max_by("state", "report_id").alias("status"), F.max("received_at").alias("_at")
+    )
+    batch_dates = batches.groupBy("batch_id").agg(F.to_date(F.max("_at")).alias("as_of"))
+    summary = ledger.summary_with(subscriptions=registered, with_counts=True)
+    points = batches.drop("_at").join(batch_dates, "batch_id").join(
+        summary.select("subscription_id", "abolished", "approved_to", "allocated", "total_cost"), "subscription_id"
+    )
+    out.write(alerts.alerts_over_batches(points, ledger.notices, settings.expiry_schedule), "alerts_due")
+    decided = out.write(
+        policy.policy_over_uploads(
+            points.select("subscription_id", F.col("batch_id").alias("upload_id"), "as_of", "total_cost"), summary
+        ).withColumnRenamed("upload_id", "batch_id"),
+        "status_policy",
+    )
+    out.write(
+        decided.filter(F.col("approval_adjustment").isNotNull() | F.col("allocation_adjustment").isNotNull()),
+        "expiry_adjustments",
+    )
+    transitions = out.write(
+        policy.chain_transitions(decided.select("subscription_id", "batch_id", "reason"), "batch_id", ledger.desired_states),
+        "desired_state_changes",
+    )
+    out.write(policy.state_transition_notices(transitions), "state_notices")
     return log

@@ -73,7 +73,7 @@ def summary_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def notices(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """(id, subscription_id, type, time_created[, extra_info])."""
+    """(id, subscription_id, type, time_created[, extra_info]); the recipient address is made up."""
     full = [(r[0], r[1], 202, r[2], "someone@example.org", r[4] if len(r) > 4 else None, r[3]) for r in rows]
     return spark.createDataFrame(
         full, "id long, subscription_id string, status int, type string, recipients string, extra_info string, time_created timestamp"

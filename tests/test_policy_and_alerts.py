@@ -114,3 +114,33 @@ def test_overbudget_alerts_only_for_running_overspent(spark):
     reminders = alerts.expiry_reminders(summary, sent, T, EXPIRY_SCHEDULE)
     got = {r["subscription_id"]: r["percentage"] for r in alerts.overbudget_alerts(summary, sent, T, reminders).collect()}
     assert got == {"a": 170.0, "z": float("inf")}
+
+
+def _points(summary, batches):
+    pts = None
+    for batch_id, day in batches:
+        part = summary.select(
+            "subscription_id", F.lit(batch_id).cast("long").alias("batch_id"), F.lit(day).alias("as_of"), "status",
+            "abolished", "approved_to", "allocated", "total_cost",
+        )
+        pts = part if pts is None else pts.unionByName(part)
+    return pts
+
+
+def test_batch_alerts_equal_the_daily_rules_and_remember_what_was_sent(spark, sf001):
+    from spendledger.plans.ledger import Ledger
+
+    ledger = Ledger(spark, sf001)
+    summary = ledger.summary.cache()
+    folded = alerts.alerts_over_batches(_points(summary, [(1, T), (2, T)]), ledger.notices, EXPIRY_SCHEDULE).cache()
+    reminders = alerts.expiry_reminders(summary, ledger.notices, T, EXPIRY_SCHEDULE)
+    over = alerts.overbudget_alerts(summary, ledger.notices, T, reminders)
+    first = folded.filter("batch_id = 1")
+    assert {r[0] for r in first.filter("type = 'time-based'").select("subscription_id").collect()} == {
+        r[0] for r in reminders.select("subscription_id").collect()}
+    assert {r[0] for r in first.filter("type = 'overbudget'").select("subscription_id").collect()} == {
+        r[0] for r in over.select("subscription_id").collect()}
+    assert folded.filter("batch_id = 2").count() == 0
+    later = alerts.alerts_over_batches(_points(summary, [(1, T), (2, T + dt.timedelta(days=1))]), ledger.notices, EXPIRY_SCHEDULE)
+    ended = summary.filter((F.col("approved_to") < T) & (F.col("status") == "Enabled") & ~F.col("abolished")).count()
+    assert later.filter("batch_id = 2 AND type = 'time-based'").count() >= ended
