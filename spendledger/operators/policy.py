@@ -241,7 +241,9 @@ def policy_over_uploads(points: DataFrame, summary: DataFrame) -> DataFrame:
     ``points`` has subscription_id, upload_id, as_of and total_cost (the
     stored spend after that upload).  Clawbacks lower a ledger to spend and
     carry into the next upload, so each subscription's uploads are folded in
-    order; a group holds one subscription's uploads, not its usage.
+    order; a group holds one subscription's uploads, not its usage.  Only
+    uploads where the reason changes or a clawback happens are returned,
+    which is all that desired-state changes need.
     """
     from pyspark.sql import types as T
 
@@ -268,13 +270,21 @@ def policy_over_uploads(points: DataFrame, summary: DataFrame) -> DataFrame:
         approved = F.when(claw_approved, spent).otherwise(acc["approved"]).cast("decimal(38,15)")
         allocated = F.when(claw_allocated, spent).otherwise(acc["allocated"]).cast("decimal(38,15)")
         over = ~always_on & (money.plus(allocated, money.tolerance()) < spent)
+        reason = reason_of(expired, over)
         row = F.struct(
-            p["upload_id"].alias("upload_id"), reason_of(expired, over).alias("reason"),
+            p["upload_id"].alias("upload_id"), reason.alias("reason"),
             F.when(claw_approved, money.minus(spent, acc["approved"])).alias("approval_adjustment"),
             F.when(claw_allocated, money.minus(spent, acc["allocated"])).alias("allocation_adjustment"),
         )
-        return F.struct(approved.alias("approved"), allocated.alias("allocated"), F.concat(acc["rows"], F.array(row)).alias("rows"))
+        keep = acc["first"] | ~reason.eqNullSafe(acc["reason"]) | claw_approved | claw_allocated
+        return F.struct(
+            approved.alias("approved"), allocated.alias("allocated"), F.lit(False).alias("first"), reason.alias("reason"),
+            F.when(keep, F.concat(acc["rows"], F.array(row))).otherwise(acc["rows"]).alias("rows"),
+        )
 
-    start = F.struct(F.col("approved").alias("approved"), F.col("allocated").alias("allocated"), F.array().cast(out_type).alias("rows"))
+    start = F.struct(
+        F.col("approved").alias("approved"), F.col("allocated").alias("allocated"), F.lit(True).alias("first"),
+        F.lit(None).cast("string").alias("reason"), F.array().cast(out_type).alias("rows"),
+    )
     folded = joined.select("subscription_id", F.aggregate("points", start, step)["rows"].alias("rows"))
     return folded.select("subscription_id", F.inline("rows"))

@@ -1,7 +1,8 @@
 """Continuous usage ingest.
 
 Two file streams feed it.  Usage lines are landed as they arrive by a
-Parquet file sink, which is exactly-once through its own metadata log.  An
+Parquet file sink partitioned by upload, which is exactly-once through its
+own metadata log.  An
 upload row is the manifest of its lines, written after them, so the upload
 stream applies uploads as their rows arrive, in upload_id order, reading
 their landed lines.
@@ -85,8 +86,12 @@ class UsageBatchWriter:
         if uploads.isEmpty():
             uploads.unpersist()
             return
-        landed = store.read(LANDED_LINES) if store.exists(LANDED_LINES) else spark.createDataFrame([], USAGE_LINE)
-        lines = landed.join(uploads.select("upload_id"), "upload_id", "left_semi").cache()
+        # A micro-batch holds a bounded number of manifests, so their ids select landed partitions directly.
+        ids = [r["upload_id"] for r in uploads.select("upload_id").collect()]
+        if store.exists(LANDED_LINES):
+            lines = store.read(LANDED_LINES).filter(F.col("upload_id").isin(ids)).select(*USAGE_LINE.fieldNames()).cache()
+        else:
+            lines = spark.createDataFrame([], USAGE_LINE)
         applied = ops.applied_uploads(uploads, lines).cache()
         # Touched months are bounded by the calendar, so they are listed on the driver.
         months = [r["month"] for r in ops.touched_months(applied, lines).collect()]
@@ -147,6 +152,7 @@ def run_usage_stream(spark: SparkSession, uploads_path: str, lines_path: str, st
     landing = (
         reader.parquet(lines_path)
         .writeStream.format("parquet")
+        .partitionBy("upload_id")
         .option("path", store.path(LANDED_LINES))
         .option("checkpointLocation", store.path("_checkpoints/lines"))
         .trigger(availableNow=True)
