@@ -144,3 +144,30 @@ def test_batch_alerts_equal_the_daily_rules_and_remember_what_was_sent(spark, sf
     later = alerts.alerts_over_batches(_points(summary, [(1, T), (2, T + dt.timedelta(days=1))]), ledger.notices, EXPIRY_SCHEDULE)
     ended = summary.filter((F.col("approved_to") < T) & (F.col("status") == "Enabled") & ~F.col("abolished")).count()
     assert later.filter("batch_id = 2 AND type = 'time-based'").count() >= ended
+
+
+def test_policy_after_each_upload_chains_reasons_and_carries_clawbacks(spark):
+    summary = summary_rows(spark, [{
+        "subscription_id": "a", "approved": 100, "allocated": 80, "approved_from": D(2025, 1, 1),
+        "approved_to": D(2025, 6, 30), "approvals": 1,
+    }])
+    steps = [(1, D(2025, 3, 1), 10), (2, D(2025, 3, 2), 90), (3, D(2025, 3, 3), 95), (4, D(2025, 3, 4), 20),
+             (5, D(2025, 7, 1), 30), (6, D(2025, 7, 2), 40), (7, D(2025, 7, 3), 41), (8, D(2025, 7, 4), 25)]
+    points = spark.createDataFrame(
+        [("a", u, day, cost) for u, day, cost in steps], "subscription_id string, upload_id long, as_of date, total_cost int"
+    )
+    decided = policy.policy_over_uploads(points, summary)
+    rows = {r["upload_id"]: (r["reason"], r["approval_adjustment"], r["allocation_adjustment"]) for r in decided.collect()}
+    # Upload 5 claws both ledgers back to 30; at upload 6 spend of 40 exceeds the clawed allocation, and upload 7
+    # changes nothing; a restatement down to 25 at upload 8 claws both back again.
+    assert {u: (reason, None if a is None else float(a), None if b is None else float(b)) for u, (reason, a, b) in rows.items()} == {
+        1: (None, None, None), 2: ("OVER_BUDGET", None, None), 4: (None, None, None),
+        5: ("EXPIRED", -70.0, -50.0), 6: ("OVER_BUDGET_AND_EXPIRED", None, None), 8: ("EXPIRED", -5.0, -5.0),
+    }
+    desired = spark.createDataFrame([(1, "a", False, "EXPIRED")], "id long, subscription_id string, active boolean, reason string")
+    chain = policy.chain_transitions(decided.select("subscription_id", "upload_id", "reason"), "upload_id", desired)
+    got = [(r["upload_id"], r["active"], r["reason"], r["previous_reason"]) for r in chain.orderBy("upload_id").collect()]
+    assert got == [
+        (1, True, None, "EXPIRED"), (2, False, "OVER_BUDGET", None), (4, True, None, "OVER_BUDGET"),
+        (5, False, "EXPIRED", None), (6, False, "OVER_BUDGET_AND_EXPIRED", "EXPIRED"), (8, False, "EXPIRED", "OVER_BUDGET_AND_EXPIRED"),
+    ]
