@@ -1,10 +1,9 @@
 """Reference SQL for the jobs, in DuckDB's dialect, over views named after the tables.
 
 Each ``<name>.sql`` beside this module states what the job of that name
-returns in a form independent of the Spark plan.  Placeholders
-``{usage_store}``, ``{latest_names}``, ``{subscription_summary}`` and
-``{detect_detail_changes}`` expand to the SQL of those files, so every
-statement is self-contained.
+returns in a form independent of the Spark plan.  A placeholder
+such as ``{usage_store}`` or ``{latest_reports}`` expands to the SQL of the
+file of that name, so every statement is self-contained.
 """
 
 from __future__ import annotations
@@ -12,7 +11,10 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_FRAGMENTS = ("usage_store", "latest_names", "subscription_summary", "detect_detail_changes")
+_FRAGMENTS = (
+    "usage_store", "latest_names", "subscription_summary", "detect_detail_changes", "cleaned_reports",
+    "latest_reports", "desired_state_transitions", "inactive_subscriptions", "expiry_reminders",
+)
 
 
 def _raw(name: str) -> str:
@@ -26,7 +28,7 @@ def _strip_comments(sql: str) -> str:
 def reference_sql(name: str) -> str:
     """The self-contained SQL of ``name``."""
     sql = _strip_comments(_raw(name))
-    for _ in range(3):
+    for _ in range(6):
         for fragment in _FRAGMENTS:
             token = "{" + fragment + "}"
             if token in sql:
