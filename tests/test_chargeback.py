@@ -109,3 +109,37 @@ def test_months_carry_caps_forward(spark):
         out.extend((r["month"], float(r["amount"])) for r in charges.collect())
         charged = charged.unionByName(charges.select("finance_id", "amount"))
     assert out == [(D(2024, 1, 1), 1.0), (D(2024, 2, 1), 1.0)]
+
+
+def test_closing_a_run_equals_month_by_month_walks(spark, sf001):
+    from collections import defaultdict
+
+    from spendledger.plans import reports
+    from spendledger.plans.ledger import Ledger
+
+    months = [D(2026, 1, 1), D(2026, 2, 1), D(2026, 3, 1)]
+    got = {(r["finance_id"], r["month"]): r["amount"] for r in reports.close_recovery_months(spark, sf001).collect()}
+    ledger = Ledger(spark, sf001)
+    spend = defaultdict(Decimal)
+    for r in ledger.usage.select("subscription_id", "date", "total_cost").collect():
+        spend[(r["subscription_id"], r["date"].replace(day=1))] += r["total_cost"]
+    charged = defaultdict(Decimal)
+    for r in ledger.recoveries.collect():
+        charged[r["finance_id"]] += r["amount"]
+    lines = [r.asDict() for r in ledger.funding_lines.filter("subscription_id IS NOT NULL").collect()]
+    want = {}
+    for m in months:
+        by_sub = defaultdict(list)
+        for line in lines:
+            if line["date_from"] <= m <= line["date_to"]:
+                by_sub[line["subscription_id"]].append(line)
+        for sub, active in by_sub.items():
+            active.sort(key=lambda x: (x["priority"], x["id"]))
+            charges = _walk([x["amount"] - charged[x["id"]] for x in active], spend[(sub, m)])
+            for line, charge in zip(active, charges):
+                want[(line["id"], m)] = charge
+        for (line_id, month), charge in list(want.items()):
+            if month == m:
+                charged[line_id] += charge
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < Decimal("1e-12") for k in want)
