@@ -65,7 +65,7 @@ def live_store(store: Store, months: list | None = None, lines_schema=USAGE_LINE
         lines = lines.filter(F.col("month").isin(months))
     lines = lines.join(log.select("upload_id", "epoch"), ["upload_id", "epoch"], "left_semi")
     kept = ops.keep_uncovered(lines, ops.date_cover(log))
-    return kept.select(*lines_schema.fieldNames())
+    return kept.select(*[F.col(f.name).cast(f.dataType) for f in lines_schema.fields])
 
 
 class UsageBatchWriter:
@@ -89,7 +89,8 @@ class UsageBatchWriter:
         # A micro-batch holds a bounded number of manifests, so their ids select landed partitions directly.
         ids = [r["upload_id"] for r in uploads.select("upload_id").collect()]
         if store.exists(LANDED_LINES):
-            lines = store.read(LANDED_LINES).filter(F.col("upload_id").isin(ids)).select(*USAGE_LINE.fieldNames()).cache()
+            landed = store.read(LANDED_LINES).filter(F.col("upload_id").isin(ids))
+            lines = landed.select(*[F.col(f.name).cast(f.dataType) for f in USAGE_LINE.fields]).cache()
         else:
             lines = spark.createDataFrame([], USAGE_LINE)
         applied = ops.applied_uploads(uploads, lines).cache()
