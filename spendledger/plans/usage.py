@@ -46,13 +46,21 @@ def replace_usage_range(spark: SparkSession, folder: str, upload_id: int | None
 def restate_monthly_usage(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Monthly restatements: which were accepted and the range each replaced.
 
-    Writes the usage store with every accepted restatement applied in
-    upload_id order among the other uploads; rejected ones leave it untouched.
+    Writes the months of the usage store that accepted restatements replaced,
+    as they stand with every upload applied in upload_id order; rejected
+    restatements touch nothing.
     """
     ledger = Ledger(spark, folder)
-    verdicts = ops.restatement_verdicts(ledger.usage_uploads, ledger.usage_lines)
+    verdicts = ops.restatement_verdicts(ledger.usage_uploads, ledger.usage_lines).cache()
+    spans = verdicts.filter("accepted").agg(F.min("range_start"), F.max("range_end")).first()
     out = store or Store(spark, job="restate-monthly-usage")
-    out.write(ledger.usage.withColumn("month", month_start("date")), "usage", partition_by=["month"])
+    if spans[0] is not None:
+        months = verdicts.filter("accepted").select(
+            F.explode(F.sequence(month_start("range_start"), month_start("range_end"), F.expr("interval 1 month"))).alias("month")
+        ).distinct()
+        restated = ledger.usage.filter(F.col("date").between(F.lit(spans[0]).cast("date"), F.last_day(F.lit(spans[1]).cast("date"))))
+        restated = restated.withColumn("month", month_start("date")).join(months, "month", "left_semi")
+        out.write(restated, "usage", partition_by=["month"])
     return verdicts
 
 
@@ -138,10 +146,23 @@ def forecast_month_end_spend(spark: SparkSession, folder: str, as_of=dt.date(202
 
 
 def threshold_alerts(spark: SparkSession, folder: str, upload_id: int | None = None) -> DataFrame:
-    """Usage-alert bands newly crossed during one upload (default the latest regular one)."""
+    """Usage-alert bands newly crossed during one upload (default the latest regular one).
+
+    Only the allocation and the spend before and after the upload matter, so
+    those two columns of the summary are built, from the store replayed up
+    to just before the upload and up to the upload itself.
+    """
     ledger = Ledger(spark, folder)
     if upload_id is None:
         upload_id = ledger.highest_upload(ops.REGULAR)
-    before = ledger.summary_with(usage_store=ledger.usage_through(upload_id - 1))
-    after = ledger.summary_with(usage_store=ledger.usage_through(upload_id))
+    allocated = summary.allocation_totals(ledger.subscriptions, ledger.allocations)
+
+    def position(store: DataFrame) -> DataFrame:
+        spent = ops.usage_totals(store).select("subscription_id", "total_cost")
+        return allocated.join(spent, "subscription_id", "left").withColumn(
+            "total_cost", F.coalesce("total_cost", F.lit(0).cast("decimal(38,15)"))
+        )
+
+    before = position(ledger.usage_through(upload_id - 1))
+    after = position(ledger.usage_through(upload_id))
     return alerts.threshold_alerts(before, after, DEFAULT_SETTINGS.thresholds)
