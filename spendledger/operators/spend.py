@@ -91,6 +91,41 @@ def cost_by_resource(store: DataFrame, start, end, grain: str = "month", accumul
     return sums.select("dimension", "value", "period", "amount")
 
 
+# The resource views the usage page offers: a period relative to a day, its grain and whether it accumulates.
+COST_VIEWS = {
+    "last_six_months": ("month", False),
+    "last_thirty_days": ("day", False),
+    "this_month": ("day", True),
+    "this_year": ("month", True),
+}
+
+
+def cost_view_period(view: str, as_of) -> tuple:
+    """(start, end, grain, accumulate) of a named resource view on day ``as_of`` (end exclusive)."""
+    import datetime as dt
+
+    grain, accumulate = COST_VIEWS[view]
+    end = as_of + dt.timedelta(days=1)
+    if view == "last_six_months":
+        month, year = as_of.month - 5, as_of.year
+        while month < 1:
+            month, year = month + 12, year - 1
+        start = dt.date(year, month, 1)
+    elif view == "last_thirty_days":
+        start = end - dt.timedelta(days=30)
+    elif view == "this_month":
+        start = as_of.replace(day=1)
+    else:
+        start = as_of.replace(month=1, day=1)
+    return start, end, grain, accumulate
+
+
+def cost_view(store: DataFrame, view: str, as_of) -> DataFrame:
+    """One of the named resource views, as ``cost_by_resource`` rows."""
+    start, end, grain, accumulate = cost_view_period(view, as_of)
+    return cost_by_resource(store, start, end, grain, accumulate)
+
+
 def approx_resource_counts(store: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct resource_id values per subscription and month (HyperLogLog++)."""
     return store.groupBy("subscription_id", month_start("date").alias("month")).agg(

@@ -249,6 +249,7 @@ def register_subscriptions(subscriptions: DataFrame, seen_ids: DataFrame, system
     """The registry with every unseen id added, not abolished, under ``system_admin``.
 
     Ids are compared exactly.  ``registered_now`` marks the added rows.
+    Feeds register this way: known ids are simply ignored.
     """
     known = subscriptions.select("subscription_id", "admin", "abolished", "time_created", "time_updated")
     fresh = (
@@ -268,6 +269,28 @@ def register_subscriptions(subscriptions: DataFrame, seen_ids: DataFrame, system
     return known.withColumn("registered_now", F.lit(False)).unionByName(fresh)
 
 
+def create_subscriptions(subscriptions: DataFrame, requests: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:
+    """Explicit creation: (registry, rejects).
+
+    ``requests`` has subscription_id and admin.  Unlike feed registration, a
+    request for an id that is already registered, or repeated in the
+    request, is rejected with a reason instead of being ignored.
+    """
+    counted = requests.groupBy("subscription_id").agg(F.count(F.lit(1)).alias("_n"), F.min("admin").alias("admin"))
+    known = subscriptions.select("subscription_id").withColumn("_known", F.lit(True))
+    judged = counted.join(known, "subscription_id", "left").withColumn(
+        "reason", F.when(F.col("_known"), F.lit("already registered")).when(F.col("_n") > 1, F.lit("repeated in request"))
+    )
+    accepted = judged.filter(F.col("reason").isNull()).select(
+        "subscription_id", "admin", F.lit(False).alias("abolished"),
+        (F.current_timestamp() if now is None else F.lit(now).cast("timestamp")).alias("time_created"),
+        F.lit(None).cast("timestamp").alias("time_updated"),
+    )
+    rejects = judged.filter(F.col("reason").isNotNull()).select("subscription_id", "reason")
+    registry = subscriptions.select("subscription_id", "admin", "abolished", "time_created", "time_updated").unionByName(accepted)
+    return registry, rejects
+
+
 def covering_uploads(applied: DataFrame) -> DataFrame:
     """For every covered date, the sorted ids of all applied uploads whose range covers it."""
     return (
