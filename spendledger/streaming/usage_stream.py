@@ -33,6 +33,8 @@ UPLOAD_LOG = "upload_log"
 LANDED_LINES = "landed_lines"
 ROLLUP = "usage_rollup"
 ALERTS = "usage_alerts"
+QUARANTINE = "usage_quarantine"
+REGISTERED = "registered_subscriptions"
 
 
 def stream_source(spark: SparkSession, folder: str, name: str) -> str:
@@ -69,12 +71,19 @@ def live_store(store: Store, months: list | None = None, lines_schema=USAGE_LINE
 
 
 class UsageBatchWriter:
-    """foreachBatch handler that applies each micro-batch of upload rows to the store."""
+    """foreachBatch handler that applies each micro-batch of upload rows to the store.
 
-    def __init__(self, store: Store, settings: LedgerSettings = DEFAULT_SETTINGS, allocated: DataFrame | None = None):
+    Besides the store it writes, per micro-batch: quarantined lines, newly
+    seen subscriptions, refreshed monthly rollup partials and, when the
+    registry and allocations are given, threshold alerts.
+    """
+
+    def __init__(self, store: Store, settings: LedgerSettings = DEFAULT_SETTINGS, allocated: DataFrame | None = None,
+                 subscriptions: DataFrame | None = None):
         self.store = store
         self.settings = settings
         self.allocated = allocated
+        self.subscriptions = subscriptions
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         store, spark = self.store, self.store.spark
@@ -98,6 +107,16 @@ class UsageBatchWriter:
         months = [r["month"] for r in ops.touched_months(applied, lines).collect()]
         rollup_before = current_rollup(store) if store.exists(ROLLUP) else None
         fresh = ops.valid_usage_lines(lines).join(applied.select("upload_id"), "upload_id", "left_semi")
+        ops.quarantined_usage_lines(lines).write.mode("overwrite").parquet(store.path(f"{QUARANTINE}/epoch={epoch}"))
+        if self.subscriptions is not None:
+            known = self.subscriptions.select("subscription_id")
+            if store.exists(REGISTERED):
+                known = known.unionByName(store.read(REGISTERED).filter(F.col("epoch") != epoch).select("subscription_id"))
+            added = ops.register_subscriptions(known.withColumns({
+                "admin": F.lit(None).cast("string"), "abolished": F.lit(False),
+                "time_created": F.lit(None).cast("timestamp"), "time_updated": F.lit(None).cast("timestamp"),
+            }), fresh.select("subscription_id"), self.settings.system_admin).filter("registered_now").drop("registered_now")
+            added.write.mode("overwrite").parquet(store.path(f"{REGISTERED}/epoch={epoch}"))
         fresh.withColumn("month", month_start("date")).write.mode("overwrite").partitionBy("month").parquet(
             store.path(f"{LINE_LOG}/epoch={epoch}")
         )
@@ -145,7 +164,7 @@ def current_rollup(store: Store) -> DataFrame:
 
 def run_usage_stream(spark: SparkSession, uploads_path: str, lines_path: str, store: Store,
                      settings: LedgerSettings = DEFAULT_SETTINGS, allocated: DataFrame | None = None,
-                     max_files_per_trigger: int | None = None) -> None:
+                     max_files_per_trigger: int | None = None, subscriptions: DataFrame | None = None) -> None:
     """Drain both streams once (availableNow): land lines first, then apply upload manifests."""
     reader = spark.readStream.schema(USAGE_LINE)
     if max_files_per_trigger:
@@ -165,7 +184,7 @@ def run_usage_stream(spark: SparkSession, uploads_path: str, lines_path: str, st
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     applying = (
         reader.parquet(uploads_path)
-        .writeStream.foreachBatch(UsageBatchWriter(store, settings, allocated))
+        .writeStream.foreachBatch(UsageBatchWriter(store, settings, allocated, subscriptions))
         .option("checkpointLocation", store.path("_checkpoints/uploads"))
         .trigger(availableNow=True)
         .start()
@@ -179,8 +198,9 @@ def stream_usage_ingest(spark: SparkSession, folder: str, store: Store | None =
     from spendledger.sources.tables import read_table
 
     out = store or Store(spark, job="usage-stream")
-    allocated = allocation_totals(read_table(spark, folder, "subscriptions"), read_table(spark, folder, "allocations"))
+    subscriptions = read_table(spark, folder, "subscriptions")
+    allocated = allocation_totals(subscriptions, read_table(spark, folder, "allocations"))
     run_usage_stream(spark, stream_source(spark, folder, "usage_uploads"), stream_source(spark, folder, "usage_lines"), out,
-                     allocated=allocated)
+                     allocated=allocated, subscriptions=subscriptions)
     return live_store(out).select(*ops.STORE_COLUMNS)
 

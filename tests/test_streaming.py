@@ -41,8 +41,11 @@ def test_usage_stream_survives_restarts_and_repeats(spark, odd):
     _land(uploads, up_dir, "upload_id", cuts[1:])
     # A resent manifest of an upload already applied.
     uploads.filter(F.col("upload_id") == ids[1]).coalesce(1).write.mode("append").parquet(up_dir)
-    usage_stream.run_usage_stream(spark, up_dir, line_dir, store, max_files_per_trigger=1)
+    subs = spark.read.parquet(f"{odd}/subscriptions.parquet")
+    usage_stream.run_usage_stream(spark, up_dir, line_dir, store, max_files_per_trigger=1, subscriptions=subs)
     assert _store_rows(usage_stream.live_store(store)) == _store_rows(ops.usage_store(uploads, lines))
+    registered = store.read(usage_stream.REGISTERED).select("subscription_id").collect()
+    assert len(registered) == len({r[0] for r in registered})
 
     rollup = {r["subscription_id"]: float(r["total_cost"]) for r in ops.rollup_totals(usage_stream.current_rollup(store)).collect()}
     totals = {r["subscription_id"]: float(r["total_cost"]) for r in ops.usage_totals(ops.usage_store(uploads, lines)).collect()}
