@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendledger.operators import details, summary
 from spendledger.operators import usage as usage_ops
+from spendledger.functions.frames import month_start
+from spendledger.sources.materialize import materialized
 from spendledger.sources.tables import Tables
 
 
@@ -31,8 +33,21 @@ class Ledger:
 
     @cached_property
     def usage(self) -> DataFrame:
-        """The usage store after every upload has been applied in order."""
-        return usage_ops.usage_store(self.tables.usage_uploads, self.tables.usage_lines, upload_bound=self.upload_count)
+        """The usage store after every upload has been applied in order.
+
+        Replayed once per version of the upload and line tables and kept in
+        the shared folder, partitioned by month, for every job that reads it.
+        """
+        def replay() -> DataFrame:
+            store = usage_ops.usage_store(self.tables.usage_uploads, self.tables.usage_lines, upload_bound=self.upload_count)
+            return store.withColumn("month", month_start("date"))
+
+        if self.tables.is_stored("usage_uploads") and self.tables.is_stored("usage_lines"):
+            inputs = [self.tables.path_of("usage_uploads"), self.tables.path_of("usage_lines")]
+            stored = materialized(self.spark, "usage_store", inputs, replay, partition_by=["month"])
+        else:
+            stored = replay()
+        return stored.select(*self.tables.usage_lines.columns)
 
     def usage_through(self, upload_id: int) -> DataFrame:
         return usage_ops.usage_store(

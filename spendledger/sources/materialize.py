@@ -1,0 +1,44 @@
+"""Derived tables kept as Parquet in the shared folder, rebuilt when their inputs change.
+
+A derived table that many jobs read, such as the usage store replayed from
+every upload, is written once per version of its inputs.  The version is
+the modification time and length of each input path; a later read of the
+same version scans the written table instead of recomputing it.  A table is
+first written under a fresh name and then renamed into place, so readers
+never see a partial table and two writers do not clash.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spendledger.sources.store import shared_folder
+from spendledger.sources.tables import _file_system, _signature
+
+
+def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
+                 partition_by: list[str] | None = None) -> DataFrame:
+    """The derived table ``name`` of the current version of ``inputs``, built by ``build`` when missing."""
+    signatures = [(path, _signature(spark, path)) for path in inputs]
+    if any(sig is None for _, sig in signatures):
+        return build()
+    key = hashlib.sha1(repr((name, signatures)).encode()).hexdigest()[:20]
+    root = f"{shared_folder(spark).rstrip('/')}/derived"
+    final = f"{root}/{name}-{key}"
+    final_path, fs = _file_system(spark, final)
+    if not fs.exists(final_path):
+        staging = f"{root}/.{name}-{key}-{uuid.uuid4().hex[:8]}"
+        writer = build().write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(staging)
+        staging_path, _ = _file_system(spark, staging)
+        if not fs.rename(staging_path, final_path) and not fs.exists(final_path):
+            raise RuntimeError(f"could not publish derived table {final}")
+        if fs.exists(staging_path):
+            fs.delete(staging_path, True)
+    return spark.read.parquet(final)

@@ -106,10 +106,17 @@ class Tables:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "folder", "count"):
+        if name.startswith("_") or name in ("spark", "folder", "count", "is_stored", "path_of"):
             raise AttributeError(name)
         return self[name]
 
+    def is_stored(self, name: str) -> bool:
+        """Whether the table is read from the folder rather than given as a frame."""
+        return name not in self._cache or name in self._read
+
+    def path_of(self, name: str) -> str:
+        return table_path(self.spark, self.folder, name)
+
     def count(self, name: str) -> int:
         """Rows of a table; counted once per unchanged stored table."""
         if name in self._cache and name not in self._read:

@@ -1,0 +1,28 @@
+import tempfile
+import time
+
+from pyspark.sql import functions as F
+
+from spendledger.sources.materialize import materialized
+
+
+def test_derived_table_is_reused_until_its_input_changes(spark):
+    folder = tempfile.mkdtemp(prefix="derived-input-")
+    path = f"{folder}/numbers"
+    spark.range(5).write.parquet(path)
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.read.parquet(path).select((F.col("id") * 2).alias("twice"))
+
+    first = materialized(spark, "doubled", [path], build)
+    second = materialized(spark, "doubled", [path], build)
+    assert sorted(r[0] for r in second.collect()) == [0, 2, 4, 6, 8]
+    assert len(calls) == 1
+    time.sleep(1.1)
+    spark.range(3).write.mode("overwrite").parquet(path)
+    third = materialized(spark, "doubled", [path], build)
+    assert sorted(r[0] for r in third.collect()) == [0, 2, 4]
+    assert len(calls) == 2
+    assert first.columns == third.columns
