@@ -34,7 +34,7 @@ def usage_side_tables(ledger: Ledger, out: Store, stored: DataFrame, settings: L
     registry = ops.register_subscriptions(ledger.subscriptions, seen, settings.system_admin)
     registered = out.write(registry.drop("registered_now"), "subscriptions")
     out.write(ops.quarantined_usage_lines(lines), "usage_quarantine")
-    timeline = out.write(ops.usage_total_timeline(uploads, lines), "usage_timeline")
+    timeline = out.write(ledger.timeline, "usage_timeline")
     regular = ops.distinct_uploads(uploads).filter(F.col("kind") == ops.REGULAR).select(
         "upload_id", F.to_date("received_at").alias("as_of")
     )

@@ -49,6 +49,20 @@ class Ledger:
             stored = replay()
         return stored.select(*self.tables.usage_lines.columns)
 
+    @cached_property
+    def timeline(self) -> DataFrame:
+        """Each subscription's stored total_cost just before and after every upload that changed it.
+
+        Kept in the shared folder per version of the upload and line tables.
+        """
+        def build() -> DataFrame:
+            return usage_ops.usage_total_timeline(self.tables.usage_uploads, self.tables.usage_lines)
+
+        if self.tables.is_stored("usage_uploads") and self.tables.is_stored("usage_lines"):
+            inputs = [self.tables.path_of("usage_uploads"), self.tables.path_of("usage_lines")]
+            return materialized(self.spark, "usage_timeline", inputs, build)
+        return build()
+
     def usage_through(self, upload_id: int) -> DataFrame:
         return usage_ops.usage_store(
             self.tables.usage_uploads, self.tables.usage_lines, through=upload_id, upload_bound=self.upload_count

@@ -148,21 +148,16 @@ def forecast_month_end_spend(spark: SparkSession, folder: str, as_of=dt.date(202
 def threshold_alerts(spark: SparkSession, folder: str, upload_id: int | None = None) -> DataFrame:
     """Usage-alert bands newly crossed during one upload (default the latest regular one).
 
-    Only the allocation and the spend before and after the upload matter, so
-    those two columns of the summary are built, from the store replayed up
-    to just before the upload and up to the upload itself.
+    Only the allocation and the stored spend just before and after the
+    upload matter.  Both come from the usage timeline; a subscription the
+    upload did not change has equal spend before and after, so it enters no
+    new band.
     """
     ledger = Ledger(spark, folder)
     if upload_id is None:
         upload_id = ledger.highest_upload(ops.REGULAR)
     allocated = summary.allocation_totals(ledger.subscriptions, ledger.allocations)
-
-    def position(store: DataFrame) -> DataFrame:
-        spent = ops.usage_totals(store).select("subscription_id", "total_cost")
-        return allocated.join(spent, "subscription_id", "left").withColumn(
-            "total_cost", F.coalesce("total_cost", F.lit(0).cast("decimal(38,15)"))
-        )
-
-    before = position(ledger.usage_through(upload_id - 1))
-    after = position(ledger.usage_through(upload_id))
+    changed = ledger.timeline.filter(F.col("upload_id") == upload_id)
+    after = allocated.join(changed.select("subscription_id", F.col("total_after").alias("total_cost")), "subscription_id")
+    before = changed.select("subscription_id", F.col("total_before").alias("total_cost"))
     return alerts.threshold_alerts(before, after, DEFAULT_SETTINGS.thresholds)

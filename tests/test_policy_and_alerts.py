@@ -171,3 +171,39 @@ def test_policy_after_each_upload_chains_reasons_and_carries_clawbacks(spark):
         (1, True, None, "EXPIRED"), (2, False, "OVER_BUDGET", None), (4, True, None, "OVER_BUDGET"),
         (5, False, "EXPIRED", None), (6, False, "OVER_BUDGET_AND_EXPIRED", "EXPIRED"), (8, False, "EXPIRED", "OVER_BUDGET_AND_EXPIRED"),
     ]
+
+
+def test_threshold_alerts_from_the_timeline_match_the_definition(spark):
+    import tempfile
+
+    from spendledger.plans import usage as usage_jobs
+    from spendledger.plans.reference_sql import reference_sql
+    from tests.builders import uploads, usage_lines
+    from tests.compare import assert_same_rows
+
+    folder = tempfile.mkdtemp(prefix="threshold-")
+    spark.createDataFrame(
+        [(s, "adm", False, dt.datetime(2024, 1, 1), None) for s in "abcde"],
+        "subscription_id string, admin string, abolished boolean, time_created timestamp, time_updated timestamp",
+    ).write.parquet(f"{folder}/subscriptions.parquet")
+    spark.createDataFrame(
+        [(1, "a", "100"), (2, "b", "100"), (3, "c", "0"), (4, "d", "-5"), (5, "e", "100")],
+        "id long, subscription_id string, amount string",
+    ).select("id", "subscription_id", F.col("amount").cast("decimal(28,15)").alias("amount")).write.parquet(f"{folder}/allocations.parquet")
+    uploads(spark, [(1, "regular", D(2024, 4, 1), D(2024, 4, 3)), (2, "regular", D(2024, 4, 2), D(2024, 4, 4))]).write.parquet(
+        f"{folder}/usage_uploads.parquet")
+    usage_lines(spark, [
+        {"upload_id": 1, "subscription_id": "a", "date": D(2024, 4, 1), "total_cost": 40},
+        {"upload_id": 2, "subscription_id": "a", "date": D(2024, 4, 2), "total_cost": 52},
+        {"upload_id": 1, "subscription_id": "b", "date": D(2024, 4, 3), "total_cost": 60},
+        {"upload_id": 2, "subscription_id": "b", "date": D(2024, 4, 3), "total_cost": 30},
+        {"upload_id": 2, "subscription_id": "c", "date": D(2024, 4, 4), "total_cost": 1},
+        {"upload_id": 2, "subscription_id": "d", "date": D(2024, 4, 4), "total_cost": 1},
+        {"upload_id": 1, "subscription_id": "e", "date": D(2024, 4, 1), "total_cost": 80},
+        {"upload_id": 2, "subscription_id": "e", "date": D(2024, 4, 4), "total_cost": 16},
+    ]).write.parquet(f"{folder}/usage_lines.parquet")
+    got = usage_jobs.threshold_alerts(spark, folder)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("a", 90), ("c", 50), ("c", 75), ("c", 90), ("c", 95), ("e", 95),
+    ]
+    assert_same_rows(usage_jobs.threshold_alerts(spark, folder), folder, reference_sql("threshold_alerts"))
