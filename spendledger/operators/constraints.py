@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendledger.config import BILLING_REASONS, LEDGER_CURRENCY, SUBSCRIPTION_STATES
 from spendledger.schemas import USAGE_REQUIRED_FIELDS
+from spendledger.functions.frames import broadcast_bounded
 from spendledger.operators.usage import valid_usage_lines
 
 # Tables whose first column is their key.
@@ -21,8 +22,13 @@ def _counted(df: DataFrame, table: str, rule: str, column: str, key: str) -> Dat
     )
 
 
-def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table, rule, column, key value) with the number of offending rows."""
+def check_constraints(tables: dict[str, DataFrame], registry_rows: int | None = None) -> DataFrame:
+    """One row per (table, rule, column, key value) with the number of offending rows.
+
+    ``registry_rows`` bounds the registry's size; when given and small
+    enough, the registry is broadcast, so checking references of the usage
+    lines never shuffles them.
+    """
     parts = []
     for name in KEYED_TABLES:
         df = tables[name]
@@ -33,6 +39,8 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             F.col(key).cast("string").alias("key_value"), "n",
         ))
     registered = tables["subscriptions"].select("subscription_id").distinct()
+    if registry_rows is not None:
+        registered = broadcast_bounded(registered, registry_rows)
     referencing = {name: tables[name] for name in REFERENCING_TABLES}
     referencing["usage_lines"] = valid_usage_lines(tables["usage_lines"])
     for name, df in referencing.items():
