@@ -2,7 +2,6 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from spendledger.operators import admission
 from tests.builders import D, funding, money, recoveries, summary_rows

@@ -1,4 +1,3 @@
-import datetime as dt
 import random
 from decimal import Decimal
 
