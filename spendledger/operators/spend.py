@@ -126,11 +126,21 @@ def cost_view(store: DataFrame, view: str, as_of) -> DataFrame:
     return cost_by_resource(store, start, end, grain, accumulate)
 
 
-def approx_resource_counts(store: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct resource_id values per subscription and month (HyperLogLog++)."""
-    return store.groupBy("subscription_id", month_start("date").alias("month")).agg(
-        F.approx_count_distinct("resource_id", rsd=relative_error).cast("double").alias("resources")
-    )
+def approx_resource_counts(store: DataFrame, relative_error: float | None = None) -> DataFrame:
+    """Distinct resource_id values billed per subscription and month, for estate sizing.
+
+    By default the count is exact: distinct (subscription, month, resource)
+    tuples are combined map-side and shuffled once, which is cheaper than a
+    fine sketch when there are many small groups.  With ``relative_error``
+    a HyperLogLog++ sketch of that relative standard error is used instead,
+    whose memory per group does not grow with the number of resources.
+    """
+    month = month_start("date").alias("month")
+    if relative_error is None:
+        counted = F.count_distinct("resource_id")
+    else:
+        counted = F.approx_count_distinct("resource_id", rsd=relative_error)
+    return store.groupBy("subscription_id", month).agg(counted.cast("double").alias("resources"))
 
 
 def _csv_text(col) -> "F.Column":

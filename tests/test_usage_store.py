@@ -123,3 +123,21 @@ def test_timeline_totals_match_the_store_at_each_upload(spark, odd):
             assert abs(store.get(sub, 0.0) - value) < 1e-6
         for r in timeline.filter(F.col("upload_id") == u).collect():
             assert abs(before.get(r["subscription_id"], 0.0) - float(r["total_before"])) < 1e-6
+
+
+def test_resource_counts_exact_and_sketched(spark, sf001):
+    from spendledger.operators import spend
+    from spendledger.plans.ledger import Ledger
+
+    store = Ledger(spark, sf001).usage
+    exact = {(r[0], r[1]): r[2] for r in spend.approx_resource_counts(store).collect()}
+    sketched = {(r[0], r[1]): r[2] for r in spend.approx_resource_counts(store, relative_error=0.01).collect()}
+    truth = {}
+    for r in store.select("subscription_id", "date", "resource_id").collect():
+        key = (r[0], r[1].replace(day=1))
+        truth.setdefault(key, set())
+        if r[2] is not None:
+            truth[key].add(r[2])
+    assert exact == {k: float(len(v)) for k, v in truth.items()}
+    assert sketched.keys() == exact.keys()
+    assert all(abs(sketched[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
