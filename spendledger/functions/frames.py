@@ -64,3 +64,23 @@ def broadcast_bounded(df: DataFrame, max_rows: int, limit: int = BROADCAST_ROW_L
 def month_start(col) -> "F.Column":
     c = F.col(col) if isinstance(col, str) else col
     return F.trunc(c, "month")
+
+
+def within_dates(df: DataFrame, start=None, end=None, end_inclusive: bool = False) -> DataFrame:
+    """Rows with ``start <= date < end`` (or ``<= end``); either bound may be None.
+
+    When the frame carries the store's ``month`` partition column the same
+    bounds are applied to it, so whole month partitions are skipped at the scan.
+    """
+    date = F.col("date")
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (date >= F.lit(start))
+    if end is not None:
+        cond = cond & ((date <= F.lit(end)) if end_inclusive else (date < F.lit(end)))
+    if "month" in df.columns:
+        if start is not None:
+            cond = cond & (F.col("month") >= F.trunc(F.lit(start), "month"))
+        if end is not None:
+            cond = cond & (F.col("month") <= F.trunc(F.lit(end), "month"))
+    return df.filter(cond)

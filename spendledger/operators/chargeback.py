@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendledger.functions import money
+from spendledger.functions.frames import within_dates
 
 CHARGE_COLUMNS = ["finance_id", "subscription_id", "month", "finance_code", "amount"]
 
 
 def month_spend(store: DataFrame, month: dt.date) -> DataFrame:
     """Each subscription's total_cost dated in the month starting on ``month``."""
-    last = F.last_day(F.lit(month))
+    last = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
     return (
-        store.filter((F.col("date") >= F.lit(month)) & (F.col("date") <= last))
+        within_dates(store, month, last, end_inclusive=True)
         .groupBy("subscription_id")
         .agg(money.sum_or_zero("total_cost").alias("spend"))
     )

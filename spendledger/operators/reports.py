@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendledger.functions import money
-from spendledger.functions.frames import month_start
+from spendledger.functions.frames import month_start, within_dates
 
 
 def recovery_export(recoveries: DataFrame, names: DataFrame, start, end) -> DataFrame:
@@ -19,7 +19,7 @@ def recovery_export(recoveries: DataFrame, names: DataFrame, start, end) -> Data
 
 def recovered_usage_export(store: DataFrame, recoveries: DataFrame, names: DataFrame, start, end) -> DataFrame:
     """Monthly spend in a period of subscriptions that were ever charged back, with latest names."""
-    rows = store.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    rows = within_dates(store, start, end)
     sums = rows.groupBy("subscription_id", month_start("date").alias("month")).agg(
         F.sum("total_cost").cast("decimal(38,15)").alias("total_cost"),
         F.sum("amortised_cost").cast("decimal(38,15)").alias("amortised_cost"),
@@ -99,7 +99,9 @@ def audit_unapproved_finance(funding: DataFrame, approvals: DataFrame, since) ->
 
 def audit_unrecovered_spend(store: DataFrame, recoveries: DataFrame, start, end) -> DataFrame:
     """Spend of subscription-months with no charge-back row, by the lines' own subscription name."""
-    rows = store.filter((month_start("date") >= F.lit(start)) & (month_start("date") < F.lit(end)))
+    rows = within_dates(store, F.trunc(F.lit(start), "month"), None).filter(
+        (month_start("date") >= F.lit(start)) & (month_start("date") < F.lit(end))
+    )
     per_sub = rows.groupBy("subscription_id", "subscription_name", month_start("date").alias("month")).agg(
         F.sum("total_cost").cast("decimal(38,15)").alias("total_cost")
     )

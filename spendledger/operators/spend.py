@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendledger.functions import money
-from spendledger.functions.frames import month_start
+from spendledger.functions.frames import month_start, within_dates
 
 # Column names of the downloadable usage statement, in file order.
 CSV_HEADER = (
@@ -21,7 +21,7 @@ CSV_FIELDS = (
 
 def total_usage(store: DataFrame, start, end) -> DataFrame:
     """One row: first and latest usage day and cost sums over ``start <= date < end``."""
-    rows = store.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    rows = within_dates(store, start, end)
     return rows.agg(
         F.min("date").alias("first_usage"),
         F.max("date").alias("latest_usage"),
@@ -33,7 +33,7 @@ def total_usage(store: DataFrame, start, end) -> DataFrame:
 
 def usage_since(store: DataFrame, since, sub_ids=None) -> DataFrame:
     """Line items dated on or after ``since`` of the chosen subscriptions, newest first."""
-    rows = store.filter(F.col("date") >= F.lit(since))
+    rows = within_dates(store, since)
     if sub_ids is not None:
         rows = rows.filter(F.col("subscription_id").isin(list(sub_ids)))
     return rows.select(
@@ -43,7 +43,7 @@ def usage_since(store: DataFrame, since, sub_ids=None) -> DataFrame:
 
 def monthly_cost_breakdown(store: DataFrame, since) -> DataFrame:
     """Per subscription and month since ``since``: the three cost sums to 2 places and a label like Sep-2025."""
-    rows = store.filter(F.col("date") >= F.lit(since))
+    rows = within_dates(store, since)
     sums = rows.groupBy("subscription_id", month_start("date").alias("month")).agg(
         money.sum_or_zero("cost").alias("cost"),
         money.sum_or_zero("amortised_cost").alias("amortised_cost"),
@@ -73,7 +73,7 @@ def cost_by_resource(store: DataFrame, start, end, grain: str = "month", accumul
     """
     if grain not in ("day", "month"):
         raise ValueError("grain is day or month")
-    rows = store.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    rows = within_dates(store, start, end)
     period = F.col("date") if grain == "day" else month_start("date")
     pairs = F.array(
         F.struct(F.lit("resource_type").alias("dimension"), resource_type().alias("value")),
@@ -152,7 +152,7 @@ def _csv_text(col) -> "F.Column":
 
 def usage_statement(store: DataFrame, since) -> DataFrame:
     """The twelve statement fields as cleaned text per line since ``since``, newest first."""
-    rows = store.filter(F.col("date") >= F.lit(since))
+    rows = within_dates(store, since)
     return rows.select("subscription_id", *[_csv_text(c).alias(c) for c in CSV_FIELDS]).orderBy(F.col("date").desc())
 
 

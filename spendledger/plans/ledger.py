@@ -36,7 +36,8 @@ class Ledger:
         """The usage store after every upload has been applied in order.
 
         Replayed once per version of the upload and line tables and kept in
-        the shared folder, partitioned by month, for every job that reads it.
+        the shared folder, partitioned by ``month`` (the first day of the
+        line's date), for every job that reads it.
         """
         def replay() -> DataFrame:
             store = usage_ops.usage_store(self.tables.usage_uploads, self.tables.usage_lines, upload_bound=self.upload_count)
@@ -47,7 +48,7 @@ class Ledger:
             stored = materialized(self.spark, "usage_store", inputs, replay, partition_by=["month"])
         else:
             stored = replay()
-        return stored.select(*self.tables.usage_lines.columns)
+        return stored.select(*self.tables.usage_lines.columns, "month")
 
     @cached_property
     def timeline(self) -> DataFrame:

@@ -38,7 +38,7 @@ def close_recovery_months(spark: SparkSession, folder: str, first=dt.date(2026,
     if not chargeback.run_is_valid(last_closed, first, last, as_of):
         empty = chargeback.charge_month(ledger.usage, ledger.funding_lines, ledger.recoveries, first)
         return empty.limit(0)
-    store_usage = ledger.usage.select("subscription_id", "date", "total_cost").checkpoint()
+    store_usage = ledger.usage.select("subscription_id", "date", "month", "total_cost")
     charged = ledger.recoveries.select("finance_id", "amount")
     months = []
     for month in chargeback.month_run(first, last):

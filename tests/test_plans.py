@@ -30,15 +30,31 @@ def test_no_python_and_no_pairing_of_large_inputs(spark, sf001, job):
         assert operator not in plan
 
 
+def _store_scans(plan: str) -> list[list[str]]:
+    """The attribute lines of each scan of the kept usage store."""
+    blocks, current = [], None
+    for line in plan.splitlines():
+        if line.startswith("Location:"):
+            current = [line] if "usage_store" in line else None
+            if current is not None:
+                blocks.append(current)
+        elif current is not None and line.split(":")[0] in ("PartitionFilters", "PushedFilters", "ReadSchema"):
+            current.append(line)
+    return blocks
+
+
 def test_usage_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(usage.usage_totals(spark, sf001))
-    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema:") and "invoice_section" in line]
-    assert schemas
-    for line in schemas:
-        assert "additional_info" not in line and "tags" not in line and "resource_id" not in line
+    scans = _store_scans(_plan(usage.usage_totals(spark, sf001)))
+    assert scans
+    for block in scans:
+        schema = next(line for line in block if line.startswith("ReadSchema:"))
+        assert "additional_info" not in schema and "tags" not in schema and "resource_id" not in schema
 
 
 def test_period_filters_reach_the_scan(spark, sf001):
-    plan = _plan(usage.total_usage(spark, sf001))
-    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters:") and "invoice_section" in line]
-    assert any("GreaterThanOrEqual(date,2025-01-01)" in line and "LessThan(date,2026-04-01)" in line for line in pushed)
+    scans = _store_scans(_plan(usage.total_usage(spark, sf001)))
+    assert scans
+    for block in scans:
+        text = " ".join(block)
+        assert "GreaterThanOrEqual(date,2025-01-01)" in text and "LessThan(date,2026-04-01)" in text
+        assert "month" in next(line for line in block if line.startswith("PartitionFilters:"))
