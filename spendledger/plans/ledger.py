@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from spendledger.operators import details, summary
 from spendledger.operators import usage as usage_ops
 from spendledger.functions.frames import month_start
-from spendledger.sources.materialize import materialized
+from spendledger.functions import frames as frame_helpers
+from spendledger.functions import money as money_helpers
+from spendledger.sources.materialize import code_revision, materialized
 from spendledger.sources.tables import Tables
 
 
+# Derived tables are keyed by the code that computes them as well as by their inputs.
+_REVISION = code_revision(usage_ops, frame_helpers, money_helpers)
+
+
 class Ledger:
     """Tables of a folder, plus the usage store, details log and summary built from them."""
 
@@ -45,7 +51,7 @@ class Ledger:
 
         if self.tables.is_stored("usage_uploads") and self.tables.is_stored("usage_lines"):
             inputs = [self.tables.path_of("usage_uploads"), self.tables.path_of("usage_lines")]
-            stored = materialized(self.spark, "usage_store", inputs, replay, partition_by=["month"])
+            stored = materialized(self.spark, "usage_store", inputs, replay, partition_by=["month"], revision=_REVISION)
         else:
             stored = replay()
         return stored.select(*self.tables.usage_lines.columns, "month")
@@ -61,7 +67,7 @@ class Ledger:
 
         if self.tables.is_stored("usage_uploads") and self.tables.is_stored("usage_lines"):
             inputs = [self.tables.path_of("usage_uploads"), self.tables.path_of("usage_lines")]
-            return materialized(self.spark, "usage_timeline", inputs, build)
+            return materialized(self.spark, "usage_timeline", inputs, build, revision=_REVISION)
         return build()
 
     def usage_through(self, upload_id: int) -> DataFrame:

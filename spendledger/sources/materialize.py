@@ -20,13 +20,26 @@ from spendledger.sources.store import shared_folder
 from spendledger.sources.tables import _file_system, _signature
 
 
+def code_revision(*modules) -> str:
+    """A fingerprint of the source of the modules that compute a derived table."""
+    digest = hashlib.sha1()
+    for module in modules:
+        with open(module.__file__, "rb") as handle:
+            digest.update(handle.read())
+    return digest.hexdigest()[:12]
+
+
 def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
-                 partition_by: list[str] | None = None) -> DataFrame:
-    """The derived table ``name`` of the current version of ``inputs``, built by ``build`` when missing."""
+                 partition_by: list[str] | None = None, revision: str = "") -> DataFrame:
+    """The derived table ``name`` of the current version of ``inputs``, built by ``build`` when missing.
+
+    ``revision`` identifies the code that builds it (see ``code_revision``),
+    so a changed computation never reads a table an older one wrote.
+    """
     signatures = [(path, _signature(spark, path)) for path in inputs]
     if any(sig is None for _, sig in signatures):
         return build()
-    key = hashlib.sha1(repr((name, signatures)).encode()).hexdigest()[:20]
+    key = hashlib.sha1(repr((name, revision, signatures)).encode()).hexdigest()[:20]
     root = f"{shared_folder(spark).rstrip('/')}/derived"
     final = f"{root}/{name}-{key}"
     final_path, fs = _file_system(spark, final)
