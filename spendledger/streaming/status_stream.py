@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendledger.config import DEFAULT_SETTINGS, LedgerSettings
-from spendledger.operators import alerts, details
+from spendledger.operators import alerts, details, policy
 from spendledger.schemas import STATUS_REPORT
 from spendledger.sources.store import Store
 
 STAGED = "staged_reports"
 LOG = "details_log"
 NOTICES = "status_notices"
+ALERTS = "alerts_due"
+POLICY = "status_policy"
 PROGRESS = "status_progress"
 
 
@@ -46,12 +48,19 @@ def details_log(store: Store) -> DataFrame:
 
 
 class StatusBatchWriter:
-    """foreachBatch handler: stage rows, then process every complete unprocessed feed batch."""
+    """foreachBatch handler: stage rows, then process every complete unprocessed feed batch.
 
-    def __init__(self, store: Store, notices: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS):
+    With a subscription ``summary`` it also decides, batch by batch, expiry
+    reminders, over-budget warnings and the billing reasons and clawbacks
+    that follow, remembering reminders and warnings of committed batches.
+    """
+
+    def __init__(self, store: Store, notices: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS,
+                 summary: DataFrame | None = None):
         self.store = store
         self.notices = notices
         self.settings = settings
+        self.summary = summary
 
     def __call__(self, rows: DataFrame, epoch: int) -> None:
         rows.write.mode("overwrite").parquet(self.store.path(f"{STAGED}/epoch={epoch}"))
@@ -83,13 +92,43 @@ class StatusBatchWriter:
             sent = sent.unionByName(store.read(NOTICES).join(earlier.select("epoch"), "epoch", "left_semi").select("subscription_id", "type"))
         notices = alerts.status_change_notices(cleaned, sent, self.settings.watched_roles, stored_log)
         notices.write.mode("overwrite").parquet(store.path(f"{NOTICES}/epoch={epoch}"))
+        if self.summary is not None:
+            self._alerts_and_policy(cleaned, earlier, epoch)
         spark.createDataFrame([(last,)], "last_batch long").write.mode("overwrite").parquet(store.path(f"{PROGRESS}/epoch={epoch}"))
 
 
+    def _alerts_and_policy(self, cleaned: DataFrame, earlier: DataFrame | None, epoch: int) -> None:
+        store = self.store
+        batches = cleaned.groupBy("subscription_id", "batch_id").agg(
+            F.max_by("state", "report_id").alias("status"), F.max("received_at").alias("_at")
+        )
+        dates = batches.groupBy("batch_id").agg(F.to_date(F.max("_at")).alias("as_of"))
+        points = batches.drop("_at").join(dates, "batch_id").join(
+            self.summary.select("subscription_id", "abolished", "approved_to", "allocated", "total_cost"), "subscription_id"
+        )
+        memory = self.notices.select("id", "subscription_id", "type", "time_created")
+        if earlier is not None and store.exists(ALERTS):
+            sent = store.read(ALERTS).join(earlier.select("epoch"), "epoch", "left_semi").join(
+                points.select("batch_id", "as_of").distinct(), "batch_id", "left"
+            )
+            memory = memory.unionByName(sent.select(
+                (F.col("batch_id") * F.lit(1000)).alias("id"), "subscription_id", "type",
+                F.col("as_of").cast("timestamp").alias("time_created"),
+            ))
+        alerts.alerts_over_batches(points, memory, self.settings.expiry_schedule).write.mode("overwrite").parquet(
+            store.path(f"{ALERTS}/epoch={epoch}")
+        )
+        decided = policy.policy_over_uploads(
+            points.select("subscription_id", F.col("batch_id").alias("upload_id"), "as_of", "total_cost"), self.summary
+        ).withColumnRenamed("upload_id", "batch_id")
+        decided.write.mode("overwrite").parquet(store.path(f"{POLICY}/epoch={epoch}"))
+
+
 def run_status_stream(spark: SparkSession, reports_path: str, store: Store, notices: DataFrame,
-                      settings: LedgerSettings = DEFAULT_SETTINGS, max_files_per_trigger: int | None = None) -> None:
+                      settings: LedgerSettings = DEFAULT_SETTINGS, max_files_per_trigger: int | None = None,
+                      summary: DataFrame | None = None) -> None:
     """Drain the status stream (availableNow), then process the batches it completed by draining."""
-    writer = StatusBatchWriter(store, notices, settings)
+    writer = StatusBatchWriter(store, notices, settings, summary)
     reader = spark.readStream.schema(STATUS_REPORT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -115,6 +154,10 @@ def stream_status_ingest(spark: SparkSession, folder: str, store: Store | None =
     from spendledger.sources.tables import read_table
     from spendledger.streaming.usage_stream import stream_source
 
+    from spendledger.plans.ledger import Ledger
+
     out = store or Store(spark, job="status-stream")
-    run_status_stream(spark, stream_source(spark, folder, "status_reports"), out, read_table(spark, folder, "notices"))
+    summary = Ledger(spark, folder).summary
+    run_status_stream(spark, stream_source(spark, folder, "status_reports"), out, read_table(spark, folder, "notices"),
+                      summary=summary)
     return details_log(out)

@@ -62,10 +62,19 @@ def test_status_stream_equals_the_batch_log(spark, odd):
     src = f"{root}/reports"
     store = Store(spark, root=f"{root}/store")
     _land(reports, src, "batch_id", cuts[:3])
-    status_stream.run_status_stream(spark, src, store, notices, max_files_per_trigger=1)
+    from spendledger.plans.ledger import Ledger
+
+    summary = Ledger(spark, odd).summary.cache()
+    status_stream.run_status_stream(spark, src, store, notices, max_files_per_trigger=1, summary=summary)
     _land(reports, src, "batch_id", cuts[2:])
-    status_stream.run_status_stream(spark, src, store, notices, max_files_per_trigger=1)
-    status_stream.run_status_stream(spark, src, store, notices, max_files_per_trigger=1)
+    status_stream.run_status_stream(spark, src, store, notices, max_files_per_trigger=1, summary=summary)
+    status_stream.run_status_stream(spark, src, store, notices, max_files_per_trigger=1, summary=summary)
     got = Counter(r["report_id"] for r in status_stream.details_log(store).collect())
     want = Counter(r["report_id"] for r in details.details_log(reports).collect())
     assert got == want
+    committed = status_stream.committed_epochs(store).select("epoch")
+    sent = store.read(status_stream.ALERTS).join(committed, "epoch", "left_semi")
+    # A reminder is never sent twice to a subscription on the same day.
+    # Batch ids are yyyymmddHH, so dividing by 100 gives the day.
+    per_day = sent.filter("type = 'time-based'").groupBy("subscription_id", (F.col("batch_id") / 100).cast("long")).count().collect()
+    assert per_day and all(r["count"] == 1 for r in per_day)
