@@ -34,6 +34,7 @@ LANDED_LINES = "landed_lines"
 ROLLUP = "usage_rollup"
 ALERTS = "usage_alerts"
 QUARANTINE = "usage_quarantine"
+POLICY = "usage_policy"
 REGISTERED = "registered_subscriptions"
 
 
@@ -75,15 +76,17 @@ class UsageBatchWriter:
 
     Besides the store it writes, per micro-batch: quarantined lines, newly
     seen subscriptions, refreshed monthly rollup partials and, when the
-    registry and allocations are given, threshold alerts.
+    registry, allocations and summary are given, threshold alerts and the
+    billing reasons and clawbacks of the subscriptions the batch carried.
     """
 
     def __init__(self, store: Store, settings: LedgerSettings = DEFAULT_SETTINGS, allocated: DataFrame | None = None,
-                 subscriptions: DataFrame | None = None):
+                 subscriptions: DataFrame | None = None, summary: DataFrame | None = None):
         self.store = store
         self.settings = settings
         self.allocated = allocated
         self.subscriptions = subscriptions
+        self.summary = summary
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         store, spark = self.store, self.store.spark
@@ -128,7 +131,9 @@ class UsageBatchWriter:
         spark.createDataFrame([(m,) for m in months], "month date").write.mode("overwrite").parquet(
             store.path(f"{ROLLUP}_months/epoch={epoch}")
         )
-        self._alerts(rollup_before, current_rollup(store), applied, epoch)
+        rollup_after = current_rollup(store)
+        self._alerts(rollup_before, rollup_after, applied, epoch)
+        self._policy(uploads, fresh, rollup_after, epoch)
         for frame in (uploads, lines, applied):
             frame.unpersist()
 
@@ -150,6 +155,24 @@ class UsageBatchWriter:
         alerts.write.mode("overwrite").parquet(self.store.path(f"{ALERTS}/epoch={epoch}"))
 
 
+    def _policy(self, uploads: DataFrame, fresh: DataFrame, rollup_after: DataFrame, epoch: int) -> None:
+        """Billing reasons and clawbacks, at the micro-batch's last regular upload, of the subscriptions it carried."""
+        if self.summary is None:
+            return
+        from spendledger.operators import policy
+
+        last = uploads.filter(F.col("kind") == ops.REGULAR).agg(F.max_by("received_at", "upload_id"), F.max("upload_id")).first()
+        if last[1] is None:
+            return
+        carried = fresh.select("subscription_id").distinct()
+        totals = ops.rollup_totals(rollup_after).select("subscription_id", "total_cost").join(carried, "subscription_id", "left_semi")
+        points = totals.select(
+            "subscription_id", F.lit(last[1]).cast("long").alias("upload_id"),
+            F.to_date(F.lit(last[0])).alias("as_of"), "total_cost",
+        )
+        policy.policy_over_uploads(points, self.summary).write.mode("overwrite").parquet(self.store.path(f"{POLICY}/epoch={epoch}"))
+
+
 def current_rollup(store: Store) -> DataFrame:
     """Stored monthly partials: for each month, those written by the last batch that touched it.
 
@@ -164,7 +187,8 @@ def current_rollup(store: Store) -> DataFrame:
 
 def run_usage_stream(spark: SparkSession, uploads_path: str, lines_path: str, store: Store,
                      settings: LedgerSettings = DEFAULT_SETTINGS, allocated: DataFrame | None = None,
-                     max_files_per_trigger: int | None = None, subscriptions: DataFrame | None = None) -> None:
+                     max_files_per_trigger: int | None = None, subscriptions: DataFrame | None = None,
+                     summary: DataFrame | None = None) -> None:
     """Drain both streams once (availableNow): land lines first, then apply upload manifests."""
     reader = spark.readStream.schema(USAGE_LINE)
     if max_files_per_trigger:
@@ -184,7 +208,7 @@ def run_usage_stream(spark: SparkSession, uploads_path: str, lines_path: str, st
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     applying = (
         reader.parquet(uploads_path)
-        .writeStream.foreachBatch(UsageBatchWriter(store, settings, allocated, subscriptions))
+        .writeStream.foreachBatch(UsageBatchWriter(store, settings, allocated, subscriptions, summary))
         .option("checkpointLocation", store.path("_checkpoints/uploads"))
         .trigger(availableNow=True)
         .start()
@@ -200,7 +224,9 @@ def stream_usage_ingest(spark: SparkSession, folder: str, store: Store | None =
     out = store or Store(spark, job="usage-stream")
     subscriptions = read_table(spark, folder, "subscriptions")
     allocated = allocation_totals(subscriptions, read_table(spark, folder, "allocations"))
+    from spendledger.plans.ledger import Ledger
+
     run_usage_stream(spark, stream_source(spark, folder, "usage_uploads"), stream_source(spark, folder, "usage_lines"), out,
-                     allocated=allocated, subscriptions=subscriptions)
+                     allocated=allocated, subscriptions=subscriptions, summary=Ledger(spark, folder).summary)
     return live_store(out).select(*ops.STORE_COLUMNS)
 
