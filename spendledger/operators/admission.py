@@ -61,8 +61,8 @@ def _budget_step(acc: Column, x: Column) -> Column:
     approval_code = (
         F.when(~known, 1)
         .when(acc["abolished"] & ~force, 2)
-        .when(x["date_to"] < as_of, 3)
-        .when(x["date_from"] > x["date_to"], 4)
+        .when(F.coalesce(x["date_to"] < as_of, F.lit(True)), 3)
+        .when(F.coalesce(x["date_from"] > x["date_to"], F.lit(True)), 4)
         .when(~F.coalesce(x["currency"] == LEDGER_CURRENCY, F.lit(False)), 5)
         .when((amount >= 0) & ~force & (x["date_from"] < F.date_sub(as_of, BACKDATING_DAYS)), 6)
         .when((amount >= 0) & has & (x["date_to"] < acc["approved_to"]), 7)

@@ -1,5 +1,7 @@
 import datetime as dt
 import random
+
+import pytest
 from decimal import Decimal
 
 
@@ -83,9 +85,9 @@ def _simulate(requests, summary):
                 code = 1
             elif st["abolished"] and not force:
                 code = 2
-            elif t < as_of:
+            elif t is None or t < as_of:
                 code = 3
-            elif f > t:
+            elif f is None or f > t:
                 code = 4
             elif r.get("currency", "GBP") != "GBP":
                 code = 5
@@ -233,3 +235,21 @@ def test_history_holds_before_images(spark):
     verdicts, _ = admission.fold_finance_changes(_requests(spark, requests), funding(spark, lines), recoveries(spark, []))
     history = {r["seq"]: float(r["amount"]) for r in admission.finance_history(verdicts).collect()}
     assert history == {1: 100.0, 2: 80.0}
+
+
+@pytest.mark.parametrize("name", ["odd", "sf001"])
+def test_fold_equals_one_at_a_time_on_stored_requests(spark, request, name):
+    from spendledger.plans.ledger import Ledger
+
+    ledger = Ledger(spark, request.getfixturevalue(name))
+    summary = [
+        {**r.asDict(), "always_on": bool(r["always_on"]), "approvals": r["approvals"]}
+        for r in ledger.summary_counted.select(
+            "subscription_id", "abolished", "always_on", "approved", "allocated", "approved_from", "approved_to",
+            "approvals", "total_cost",
+        ).collect()
+    ]
+    requests = [r.asDict() for r in ledger.ledger_requests.filter("kind IN ('approval', 'allocation')").collect()]
+    got = {r["seq"]: (r["accepted"], r["reject_code"]) for r in
+           admission.budget_verdicts(ledger.ledger_requests, ledger.summary_counted).collect()}
+    assert got == _simulate(requests, summary)
