@@ -253,3 +253,93 @@ def test_fold_equals_one_at_a_time_on_stored_requests(spark, request, name):
     got = {r["seq"]: (r["accepted"], r["reject_code"]) for r in
            admission.budget_verdicts(ledger.ledger_requests, ledger.summary_counted).collect()}
     assert got == _simulate(requests, summary)
+
+
+def _lt(a, b):
+    return a is not None and b is not None and a < b
+
+
+def _le(a, b):
+    return a is not None and b is not None and a <= b
+
+
+def _simulate_finance(requests, lines, recoveries):
+    """Funding-line requests applied one at a time, with SQL's null comparisons."""
+    closed = max((r["month"] for r in recoveries), default=None)
+    last_month = {}
+    for r in sorted(recoveries, key=lambda r: r["id"]):
+        last_month[r["subscription_id"]] = r["month"]
+    charged = {r["finance_id"] for r in recoveries}
+    fields = ("subscription_id", "date_from", "date_to", "amount", "ticket", "priority", "finance_code")
+    state = {r["id"]: {**{f: r[f] for f in fields}, "last_seq": None} for r in lines}
+    top = max(state, default=0)
+    verdicts = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        code = None
+        if r["kind"] == "finance_create":
+            start = r["date_from"].replace(day=1)
+            end = (r["date_to"].replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+            last = last_month.get(r["subscription_id"])
+            if start > end:
+                code = 1
+            elif _lt(r["amount"], 0):
+                code = 2
+            elif last is not None and start <= last:
+                code = 3
+            if code is None:
+                top += 1
+                state[top] = {**{f: r[f] for f in fields}, "date_from": start, "date_to": end, "last_seq": r["seq"]}
+        elif r["kind"] == "finance_update":
+            line = state.get(r["finance_id"])
+            if _le(r["date_to"], r["date_from"]):
+                code = 1
+            elif _lt(r["amount"], 0):
+                code = 2
+            elif line is None:
+                code = 3
+            elif r["subscription_id"] != line["subscription_id"]:
+                code = 4
+            elif closed is not None and r["date_from"] != line["date_from"] and _le(line["date_from"], closed):
+                code = 5
+            elif closed is not None and r["date_from"] != line["date_from"] and _le(r["date_from"], closed):
+                code = 6
+            elif closed is not None and r["date_to"] != line["date_to"] and _le(r["date_to"], closed):
+                code = 7
+            elif closed is not None and r["date_to"] != line["date_to"] and _le(line["date_to"], closed):
+                code = 8
+            if code is None:
+                line.update({f: r[f] for f in fields})
+                line["last_seq"] = r["seq"]
+        elif r["kind"] == "finance_delete":
+            line = state.get(r["finance_id"])
+            if line is None:
+                code = 1
+            elif line["subscription_id"] is None or r["subscription_id"] != line["subscription_id"]:
+                code = 2
+            elif r["finance_id"] in charged:
+                code = 3
+            if code is None:
+                del state[r["finance_id"]]
+        else:
+            continue
+        verdicts[r["seq"]] = (code is None, code)
+    return verdicts, {k: (v["subscription_id"], v["date_from"], v["date_to"], v["amount"], v["last_seq"]) for k, v in state.items()}
+
+
+@pytest.mark.parametrize("name", ["odd", "sf001"])
+def test_finance_fold_equals_one_at_a_time_on_stored_requests(spark, request, name):
+    from spendledger.plans import admission as jobs
+    from spendledger.plans.ledger import Ledger
+
+    folder = request.getfixturevalue(name)
+    ledger = Ledger(spark, folder)
+    want_verdicts, want_lines = _simulate_finance(
+        [r.asDict() for r in ledger.ledger_requests.collect()],
+        [r.asDict() for r in ledger.funding_lines.collect()],
+        [r.asDict() for r in ledger.recoveries.collect()],
+    )
+    got_verdicts = {r["seq"]: (r["accepted"], r["reject_code"]) for r in jobs.admit_finance_changes(spark, folder).collect()}
+    assert got_verdicts == want_verdicts
+    got_lines = {r["id"]: (r["subscription_id"], r["date_from"], r["date_to"], r["amount"], r["last_seq"])
+                 for r in jobs.apply_finance_changes(spark, folder).collect()}
+    assert got_lines == want_lines
