@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from spendledger.operators import details
 from spendledger.schemas import STATUS_REPORT
 
@@ -85,3 +87,25 @@ def test_visibility(spark):
     users = details.role_mail_users(rows)
     got = sorted(tuple(r) for r in details.visible_subscriptions(_subs(spark, ["a", "b"]), rows, users, ["boss@example.org"]).collect())
     assert got == [("ann@example.org", "a"), ("boss@example.org", "a"), ("boss@example.org", "b")]
+
+
+@pytest.mark.parametrize("name", ["odd", "sf001"])
+def test_role_changes_equal_a_loop_over_the_log(spark, request, name):
+    folder = request.getfixturevalue(name)
+    log = details.details_log(spark.read.parquet(f"{folder}/status_reports.parquet"))
+    rows = sorted(log.collect(), key=lambda r: (r["subscription_id"], r["report_id"]))
+    keys = lambda roles: [None if x is None else (x["role_name"], x["display_name"], x["mail"]) for x in (roles or [])]
+    want, previous = {}, {}
+    for r in rows:
+        old = previous.get(r["subscription_id"])
+        previous[r["subscription_id"]] = r
+        if old is None:
+            continue
+        new_keys, old_keys = keys(r["role_assignments"]), keys(old["role_assignments"])
+        added = [k for k in new_keys if k not in old_keys]
+        removed = [k for k in old_keys if k not in new_keys]
+        if added or removed:
+            want[r["report_id"]] = (added, removed)
+    got = {r["report_id"]: ([None if x is None else tuple(x) for x in r["added"]], [None if x is None else tuple(x) for x in r["removed"]])
+           for r in details.role_changes(log).collect()}
+    assert got == want
