@@ -14,6 +14,7 @@ _HERE = Path(__file__).parent
 _FRAGMENTS = (
     "usage_store", "latest_names", "subscription_summary", "detect_detail_changes", "cleaned_reports",
     "latest_reports", "desired_state_transitions", "inactive_subscriptions", "expiry_reminders",
+    "overbudget_alerts", "state_transition_notices", "notification_recipients",
 )
 
 
