@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendledger.config import DEFAULT_SETTINGS, LedgerSettings
+from spendledger.functions import money
 from spendledger.functions.frames import month_start
 from spendledger.operators import usage as ops
 from spendledger.schemas import USAGE_LINE, USAGE_UPLOAD
@@ -44,22 +45,25 @@ def stream_source(spark: SparkSession, folder: str, name: str) -> str:
     return path + "*" if path.endswith(".parquet") else path
 
 
-def logged_uploads(store: Store) -> DataFrame | None:
-    """The committed upload log, first commit of each upload only."""
+def logged_uploads(store: Store, exclude_epoch: int | None = None) -> DataFrame | None:
+    """The committed upload log, first commit of each upload only, optionally leaving one batch out."""
     if not store.exists(UPLOAD_LOG):
         return None
     log = store.read(UPLOAD_LOG)
+    if exclude_epoch is not None:
+        log = log.filter(F.col("epoch") != exclude_epoch)
     return log.groupBy("upload_id").agg(F.min_by(F.struct("kind", "range_start", "range_end", "epoch"), "epoch").alias("u")).select(
         "upload_id", "u.kind", "u.range_start", "u.range_end", "u.epoch"
     )
 
 
-def live_store(store: Store, months: list | None = None, lines_schema=USAGE_LINE) -> DataFrame:
+def live_store(store: Store, months: list | None = None, lines_schema=USAGE_LINE, exclude_epoch: int | None = None) -> DataFrame:
     """Stored usage rows that are committed and not replaced by a later upload.
 
-    With ``months`` only those month partitions of the line log are read.
+    With ``months`` only those month partitions of the line log are read;
+    with ``exclude_epoch`` the store is as it was before that batch.
     """
-    log = logged_uploads(store)
+    log = logged_uploads(store, exclude_epoch)
     spark = store.spark
     if log is None or not store.exists(LINE_LOG):
         return spark.createDataFrame([], lines_schema)
@@ -108,7 +112,9 @@ class UsageBatchWriter:
         applied = ops.applied_uploads(uploads, lines).cache()
         # Touched months are bounded by the calendar, so they are listed on the driver.
         months = [r["month"] for r in ops.touched_months(applied, lines).collect()]
-        rollup_before = current_rollup(store) if store.exists(ROLLUP) else None
+        rollup_before = current_rollup(store, exclude_epoch=epoch) if store.exists(f"{ROLLUP}_months") else None
+        # The stored rows these uploads can replace, as they were before this batch.
+        replaceable = live_store(store, months, exclude_epoch=epoch) if months else spark.createDataFrame([], USAGE_LINE)
         fresh = ops.valid_usage_lines(lines).join(applied.select("upload_id"), "upload_id", "left_semi")
         ops.quarantined_usage_lines(lines).write.mode("overwrite").parquet(store.path(f"{QUARANTINE}/epoch={epoch}"))
         if self.subscriptions is not None:
@@ -132,29 +138,48 @@ class UsageBatchWriter:
             store.path(f"{ROLLUP}_months/epoch={epoch}")
         )
         rollup_after = current_rollup(store)
-        self._alerts(rollup_before, rollup_after, applied, epoch)
+        self._alerts(rollup_before, replaceable, uploads, lines, epoch)
         self._policy(uploads, fresh, rollup_after, epoch)
         for frame in (uploads, lines, applied):
             frame.unpersist()
 
-    def _alerts(self, rollup_before: DataFrame | None, rollup_after: DataFrame, applied: DataFrame, epoch: int) -> None:
-        """Usage-alert bands entered during the micro-batch, keyed to its last regular upload."""
+    def _alerts(self, rollup_before: DataFrame | None, replaceable: DataFrame, uploads: DataFrame, lines: DataFrame,
+                epoch: int) -> None:
+        """Usage-alert bands entered at each regular upload of the micro-batch.
+
+        The stored rows the batch can replace enter the usage timeline as one
+        earlier upload (id -1, replacing nothing); each subscription's total
+        at an upload is its stored total before the batch, minus those rows,
+        plus the timeline's running total there.
+        """
         if self.allocated is None:
             return
         from spendledger.plans.ingest import _alerts_per_upload
 
-        regular = applied.filter(F.col("kind") == ops.REGULAR).agg(F.max("upload_id")).first()[0]
-        if regular is None:
-            return
-        after = ops.rollup_totals(rollup_after).select("subscription_id", "total_cost").withColumn("upload_id", F.lit(regular))
+        spark = self.store.spark
+        earlier = spark.createDataFrame([(-1, ops.REGULAR, None, None)], "upload_id long, kind string, start_date date, end_date date")
+        timeline_uploads = uploads.select("upload_id", "kind", "start_date", "end_date").unionByName(earlier)
+        timeline_lines = replaceable.withColumn("upload_id", F.lit(-1).cast("long")).unionByName(lines)
+        timeline = ops.usage_total_timeline(timeline_uploads, timeline_lines)
+        replaced = timeline.filter(F.col("upload_id") == -1).select("subscription_id", F.col("total_after").alias("_replaceable"))
         if rollup_before is None:
-            before = after.limit(0)
+            base = spark.createDataFrame([], "subscription_id string, _stored decimal(38,15)")
         else:
-            before = ops.rollup_totals(rollup_before).select("subscription_id", "total_cost").withColumn("upload_id", F.lit(regular))
-        alerts = _alerts_per_upload(before, after.join(self.allocated, "subscription_id"), self.settings.thresholds)
+            base = ops.rollup_totals(rollup_before).select("subscription_id", F.col("total_cost").alias("_stored"))
+        regular = uploads.filter(F.col("kind") == ops.REGULAR).select("upload_id")
+        shifted = (
+            timeline.join(regular, "upload_id")
+            .join(replaced, "subscription_id", "left")
+            .join(base, "subscription_id", "left")
+            .withColumn("_offset", money.minus(F.coalesce("_stored", money.zero()), F.coalesce("_replaceable", money.zero())))
+        )
+        before = shifted.select("upload_id", "subscription_id", money.plus("_offset", "total_before").alias("total_cost"))
+        after = shifted.select("upload_id", "subscription_id", money.plus("_offset", "total_after").alias("total_cost")).join(
+            self.allocated, "subscription_id"
+        )
+        alerts = _alerts_per_upload(before, after, self.settings.thresholds)
         alerts.write.mode("overwrite").parquet(self.store.path(f"{ALERTS}/epoch={epoch}"))
 
-
     def _policy(self, uploads: DataFrame, fresh: DataFrame, rollup_after: DataFrame, epoch: int) -> None:
         """Billing reasons and clawbacks, at the micro-batch's last regular upload, of the subscriptions it carried."""
         if self.summary is None:
@@ -173,14 +198,17 @@ class UsageBatchWriter:
         policy.policy_over_uploads(points, self.summary).write.mode("overwrite").parquet(self.store.path(f"{POLICY}/epoch={epoch}"))
 
 
-def current_rollup(store: Store) -> DataFrame:
+def current_rollup(store: Store, exclude_epoch: int | None = None) -> DataFrame:
     """Stored monthly partials: for each month, those written by the last batch that touched it.
 
     A batch rewrites every month it touches, so a subscription whose rows in
     a month were all deleted has no partial in that month's latest write.
+    With ``exclude_epoch`` the partials are as they were before that batch.
     """
     partials = store.read(ROLLUP)
     touched = store.read(f"{ROLLUP}_months")
+    if exclude_epoch is not None:
+        touched = touched.filter(F.col("epoch") != exclude_epoch)
     latest = touched.groupBy("month").agg(F.max("epoch").alias("epoch"))
     return partials.join(latest, ["month", "epoch"]).drop("epoch")
 

@@ -6,6 +6,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from spendledger.operators import details
+from spendledger.operators.summary import allocation_totals
+from spendledger.plans import ingest
 from spendledger.operators import usage as ops
 from spendledger.sources.store import Store
 from spendledger.streaming import status_stream, usage_stream
@@ -42,11 +44,21 @@ def test_usage_stream_survives_restarts_and_repeats(spark, odd):
     # A resent manifest of an upload already applied.
     uploads.filter(F.col("upload_id") == ids[1]).coalesce(1).write.mode("append").parquet(up_dir)
     subs = spark.read.parquet(f"{odd}/subscriptions.parquet")
-    usage_stream.run_usage_stream(spark, up_dir, line_dir, store, max_files_per_trigger=1, subscriptions=subs)
+    allocated = allocation_totals(subs, spark.read.parquet(f"{odd}/allocations.parquet"))
+    usage_stream.run_usage_stream(spark, up_dir, line_dir, store, max_files_per_trigger=1, subscriptions=subs,
+                                  allocated=allocated)
     assert _store_rows(usage_stream.live_store(store)) == _store_rows(ops.usage_store(uploads, lines))
     registered = store.read(usage_stream.REGISTERED).select("subscription_id").collect()
     assert len(registered) == len({r[0] for r in registered})
 
+    # Alerts decided by the stream from its second run on equal those of the batch ingest for those uploads.
+    batch_store = Store(spark, root=f"{root}/batch")
+    ingest.ingest_usage_uploads(spark, odd, store=batch_store)
+    registered = subs.select("subscription_id")
+    streamed = {tuple(r) for r in store.read(usage_stream.ALERTS).select("upload_id", "subscription_id", "threshold").collect()}
+    batch = {tuple(r) for r in batch_store.read("usage_alerts").join(registered, "subscription_id", "left_semi")
+             .filter(F.col("upload_id") >= cuts[1]).select("upload_id", "subscription_id", "threshold").collect()}
+    assert streamed == batch
     rollup = {r["subscription_id"]: float(r["total_cost"]) for r in ops.rollup_totals(usage_stream.current_rollup(store)).collect()}
     totals = {r["subscription_id"]: float(r["total_cost"]) for r in ops.usage_totals(ops.usage_store(uploads, lines)).collect()}
     assert rollup.keys() == totals.keys()
