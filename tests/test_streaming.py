@@ -15,7 +15,7 @@ from spendledger.streaming import status_stream, usage_stream
 
 def _land(df, folder, column, cuts):
     """Write ``df`` as one Parquet file per slice of ``column`` between consecutive cuts."""
-    for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+    for lo, hi in zip(cuts, cuts[1:]):
         part = df.filter((F.col(column) >= lo) & (F.col(column) < hi))
         part.coalesce(1).write.mode("append").parquet(folder)
 
