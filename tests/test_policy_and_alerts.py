@@ -207,3 +207,18 @@ def test_threshold_alerts_from_the_timeline_match_the_definition(spark):
         ("a", 90), ("c", 50), ("c", 75), ("c", 90), ("c", 95), ("e", 95),
     ]
     assert_same_rows(usage_jobs.threshold_alerts(spark, folder), folder, reference_sql("threshold_alerts"))
+
+
+def test_digest_cursor_is_the_last_summary_before_the_digest(spark):
+    from spendledger.operators import digest
+
+    at = dt.datetime(2026, 4, 1, 16, tzinfo=dt.timezone.utc)
+    sent = notices(spark, [
+        (1, None, "summary", dt.datetime(2026, 3, 30, 16)),
+        (2, None, "summary", dt.datetime(2026, 3, 31, 16, 5)),
+        (3, None, "summary", dt.datetime(2026, 4, 2, 16)),
+        (4, "a", "time-based", dt.datetime(2026, 3, 31, 18)),
+    ])
+    assert digest.digest_cursor(sent, at).first()["since"] == dt.datetime(2026, 3, 31, 16, 5)
+    none = notices(spark, [(4, "a", "time-based", dt.datetime(2026, 3, 31, 18))])
+    assert digest.digest_cursor(none, at).first()["since"] == dt.datetime(2026, 3, 31, 16)
