@@ -222,3 +222,23 @@ def test_digest_cursor_is_the_last_summary_before_the_digest(spark):
     assert digest.digest_cursor(sent, at).first()["since"] == dt.datetime(2026, 3, 31, 16, 5)
     none = notices(spark, [(4, "a", "time-based", dt.datetime(2026, 3, 31, 18))])
     assert digest.digest_cursor(none, at).first()["since"] == dt.datetime(2026, 3, 31, 16)
+
+
+def test_abolishment_settles_both_ledgers_to_spend(spark):
+    from spendledger.schemas import STATUS_REPORT
+    from spendledger.operators import details
+
+    reports = spark.createDataFrame([
+        (1, 1, dt.datetime(2025, 12, 1, 9), "a", "n", "Disabled", []),
+        (2, 1, dt.datetime(2026, 3, 1, 9), "b", "m", "Disabled", []),
+        (3, 1, dt.datetime(2025, 11, 1, 9), "c", "k", "Disabled", []),
+    ], STATUS_REPORT)
+    subs = spark.createDataFrame([("a", False), ("b", False), ("c", True)], "subscription_id string, abolished boolean")
+    inactive = policy.inactive_subscriptions(subs, details.details_log(reports), T)
+    assert [r[0] for r in inactive.collect()] == ["a"]
+    summary = summary_rows(spark, [{"subscription_id": "a", "approved": 100, "allocated": 80, "total_cost": 110, "approvals": 1,
+                                    "approved_from": D(2025, 1, 1), "approved_to": D(2025, 12, 31)}])
+    row = policy.abolishment_adjustments(summary, inactive).collect()[0]
+    assert (float(row["approval_adjustment"]), float(row["allocation_adjustment"])) == (10.0, 30.0)
+    flagged = {r["subscription_id"]: (r["abolished"], r["changed"]) for r in policy.abolish_subscriptions(subs, inactive).collect()}
+    assert flagged == {"a": (True, True), "b": (False, False), "c": (True, False)}
