@@ -9,8 +9,9 @@ anchor.  They form a run, and only runs travel through shuffles:
 1. Runs are counted by bucket.  Nearly all buckets of original text hold one
    run, which settles all its windows.
 2. Runs of the other buckets are compared as a whole.  Equal runs settle each other.
-3. What is left are the edges of repeats.  One run of each kind is expanded,
-   and its single windows are compared by name within the bucket.
+3. What is left are the edges of repeats.  One run of each kind is cut finer, by
+   anchors that fill most of a window.  Those that occur once settle their
+   windows, and the others' windows are compared one by one.
 
 Every comparison is a count per key that Spark combines before the shuffle,
 so a passage in a third of all documents is no larger a task than any other.
@@ -35,7 +36,8 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # An anchor holds its bucket in the upper bits and its place in the block in these lower ones.
 PLACE_BITS = np.uint64(16)
 
-NameWindows = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From symbols: the anchor and the name of every window; with True, finer anchors.
+NameWindows = Callable[[np.ndarray, bool], tuple[np.ndarray, np.ndarray]]
 # From a text column: its symbols in one array, and where each text begins (and the last ends).
 ReadSymbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -46,6 +48,17 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def anchors(names: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring names, as an anchor: the first one, where several are equal."""
+    least = (scramble(names) >> PLACE_BITS << PLACE_BITS) | np.arange(len(names), dtype=np.uint64)
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    return least
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the offset of each text."""
     texts = texts.cast(pa.large_string())
@@ -55,10 +68,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, offsets - offsets[0]
 
 
-def _windows(symbols: np.ndarray, offsets: np.ndarray, length: int, name_windows: NameWindows) -> Iterator[tuple]:
+def _windows(symbols: np.ndarray, offsets: np.ndarray, length: int, name_windows: NameWindows,
+             fine: bool = False) -> Iterator[tuple]:
     """Blocks of (position, text, anchor, name) of all windows that lie within one text."""
     for begin in range(0, len(symbols) - length + 1, BLOCK):
-        anchor, name = name_windows(symbols[begin : begin + BLOCK + length - 1])
+        anchor, name = name_windows(symbols[begin : begin + BLOCK + length - 1], fine)
         at = np.arange(begin, begin + len(anchor))
         text = np.searchsorted(offsets, at, "right") - 1
         inside = at + length <= offsets[text + 1]
@@ -133,34 +147,48 @@ def mark_repeats(spark: SparkSession, docs: DataFrame, length: int, read_symbols
                                      (F.lit(earlier_only) | (F.col("members") == 1)).alias("open"))).alias("heads"))
     )
 
-    def to_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             symbols, offsets = read_symbols(batch.column("text"))
             heads = batch.column("heads")
             flat, counts = heads.flatten(), heads.value_lengths().to_numpy()
             first = flat.field("first").to_numpy() + np.repeat(offsets[:-1], counts)
             n, is_open = flat.field("n").to_numpy(), flat.field("open").to_numpy(zero_copy_only=False)
-            # 1: compared, 2: also asked for; the position of its run's first window
-            state, run = np.zeros(len(symbols), np.int8), np.zeros(len(symbols), np.int64)
-            inside = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-            state[inside], run[inside] = np.repeat(1 + is_open, n), np.repeat(first, n)
-            for at, text, anchor, name in _windows(symbols, offsets, length, name_windows):
+            # 0: settled, 1: compared, 2: also asked for
+            state = np.zeros(len(symbols), np.int8)
+            state[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())] = np.repeat(1 + is_open, n)
+            for at, text, anchor, name in _windows(symbols, offsets, length, name_windows, True):
                 pick = np.flatnonzero(state[at])
-                at, row = at[pick], text[pick]
+                if not len(pick):
+                    continue
+                at, text, anchor, name, asked = at[pick], text[pick], anchor[pick], name[pick], state[at[pick]]
+                start = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+                                             | (asked[1:] != asked[:-1]) | (at[1:] != at[:-1] + 1)])
+                row = pa.array(text[start])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row)), batch.column("text_key").take(pa.array(row)),
-                     pa.array(at - offsets[row]), pa.array(run[at] - offsets[row]), pa.array(state[at] == 2),
-                     pa.array(_bucket(anchor[pick])), pa.array(name[pick].view(np.int64))],
-                    ["doc_id", "text_key", "at", "run", "open", "bucket", "name"])
+                    [batch.column("doc_id").take(row), batch.column("text_key").take(row),
+                     pa.array(at[start] - offsets[text[start]]), pa.array(asked[start] == 2),
+                     pa.array(_bucket(anchor[start])),
+                     pa.ListArray.from_arrays(np.r_[start, len(at)].astype(np.int32), pa.array(name.view(np.int64)))],
+                    ["doc_id", "text_key", "first", "open", "bucket", "names"])
 
     same_document = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
+    heads = steps.step(heads, "heads")
+    steps.drop("runs", "shared")
     once = keyed.join(heads, same_document(keyed, heads)).select(keyed["*"], "heads")
-    windows = steps.step(
-        once.mapInArrow(to_windows, f"{key_schema}, at long, run long, open boolean, bucket long, name long"), "windows")
-    found = windows.groupBy("bucket", "name").agg(several.alias("several"), F.min(order).alias("least")).filter("several")
-    asked = windows.filter("open").join(steps.step(found.drop("several"), "found"), ["bucket", "name"])
+    pieces = steps.step(once.mapInArrow(
+        to_pieces, f"{key_schema}, first long, open boolean, bucket long, names array<long>"), "pieces")
+    steps.drop("heads")
+    alike = steps.step(pieces.groupBy("bucket").agg(several.alias("several")).filter("several").select("bucket"), "alike")
+    close = steps.step(pieces.join(alike, "bucket", "left_semi"), "close")
+    steps.drop("pieces", "alike")
+    windows = close.select("doc_id", "text_key", "open", "bucket", F.col("first").alias("run"), F.posexplode("names").alias("at", "name"))
+    counted = [several.alias("several")] + ([F.min(order).alias("least")] if earlier_only else [])
+    found = windows.groupBy("bucket", "name").agg(*counted).filter("several").drop("several")
+    asked = windows.filter("open").join(steps.step(found, "found"), ["bucket", "name"])
     if earlier_only:
         asked = asked.filter(order > F.col("least"))
+    asked = asked.withColumn("at", F.col("run") + F.col("at"))
     one_by_one = (
         asked.groupBy("doc_id", "text_key", "run")
         .agg(F.min("at").alias("low"), F.max("at").alias("high"), F.collect_set("at").alias("each"))
@@ -171,8 +199,10 @@ def mark_repeats(spark: SparkSession, docs: DataFrame, length: int, read_symbols
         ).alias("mark"))
     )
     whole_runs = settled.select("doc_id", "text_key", F.struct("first", F.col("n").cast("long").alias("n")).alias("mark"))
-    return steps.step(
+    marks = steps.step(
         whole_runs.unionByName(one_by_one).groupBy("doc_id", "text_key").agg(F.collect_list("mark").alias("marks")), "marks")
+    steps.drop("live", "kinds", "close", "found")
+    return marks
 
 
 def with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:

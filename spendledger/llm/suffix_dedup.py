@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendledger.llm.repeats import MULTIPLIER, PLACE_BITS, covered, mark_repeats, scramble, text_bytes, with_marks
+from spendledger.llm.repeats import MULTIPLIER, anchors, covered, mark_repeats, scramble, text_bytes, with_marks
 from spendledger.llm.tables import corpus_table
 
 MIN_BYTES = 200
@@ -38,24 +38,12 @@ def refine(buckets: np.ndarray, width: int, target: int) -> np.ndarray:
     return buckets
 
 
-def least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every ``width`` neighbouring values."""
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values = np.minimum(values[:-step], values[step:])
-        reach += step
-    return values
-
-
 def suffix_windows(length: int):
     """Names windows of ``length`` bytes by their refined bucket; the suffix with the least early bucket is the anchor."""
-    start = max(1, length // 4)
-
-    def name(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        early = refine(_BYTE_IDS[values], 1, start)
-        placed = (scramble(early) >> PLACE_BITS << PLACE_BITS) | np.arange(len(early), dtype=np.uint64)
-        return least(placed, length - start + 1), refine(early, start, length)
+    def name(values: np.ndarray, fine: bool) -> tuple[np.ndarray, np.ndarray]:
+        width = max(1, length * 3 // 4 if fine else length // 4)
+        early = refine(_BYTE_IDS[values], 1, width)
+        return anchors(early, length - width + 1), refine(early, width, length)
 
     return name
 

@@ -47,3 +47,9 @@ class Steps(Store):
         written = self.write(df, name)
         release(self.spark)
         return written
+
+    def drop(self, *names: str) -> None:
+        """Delete steps of this run that no later one reads."""
+        for name in names:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
