@@ -139,7 +139,7 @@ def close_links(prints: DataFrame, steps: Steps, max_bits: int) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, words_each: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
-    """Add ``fingerprint`` (long) and ``component_id`` to every document.
+    """Add ``fingerprint`` (long), ``component`` and ``component_id`` to every document.
 
     Documents are linked if their fingerprints differ in at most ``max_bits``
     bits, and a component is all that chains of links connect.  Its identifier
@@ -147,7 +147,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words_each: int = SHIN
     and compared without ASCII case.  A text with fewer words than a shingle
     is one shingle.  Texts that are null or have no word have fingerprint zero
     and are linked like any others.  ``component_id`` is null only where no
-    document of the component has a ``doc_id``.  Columns of these two names
+    document of the component has a ``doc_id``; ``component``, the least
+    fingerprint in it, always tells components apart.  Columns of these names
     are replaced.  An empty table gives an empty result.
     """
     steps = Steps(spark, job="fingerprints")
@@ -156,7 +157,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words_each: int = SHIN
     def of_text(texts: pa.Array) -> pa.Array:
         return pa.array(_signed(np.array([fingerprint(t.as_py(), words_each) for t in texts], np.uint64)))
 
-    docs = docs.drop("fingerprint", "component_id")
+    docs = docs.drop("fingerprint", "component", "component_id")
     printed = docs.withColumn("fingerprint", of_text(F.coalesce("text", F.lit(""))))
     # Without the texts: identifiers and text hashes find them again.
     key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
@@ -166,13 +167,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words_each: int = SHIN
     joined = components(links, steps).withColumnRenamed("node", "fingerprint")
     grouped = distinct.join(joined, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     leaders = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    classes = steps.step(grouped.join(leaders, "component").select("fingerprint", "component_id"), "classes")
+    classes = steps.step(grouped.join(leaders, "component").select("fingerprint", "component", "component_id"), "classes")
     found = steps.step(
-        prints.join(classes, "fingerprint").select(F.col("doc_id").alias("_id"), "_key", "fingerprint", "component_id")
+        prints.join(classes, "fingerprint").select(F.col("doc_id").alias("_id"), "_key", "fingerprint", "component", "component_id")
         .dropDuplicates(["_id", "_key"]), "members")
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (key == found["_key"])).drop("_id", "_key")
 
 
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, words_each: int = SHINGLE_WORDS,
+                     max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of every component of ``near_duplicates``, that with the least ``doc_id``, with its columns."""
+    found = near_duplicates(spark, docs, words_each, max_bits)
+    # Several rows are left only where identifiers are null or repeated.
+    return found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).dropDuplicates(["component"]).select(docs.columns)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = near_duplicates(spark, corpus_table(spark, folder, "documents").select("doc_id", "text"))

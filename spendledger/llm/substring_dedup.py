@@ -33,6 +33,9 @@ _SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 _BYTE_VALUES = scramble(scramble(np.arange(1001, 1257, dtype=np.uint64) * MULTIPLIER))
 
+# An alphabet without case and punctuation: ASCII letters in lower case, and other ASCII signs but digits as blanks.
+PLAIN = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)] + list(range(128, 256)), np.uint8)
+
 # Bytes turned into words at a time.
 _PIECE = 1 << 19
 
@@ -48,9 +51,14 @@ def _piece_end(values: np.ndarray, begin: int) -> int:
     return len(values)
 
 
-def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit value for every word of a text column, and the index of each text's first word."""
+def text_words(texts: pa.Array, alphabet: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit value for every word of a text column, and the index of each text's first word.
+
+    ``alphabet`` gives the byte to read instead of each byte.
+    """
     values, offsets = text_bytes(texts)
+    if alphabet is not None:
+        values = alphabet[values]
     words, starts, begin = [], [], 0
     while begin < len(values):
         end = _piece_end(values, begin)

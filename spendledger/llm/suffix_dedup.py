@@ -77,6 +77,18 @@ def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, min_bytes: int =
         *[found[c] for c in found.columns if c != "marks"], "_cut.spans", "_cut.kept")
 
 
+def remove_repeated_text(spark: SparkSession, docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``docs`` with what ``remove_repeated_bytes`` keeps as their ``text``, less characters that a cut went through."""
+
+    @F.arrow_udf("string")
+    def whole_characters(kept: pa.Array) -> pa.Array:
+        return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
+
+    kept = remove_repeated_bytes(spark, docs, min_bytes)
+    text = F.when(F.size("spans") > 0, whole_characters("kept")).otherwise(F.col("text"))
+    return kept.select(*[text.alias(c) if c == "text" else kept[c] for c in docs.columns])
+
+
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere in strings of 200 bytes, and what is left."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
