@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendledger.sources.store import Store
+
 
 def latest_by(df: DataFrame, key: str | list[str], order: str, columns: list[str]) -> DataFrame:
     """One row per key holding ``columns`` of the row with the highest ``order``.
@@ -24,13 +26,14 @@ def latest_by(df: DataFrame, key: str | list[str], order: str, columns: list[str
 def assign_ids(df: DataFrame, start, order: list, name: str = "id") -> DataFrame:
     """Give rows consecutive ids from ``start + 1`` in ``order``, without a single-task window.
 
-    Rows are range-partitioned and sorted by ``order``; each partition's row
-    count is a small table from which the partitions' offsets are computed.
+    Rows are range-partitioned by ``order``; each partition's row count is a
+    small table from which the partitions' offsets are computed.  Which
+    partition a row falls in may change from one evaluation to the next, so the
+    rows are written with their partition number first, then counted and numbered.
     ``start`` is the largest id already taken.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
-        "_part", F.spark_partition_id()
-    )
+    placed = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ordered = Store(df.sparkSession, job="ids").write(placed, "rows")
     # One row per partition: the running sum over it and its broadcast are bounded by the partition count.
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -38,12 +38,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _signature(spark: SparkSession, path: str) -> tuple | None:
-    """Modification time and length of a path, or None when it does not exist."""
+    """Name, modification time and length of every file under a path, or None when it does not exist."""
     hpath, fs = _file_system(spark, path)
     if not fs.exists(hpath):
         return None
-    status = fs.getFileStatus(hpath)
-    return (int(status.getModificationTime()), int(status.getLen()))
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), int(status.getModificationTime()), int(status.getLen())))
+    return tuple(sorted(found))
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -53,41 +56,9 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-# Scans already set up in this process, by session and path; reused while the path is unchanged.
-_SCANS: dict[tuple[str, str], tuple[tuple | None, DataFrame]] = {}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Full typed scan of one ledger table.
-
-    Setting up a Parquet scan reads the file footers, so a scan is reused
-    for the same unchanged path within a session.
-    """
-    path = table_path(spark, folder, name)
-    key = (spark.sparkContext.applicationId, path)
-    signature = _signature(spark, path)
-    cached = _SCANS.get(key)
-    if cached is not None and signature is not None and cached[0] == signature:
-        return cached[1]
-    df = spark.read.parquet(path)
-    _SCANS[key] = (signature, df)
-    return df
-
-
-_COUNTS: dict[tuple[str, str], tuple[tuple | None, int]] = {}
-
-
-def row_count(spark: SparkSession, folder: str, name: str) -> int:
-    """Row count of a stored table, remembered while its path is unchanged."""
-    path = table_path(spark, folder, name)
-    key = (spark.sparkContext.applicationId, path)
-    signature = _signature(spark, path)
-    cached = _COUNTS.get(key)
-    if cached is not None and signature is not None and cached[0] == signature:
-        return cached[1]
-    n = read_table(spark, folder, name).count()
-    _COUNTS[key] = (signature, n)
-    return n
+    """Full typed scan of one ledger table."""
+    return spark.read.parquet(table_path(spark, folder, name))
 
 
 class Tables:
@@ -118,10 +89,8 @@ class Tables:
         return table_path(self.spark, self.folder, name)
 
     def count(self, name: str) -> int:
-        """Rows of a table; counted once per unchanged stored table."""
-        if name in self._cache and name not in self._read:
-            return self._cache[name].count()
-        return row_count(self.spark, self.folder, name)
+        """Rows of a table."""
+        return self[name].count()
 
     def replaced(self, **frames: DataFrame) -> "Tables":
         """A view of the same folder with some tables replaced by given frames."""
