@@ -140,12 +140,15 @@ def mark_repeats(spark: SparkSession, docs: DataFrame, length: int, read_symbols
 
     # One run of each kind, where a bucket has several kinds.
     mixed = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("bucket")
-    heads = (
-        kinds.join(mixed, "bucket", "left_semi")
-        .groupBy(F.col("head.order.id").alias("doc_id"), F.col("head.text_key").alias("text_key"))
-        .agg(F.collect_list(F.struct(F.col("head.first").alias("first"), F.col("head.n").alias("n"),
-                                     (F.lit(earlier_only) | (F.col("members") == 1)).alias("open"))).alias("heads"))
-    )
+    mixed = kinds.join(mixed, "bucket", "left_semi")
+    if earlier_only:
+        # Runs of the first document don't settle each other, so all of them are compared.
+        least = mixed.select("bucket", "whole", F.col("head.order").alias("least"))
+        chosen = live.join(least, ["bucket", "whole"]).filter(order == F.col("least")).withColumn("open", F.lit(True))
+    else:
+        chosen = mixed.select(F.col("head.order.id").alias("doc_id"), "head.text_key", "head.first", "head.n",
+                              (F.col("members") == 1).alias("open"))
+    heads = chosen.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "n", "open")).alias("heads"))
 
     def to_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,10 +209,11 @@ def mark_repeats(spark: SparkSession, docs: DataFrame, length: int, read_symbols
 
 
 def with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """Every document with its ``marks`` (null if it has none)."""
-    marks = marks.select(F.col("doc_id").alias("_marked_id"), F.col("text_key").alias("_marked_key"), "marks")
+    """Every document with its marks as ``_marks`` (null if it has none)."""
+    marks = marks.select(
+        F.col("doc_id").alias("_marked_id"), F.col("text_key").alias("_marked_key"), F.col("marks").alias("_marks"))
     key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    return docs.drop("marks").join(
+    return docs.join(
         marks, docs["doc_id"].eqNullSafe(marks["_marked_id"]) & (key == marks["_marked_key"]), "left"
     ).drop("_marked_id", "_marked_key")
 

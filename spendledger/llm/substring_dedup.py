@@ -199,8 +199,8 @@ def remove_repeated_words(spark: SparkSession, docs: DataFrame, min_words: int =
             ("kept", pa.string()), ("n_words", pa.int64())]))
 
     found = with_marks(docs.drop("spans", "kept", "n_words"), marks)
-    return found.withColumn("_cut", cut(F.coalesce("text", F.lit("")), "marks")).select(
-        *[found[c] for c in found.columns if c != "marks"], "_cut.*")
+    return found.withColumn("_cut", cut(F.coalesce("text", F.lit("")), "_marks")).select(
+        *[found[c] for c in found.columns if c != "_marks"], "_cut.*")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

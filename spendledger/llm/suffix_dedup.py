@@ -73,8 +73,8 @@ def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, min_bytes: int =
             ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())]))
 
     found = with_marks(docs.drop("spans", "kept"), marks)
-    return found.withColumn("_cut", cut(F.coalesce("text", F.lit("")), "marks")).select(
-        *[found[c] for c in found.columns if c != "marks"], "_cut.spans", "_cut.kept")
+    return found.withColumn("_cut", cut(F.coalesce("text", F.lit("")), "_marks")).select(
+        *[found[c] for c in found.columns if c != "_marks"], "_cut.spans", "_cut.kept")
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
