@@ -70,9 +70,10 @@ def write_shards(spark: SparkSession, docs: DataFrame, folder: str, max_bytes: i
     place = F.shiftleft(F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ID_BITS), 64 - ID_BITS).bitwiseOR(
         F.shiftrightunsigned(number, ID_BITS))
     # Row numbers hold for one evaluation only, so the numbered rows are written before they are counted.
-    numbered = steps.step(
-        docs.select(F.struct(*kept).alias("row"), place.alias("place"),
-                    F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size")), "numbered")
+    docs.select(F.struct(*kept).alias("row"), place.alias("place"),
+                F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size")
+                ).write.option("compression", "zstd").parquet(steps.path("numbered"))
+    numbered = steps.read("numbered")
     placed = numbered
     passes = directory(numbered.select("place", "size"), max_bytes, steps)
     for bits, found in passes:
@@ -80,7 +81,7 @@ def write_shards(spark: SparkSession, docs: DataFrame, folder: str, max_bytes: i
         placed = placed.join(found, _prefix(F.col("place"), 64, bits) == F.col(f"cell_{bits}"), "left")
     depth = reduce(lambda a, b: F.coalesce(a, b), [F.col(f"depth_{bits}") for bits, _ in passes])
     shard = F.concat(F.lit("b"), F.substring(F.lpad(F.bin("place"), 64, "0"), F.lit(1), depth))
-    placed.select("row.*", shard.alias("shard")).repartition("shard").write.partitionBy("shard").parquet(folder)
+    placed.select("row.*", shard.alias("shard")).repartition("shard").write.option("compression", "zstd").partitionBy("shard").parquet(folder)
     steps.drop("numbered")
 
 
