@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from spendledger.llm.tables import Steps, corpus_table, release
 
 END_ID = 0
 
-# Text pieces whose ids a task remembers.
-REMEMBERED = 400_000
+# Words whose ids a Python worker remembers.
+REMEMBERED = 1_000_000
 
 # White space after a blank: there, blanks do not begin a word of their own.
 _ODD_BLANK = re.compile(r" \s| $")
@@ -70,6 +71,9 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.starts_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        # Byte-level vocabularies write a blank as Ġ.
+        self.starts_word[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "Ġ"]] = True
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -84,10 +88,24 @@ class TextEncoder:
             if len(self.known) + len(fresh) > REMEMBERED:
                 self.known = {}
                 fresh = list(set(words))
-            self.known.update(zip(fresh, self._encode(fresh)))
+            alone = [word for word in fresh if word[:1] != " "]
+            self.known.update(zip(alone, self._encode(alone)))
+            following = [word for word in fresh if word[:1] == " "]
+            if following:
+                # Encoded as one text: each word begins with the only token that starts with a blank.
+                ids = np.frombuffer(self._encode(["".join(following)])[0], "<u4")
+                starts = [*(np.flatnonzero(self.starts_word[ids]) * 4).tolist(), 4 * len(ids)]
+                data = ids.tobytes()
+                self.known.update((word, data[a:b]) for word, a, b in zip(following, starts, starts[1:]))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of a Python worker, which keeps what it remembers from task to task."""
+    return TextEncoder(tokenizer_json)
+
+
 def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_json: str, folder: str, end_id: int = END_ID) -> None:
     """Encode every text, add ``end_id``, and write the file set described above to ``folder``.
 
@@ -100,7 +118,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_json: str,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        encoder = TextEncoder(vocabulary.value)
+        encoder = _encoder(vocabulary.value)
         for batch in batches:
             for begin in range(0, len(batch), 256):
                 part = batch.slice(begin, 256)
