@@ -30,8 +30,8 @@ from spendledger.llm.tables import corpus_table
 
 BLANK = "▁"
 
-# Stretches of text whose pieces a task remembers, and their greatest length.
-REMEMBERED = 400_000
+# Stretches of text whose pieces a Python worker remembers, and their greatest length.
+REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 
 # How much more than the heaviest piece a character without a piece weighs.
@@ -69,13 +69,14 @@ class PieceTransducer:
             elif piece.type != _PIECE.CONTROL:
                 raise ValueError(f"pieces like {piece.piece!r} aren't supported")
             self.spelled.append(spelled)
-        self.longest = max(map(len, self.ids), default=1)
+        self.beginnings = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
         self.heaviest = UNKNOWN_WEIGHT - min(self.scores.values(), default=0.0)
         # A text can be cut before each blank that no piece goes across.
         crossed = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.ids)
         self.stretches = re.compile("(?s).+" if crossed else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
         self.known: dict[str, bytes] = {}
         self.apart: dict[tuple[str, str], bool] = {}
+        self.joined: dict[str, tuple[str, str] | None] = {}
 
     def normalise(self, text: str) -> str:
         if self.squeeze:
@@ -84,28 +85,59 @@ class PieceTransducer:
             text = " " + text
         return text.replace(" ", BLANK)
 
-    def merged(self, text: str) -> list[str]:
-        """Merge the neighbours with the best score, the first of equals, until none can be merged."""
+    def merged(self, text: str, least: int = 1) -> list[str]:
+        """Merge the neighbours with the best score, the first of equals, until none can be merged or ``least`` are left."""
         parts, scores = list(text), self.scores
-        while len(parts) > 1:
+        while len(parts) > least:
             best, at = max((scores.get(a + b, -inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if best == -inf:
                 break
             parts[-at : 2 - at] = ["".join(parts[-at : 2 - at])]
         return parts
 
+    def halves(self, piece: str) -> tuple[str, str] | None:
+        """What the last merge of a piece joins, if better merges made both; none for pieces that merging never gives."""
+        if piece not in self.joined:
+            parts = self.merged(piece, 2)
+            good = len(parts) == 2 and all(len(x) == 1 or self.scores[x] > self.scores[piece] for x in parts)
+            self.joined[piece] = tuple(parts) if good and piece in self.ids else None
+        return self.joined[piece]
+
     def stay_apart(self, before: str, piece: str) -> bool:
         key = (before, piece)
         found = self.apart.get(key)
         if found is None:
-            if len(self.apart) > 2 * REMEMBERED:
+            if len(self.apart) > REMEMBERED:
                 self.apart.clear()
-            found = self.apart[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
+            found = self.apart[key] = self._stay_apart(before, piece)
         return found
 
+    def _stay_apart(self, before: str, piece: str) -> bool:
+        """Whether merging ``before`` and ``piece`` as one text gives these two.
+
+        Undoes the merges next to the border, the last one first.  A merge
+        across the border must never have been the better choice.
+        """
+        left, right, done, wins_ties = before, piece, -inf, False
+        while left:
+            across = self.scores.get(left + right, -inf)
+            if across > done or (across == done > -inf and wins_ties):
+                return False
+            if len(left) == len(right) == 1:
+                return True
+            of_left, of_right = (self.scores[x] if len(x) > 1 else inf for x in (left, right))
+            halves = self.halves(right if of_right <= of_left else left)
+            if halves is None:
+                break
+            if of_right <= of_left:
+                right, done, wins_ties = halves[0], of_right, True
+            else:
+                left, done, wins_ties = halves[1], of_left, False
+        return self.merged(before + piece) == ([before, piece] if before else [piece])
+
     def shortest_path(self, text: str) -> list[str]:
         """The pieces on the path of least weight."""
-        n, ids, merges = len(text), self.ids, self.merges
+        n, ids, merges, beginnings, apart = len(text), self.ids, self.merges, self.beginnings, self.apart
         weight: list[float] = [0.0] + [inf] * n
         last = [""] * (n + 1)
         for start in range(n):
@@ -113,13 +145,18 @@ class PieceTransducer:
             if so_far == inf:
                 continue
             before = last[start]
-            for end in range(start + 1, min(start + self.longest, n) + 1):
+            for end in range(start + 1, n + 1):
                 piece = text[start:end]
-                if piece not in ids and end > start + 1:
-                    continue
+                if end > start + 1:
+                    if piece not in beginnings:
+                        break
+                    if piece not in ids:
+                        continue
                 if merges:
-                    if weight[end] == inf and self.stay_apart(before, piece):
-                        weight[end], last[end] = so_far, piece
+                    if weight[end] == inf:
+                        free = apart.get((before, piece))
+                        if free or free is None and self.stay_apart(before, piece):
+                            weight[end], last[end] = so_far, piece
                 else:
                     total = so_far - self.scores.get(piece, -self.heaviest)
                     if total < weight[end]:
