@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from spendledger.config import ZERO_ADMIN
 from spendledger.schemas import ROLE_FIELDS
 
-# Hex digits of the salted hash kept in an alias token (80 bits).
-TOKEN_DIGITS = 20
-
 
 def addresses(notices: DataFrame, usage_lines: DataFrame, reports: DataFrame) -> DataFrame:
     """Every distinct address, compared exactly."""
@@ -27,7 +24,7 @@ def addresses(notices: DataFrame, usage_lines: DataFrame, reports: DataFrame) ->
 
 def alias_table(addresses_df: DataFrame, salt: str) -> DataFrame:
     """address, alias (user_<token>@<domain>) and username (user_<token>)."""
-    token = F.substring(F.sha2(F.concat(F.lit(salt), F.lit("\u0001"), F.col("address")), 256), 1, TOKEN_DIGITS)
+    token = F.sha2(F.concat(F.lit(salt), F.lit("\u0001"), F.col("address")), 256)
     username = F.concat(F.lit("user_"), token)
     domain = F.when(F.col("address").contains("@"), F.substring_index("address", "@", -1)).otherwise(F.lit("invalid"))
     domain = F.when(domain == "", F.lit("invalid")).otherwise(domain)

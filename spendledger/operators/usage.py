@@ -121,8 +121,8 @@ def date_cover(applied: DataFrame) -> DataFrame:
 
 def keep_uncovered(lines: DataFrame, cover: DataFrame) -> DataFrame:
     """Lines whose date no upload after their own covers, given ``date_cover`` of the applied uploads."""
-    # The cover table has one row per calendar day at most.
-    covered = lines.join(broadcast_bounded(cover, CALENDAR_DAYS), "date", "left")
+    # A date and a number for each calendar day at most: under 100 MB even if every day of the calendar is covered.
+    covered = lines.join(F.broadcast(cover), "date", "left")
     return covered.filter(F.coalesce(F.col("last_cover"), F.lit(-1)) <= F.col("upload_id")).drop("last_cover")
 
 

@@ -30,11 +30,12 @@ def usage_side_tables(ledger: Ledger, out: Store, stored: DataFrame, settings: L
     from it.  ``stored`` is the written store.
     """
     uploads, lines = ledger.usage_uploads, ledger.usage_lines
-    seen = stored.select("subscription_id")
+    timeline = out.write(ledger.timeline, "usage_timeline")
+    # The timeline holds every subscription with a valid line in an applied upload, replaced since or not.
+    seen = timeline.select("subscription_id")
     registry = ops.register_subscriptions(ledger.subscriptions, seen, settings.system_admin)
     registered = out.write(registry.drop("registered_now"), "subscriptions")
     out.write(ops.quarantined_usage_lines(lines), "usage_quarantine")
-    timeline = out.write(ledger.timeline, "usage_timeline")
     regular = ops.distinct_uploads(uploads).filter(F.col("kind") == ops.REGULAR).select(
         "upload_id", F.to_date("received_at").alias("as_of")
     )
@@ -68,6 +69,14 @@ def _alerts_per_upload(before: DataFrame, after: DataFrame, thresholds) -> DataF
     return alerts.band_alerts(pairs, thresholds, ["upload_id", "subscription_id"])
 
 
+def apply_usage_uploads(ledger: Ledger, out: Store, settings: LedgerSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write the usage store after every upload of ``ledger``, its rollup and its side tables; returns the store."""
+    stored = out.write(ledger.usage.withColumn("month", month_start("date")), "usage", partition_by=["month"])
+    out.write(ops.usage_month_partials(stored), "usage_rollup", partition_by=["month"])
+    usage_side_tables(ledger, out, stored, settings)
+    return stored
+
+
 def ingest_usage_uploads(spark: SparkSession, folder: str, store: Store | None = None,
                          settings: LedgerSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Replay every usage upload into the store and keep its side tables.
@@ -77,26 +86,12 @@ def ingest_usage_uploads(spark: SparkSession, folder: str, store: Store | None =
     threshold alerts per regular upload and the policy changes that follow
     each regular upload.  Returns the store as read back.
     """
-    ledger = Ledger(spark, folder)
     out = store or Store(spark, job="ingest-usage")
-    stored = out.write(ledger.usage.withColumn("month", month_start("date")), "usage", partition_by=["month"])
-    out.write(ops.usage_month_partials(stored), "usage_rollup", partition_by=["month"])
-    usage_side_tables(ledger, out, stored, settings)
-    return stored.select(*STORE_COLUMNS)
-
+    return apply_usage_uploads(Ledger(spark, folder), out, settings).select(*STORE_COLUMNS)
 
-def ingest_status_reports(spark: SparkSession, folder: str, store: Store | None = None,
-                          settings: LedgerSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Ingest the status feed: clean, register, keep changed reports and derive its notices.
 
-    Writes the registry, the details log, welcome, rename and role notices,
-    and, batch by batch for the subscriptions each batch reports, expiry
-    reminders then over-budget warnings (remembering those sent at earlier
-    batches), expiry clawbacks and desired-state changes.  Returns the
-    details log as read back.
-    """
-    ledger = Ledger(spark, folder)
-    out = store or Store(spark, job="ingest-status")
+def apply_status_reports(ledger: Ledger, out: Store, settings: LedgerSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write the details log of ``ledger``'s status feed and the feed's side tables; returns the log."""
     cleaned = details.clean_status_reports(ledger.status_reports)
     registry = ops.register_subscriptions(ledger.subscriptions, cleaned.select("subscription_id"), settings.system_admin)
     registered = out.write(registry.drop("registered_now"), "subscriptions")
@@ -128,3 +123,17 @@ def ingest_status_reports(spark: SparkSession, folder: str, store: Store | None
     )
     out.write(policy.state_transition_notices(transitions), "state_notices")
     return log
+
+
+def ingest_status_reports(spark: SparkSession, folder: str, store: Store | None = None,
+                          settings: LedgerSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Ingest the status feed: clean, register, keep changed reports and derive its notices.
+
+    Writes the registry, the details log, welcome, rename and role notices,
+    and, batch by batch for the subscriptions each batch reports, expiry
+    reminders then over-budget warnings (remembering those sent at earlier
+    batches), expiry clawbacks and desired-state changes.  Returns the
+    details log as read back.
+    """
+    out = store or Store(spark, job="ingest-status")
+    return apply_status_reports(Ledger(spark, folder), out, settings)

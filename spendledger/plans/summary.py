@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendledger.config import as_date
+from spendledger.config import DEFAULT_SETTINGS, as_date
 from spendledger.operators import details, policy, summary
+from spendledger.plans.enforcement import append_adjustments
 from spendledger.plans.ledger import Ledger
+from spendledger.sources.store import Store
 
 AS_OF = dt.date(2026, 4, 1)
 
@@ -74,9 +76,13 @@ def state_transition_notices(spark: SparkSession, folder: str, as_of=AS_OF) -> D
     return policy.state_transition_notices(transitions)
 
 
-def expiry_adjustments(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
-    """Clawbacks of unspent approved and allocated budget of expired subscriptions."""
-    return policy.expiry_adjustments(Ledger(spark, folder).summary, as_date(as_of))
+def expiry_adjustments(spark: SparkSession, folder: str, as_of=AS_OF, store: Store | None = None) -> DataFrame:
+    """Clawbacks of unspent approved and allocated budget of expired subscriptions; appends them to both ledgers."""
+    ledger, as_of = Ledger(spark, folder), as_date(as_of)
+    out = store or Store(spark, job="expiry-adjustments")
+    rows = out.write(policy.expiry_adjustments(ledger.summary, as_of), "expiry_adjustments")
+    append_adjustments(out, ledger, rows, DEFAULT_SETTINGS.system_admin, dt.datetime.combine(as_of, dt.time()))
+    return rows
 
 
 def pending_state_actions(spark: SparkSession, folder: str, scope=None) -> DataFrame:

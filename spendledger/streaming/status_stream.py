@@ -1,163 +1,36 @@
 """Continuous status-feed ingest.
 
-Status rows are staged as they arrive.  A feed batch is complete once a row
-of a later batch has arrived, or once the source is drained, so each
-micro-batch processes, in batch order, every staged batch that is complete
-and not yet processed.  Outputs of a micro-batch (new details-log rows,
-notices, progress) are written under a folder named by its id and
-overwritten on a replay; the progress row is written last and marks the
-rest as committed.
+Status rows arrive as files that may cut through a feed batch.  Each run
+lands what is new, exactly once, and then derives the details log, notices
+and policy changes from everything landed so far, as the batch ingest does.
+Rows of a batch that arrive in a later run therefore take their place in it,
+and a notice is due once however often the job runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendledger.config import DEFAULT_SETTINGS, LedgerSettings
-from spendledger.operators import alerts, details, policy
+from spendledger.plans.ingest import apply_status_reports
+from spendledger.plans.ledger import Ledger
 from spendledger.schemas import STATUS_REPORT
 from spendledger.sources.store import Store
+from spendledger.sources.tables import Tables
+from spendledger.streaming.landing import land, stream_source
 
-STAGED = "staged_reports"
-LOG = "details_log"
-NOTICES = "status_notices"
-ALERTS = "alerts_due"
-POLICY = "status_policy"
-PROGRESS = "status_progress"
 
+def run_status_stream(spark: SparkSession, reports_path: str, store: Store, folder: str,
+                      settings: LedgerSettings = DEFAULT_SETTINGS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the status feed (availableNow) and bring the details log and its side tables up to date.
 
-def _committed(store: Store, name: str, epochs: DataFrame) -> DataFrame | None:
-    if not store.exists(name):
-        return None
-    return store.read(name).join(epochs, "epoch", "left_semi")
-
-
-def committed_epochs(store: Store) -> DataFrame | None:
-    if not store.exists(PROGRESS):
-        return None
-    return store.read(PROGRESS).select("epoch", "last_batch")
-
-
-def details_log(store: Store) -> DataFrame:
-    """The committed details log."""
-    epochs = committed_epochs(store)
-    if epochs is None:
-        return store.spark.createDataFrame([], STATUS_REPORT).select(*details.LOG_COLUMNS)
-    return _committed(store, LOG, epochs.select("epoch")).select(*details.LOG_COLUMNS)
-
-
-class StatusBatchWriter:
-    """foreachBatch handler: stage rows, then process every complete unprocessed feed batch.
-
-    With a subscription ``summary`` it also decides, batch by batch, expiry
-    reminders, over-budget warnings and the billing reasons and clawbacks
-    that follow, remembering reminders and warnings of committed batches.
+    ``folder`` holds the other ledger tables.  Returns the details log.
     """
-
-    def __init__(self, store: Store, notices: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS,
-                 summary: DataFrame | None = None):
-        self.store = store
-        self.notices = notices
-        self.settings = settings
-        self.summary = summary
-
-    def __call__(self, rows: DataFrame, epoch: int) -> None:
-        rows.write.mode("overwrite").parquet(self.store.path(f"{STAGED}/epoch={epoch}"))
-        self.process(epoch, drained=False)
-
-    def process(self, epoch: int, drained: bool) -> None:
-        store, spark = self.store, self.store.spark
-        epochs = committed_epochs(store)
-        earlier = None if epochs is None else epochs.filter(F.col("epoch") != epoch)
-        done = None if earlier is None else earlier.agg(F.max("last_batch")).first()[0]
-        staged = store.read(STAGED)
-        if done is not None:
-            staged = staged.filter(F.col("batch_id") > done)
-        newest = staged.agg(F.max("batch_id")).first()[0]
-        if newest is None:
-            return
-        ready = staged if drained else staged.filter(F.col("batch_id") < newest)
-        last = ready.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return
-        cleaned = details.clean_status_reports(ready.drop("epoch").dropDuplicates(["report_id"]))
-        stored_log = None
-        if earlier is not None and store.exists(LOG):
-            stored_log = store.read(LOG).join(earlier.select("epoch"), "epoch", "left_semi").drop("epoch")
-        fresh = details.detect_detail_changes(stored_log, cleaned)
-        fresh.write.mode("overwrite").parquet(store.path(f"{LOG}/epoch={epoch}"))
-        sent = self.notices.select("subscription_id", "type")
-        if earlier is not None and store.exists(NOTICES):
-            sent = sent.unionByName(store.read(NOTICES).join(earlier.select("epoch"), "epoch", "left_semi").select("subscription_id", "type"))
-        notices = alerts.status_change_notices(cleaned, sent, self.settings.watched_roles, stored_log)
-        notices.write.mode("overwrite").parquet(store.path(f"{NOTICES}/epoch={epoch}"))
-        if self.summary is not None:
-            self._alerts_and_policy(cleaned, earlier, epoch)
-        spark.createDataFrame([(last,)], "last_batch long").write.mode("overwrite").parquet(store.path(f"{PROGRESS}/epoch={epoch}"))
-
-
-    def _alerts_and_policy(self, cleaned: DataFrame, earlier: DataFrame | None, epoch: int) -> None:
-        store = self.store
-        batches = cleaned.groupBy("subscription_id", "batch_id").agg(
-            F.max_by("state", "report_id").alias("status"), F.max("received_at").alias("_at")
-        )
-        dates = batches.groupBy("batch_id").agg(F.to_date(F.max("_at")).alias("as_of"))
-        points = batches.drop("_at").join(dates, "batch_id").join(
-            self.summary.select("subscription_id", "abolished", "approved_to", "allocated", "total_cost"), "subscription_id"
-        )
-        memory = self.notices.select("id", "subscription_id", "type", "time_created")
-        if earlier is not None and store.exists(ALERTS):
-            sent = store.read(ALERTS).join(earlier.select("epoch"), "epoch", "left_semi").join(
-                points.select("batch_id", "as_of").distinct(), "batch_id", "left"
-            )
-            memory = memory.unionByName(sent.select(
-                (F.col("batch_id") * F.lit(1000)).alias("id"), "subscription_id", "type",
-                F.col("as_of").cast("timestamp").alias("time_created"),
-            ))
-        alerts.alerts_over_batches(points, memory, self.settings.expiry_schedule).write.mode("overwrite").parquet(
-            store.path(f"{ALERTS}/epoch={epoch}")
-        )
-        decided = policy.policy_over_uploads(
-            points.select("subscription_id", F.col("batch_id").alias("upload_id"), "as_of", "total_cost"), self.summary
-        ).withColumnRenamed("upload_id", "batch_id")
-        decided.write.mode("overwrite").parquet(store.path(f"{POLICY}/epoch={epoch}"))
-
-
-def run_status_stream(spark: SparkSession, reports_path: str, store: Store, notices: DataFrame,
-                      settings: LedgerSettings = DEFAULT_SETTINGS, max_files_per_trigger: int | None = None,
-                      summary: DataFrame | None = None) -> None:
-    """Drain the status stream (availableNow), then process the batches it completed by draining."""
-    writer = StatusBatchWriter(store, notices, settings, summary)
-    reader = spark.readStream.schema(STATUS_REPORT)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (
-        reader.parquet(reports_path)
-        .writeStream.foreachBatch(writer)
-        .option("checkpointLocation", store.path("_checkpoints/status"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if store.exists(STAGED):
-        # The flush takes the next batch id; a later run that reuses it recomputes the same rows.
-        flush_epoch = (store.read(STAGED).agg(F.max("epoch")).first()[0] or 0) + 1
-        epochs = committed_epochs(store)
-        if epochs is not None:
-            flush_epoch = max(flush_epoch, (epochs.agg(F.max("epoch")).first()[0] or 0) + 1)
-        writer.process(flush_epoch, drained=True)
+    reports = land(spark, reports_path, STATUS_REPORT, store, "status_reports", max_files_per_trigger)
+    return apply_status_reports(Ledger(spark, folder, Tables(spark, folder, {"status_reports": reports})), store, settings)
 
 
 def stream_status_ingest(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Run the status ingest as a stream over the folder's status feed; returns the details log."""
-    from spendledger.sources.tables import read_table
-    from spendledger.streaming.usage_stream import stream_source
-
-    from spendledger.plans.ledger import Ledger
-
     out = store or Store(spark, job="status-stream")
-    summary = Ledger(spark, folder).summary
-    run_status_stream(spark, stream_source(spark, folder, "status_reports"), out, read_table(spark, folder, "notices"),
-                      summary=summary)
-    return details_log(out)
+    return run_status_stream(spark, stream_source(spark, folder, "status_reports"), out, folder)

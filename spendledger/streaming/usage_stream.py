@@ -1,260 +1,48 @@
 """Continuous usage ingest.
 
-Two file streams feed it.  Usage lines are landed as they arrive by a
-Parquet file sink partitioned by upload, which is exactly-once through its
-own metadata log.  An
-upload row is the manifest of its lines, written after them, so the upload
-stream applies uploads as their rows arrive, in upload_id order, reading
-their landed lines.
-
-The store is append-only: each micro-batch writes its uploads' valid lines
-and then its upload-log rows, both under a folder named by the batch id and
-overwritten on a replay of that batch.  The upload log is the commit marker:
-lines count only when their upload is logged in the same batch, and the
-live store is the logged lines that no later logged upload's range covers.
-An upload already logged by an earlier batch is skipped, so repeats and
-replays change nothing.
+Upload rows and usage lines arrive as files, in any order and split in any
+way.  Each run lands what is new, exactly once, and then applies everything
+landed so far as the batch ingest does.  A line that arrives after its upload
+row therefore counts from the next run on, a restatement of any age is
+applied, and a repeated upload row changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendledger.config import DEFAULT_SETTINGS, LedgerSettings
-from spendledger.functions import money
-from spendledger.functions.frames import month_start
-from spendledger.operators import usage as ops
+from spendledger.operators.usage import STORE_COLUMNS
+from spendledger.plans.ingest import apply_usage_uploads
+from spendledger.plans.ledger import Ledger
 from spendledger.schemas import USAGE_LINE, USAGE_UPLOAD
 from spendledger.sources.store import Store
-from spendledger.sources.tables import table_path
-
-LINE_LOG = "line_log"
-UPLOAD_LOG = "upload_log"
-LANDED_LINES = "landed_lines"
-ROLLUP = "usage_rollup"
-ALERTS = "usage_alerts"
-QUARANTINE = "usage_quarantine"
-POLICY = "usage_policy"
-REGISTERED = "registered_subscriptions"
-
-
-def stream_source(spark: SparkSession, folder: str, name: str) -> str:
-    """A path a file stream can watch: the table folder, or a glob matching a single-file table."""
-    path = table_path(spark, folder, name)
-    return path + "*" if path.endswith(".parquet") else path
-
-
-def logged_uploads(store: Store, exclude_epoch: int | None = None) -> DataFrame | None:
-    """The committed upload log, first commit of each upload only, optionally leaving one batch out."""
-    if not store.exists(UPLOAD_LOG):
-        return None
-    log = store.read(UPLOAD_LOG)
-    if exclude_epoch is not None:
-        log = log.filter(F.col("epoch") != exclude_epoch)
-    return log.groupBy("upload_id").agg(F.min_by(F.struct("kind", "range_start", "range_end", "epoch"), "epoch").alias("u")).select(
-        "upload_id", "u.kind", "u.range_start", "u.range_end", "u.epoch"
-    )
-
-
-def live_store(store: Store, months: list | None = None, lines_schema=USAGE_LINE, exclude_epoch: int | None = None) -> DataFrame:
-    """Stored usage rows that are committed and not replaced by a later upload.
-
-    With ``months`` only those month partitions of the line log are read;
-    with ``exclude_epoch`` the store is as it was before that batch.
-    """
-    log = logged_uploads(store, exclude_epoch)
-    spark = store.spark
-    if log is None or not store.exists(LINE_LOG):
-        return spark.createDataFrame([], lines_schema)
-    lines = store.read(LINE_LOG)
-    if months is not None:
-        lines = lines.filter(F.col("month").isin(months))
-    lines = lines.join(log.select("upload_id", "epoch"), ["upload_id", "epoch"], "left_semi")
-    kept = ops.keep_uncovered(lines, ops.date_cover(log))
-    return kept.select(*[F.col(f.name).cast(f.dataType) for f in lines_schema.fields])
-
-
-class UsageBatchWriter:
-    """foreachBatch handler that applies each micro-batch of upload rows to the store.
+from spendledger.sources.tables import Tables
+from spendledger.streaming.landing import land, stream_source
 
-    Besides the store it writes, per micro-batch: quarantined lines, newly
-    seen subscriptions, refreshed monthly rollup partials and, when the
-    registry, allocations and summary are given, threshold alerts and the
-    billing reasons and clawbacks of the subscriptions the batch carried.
-    """
-
-    def __init__(self, store: Store, settings: LedgerSettings = DEFAULT_SETTINGS, allocated: DataFrame | None = None,
-                 subscriptions: DataFrame | None = None, summary: DataFrame | None = None):
-        self.store = store
-        self.settings = settings
-        self.allocated = allocated
-        self.subscriptions = subscriptions
-        self.summary = summary
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        store, spark = self.store, self.store.spark
-        uploads = ops.distinct_uploads(batch)
-        earlier = logged_uploads(store)
-        if earlier is not None:
-            uploads = uploads.join(earlier.filter(F.col("epoch") != epoch).select("upload_id"), "upload_id", "left_anti")
-        uploads = uploads.cache()
-        if uploads.isEmpty():
-            uploads.unpersist()
-            return
-        # A micro-batch holds a bounded number of manifests, so their ids select landed partitions directly.
-        ids = [r["upload_id"] for r in uploads.select("upload_id").collect()]
-        if store.exists(LANDED_LINES):
-            landed = store.read(LANDED_LINES).filter(F.col("upload_id").isin(ids))
-            lines = landed.select(*[F.col(f.name).cast(f.dataType) for f in USAGE_LINE.fields]).cache()
-        else:
-            lines = spark.createDataFrame([], USAGE_LINE)
-        applied = ops.applied_uploads(uploads, lines).cache()
-        # Touched months are bounded by the calendar, so they are listed on the driver.
-        months = [r["month"] for r in ops.touched_months(applied, lines).collect()]
-        rollup_before = current_rollup(store, exclude_epoch=epoch) if store.exists(f"{ROLLUP}_months") else None
-        # The stored rows these uploads can replace, as they were before this batch.
-        replaceable = live_store(store, months, exclude_epoch=epoch) if months else spark.createDataFrame([], USAGE_LINE)
-        fresh = ops.valid_usage_lines(lines).join(applied.select("upload_id"), "upload_id", "left_semi")
-        ops.quarantined_usage_lines(lines).write.mode("overwrite").parquet(store.path(f"{QUARANTINE}/epoch={epoch}"))
-        if self.subscriptions is not None:
-            known = self.subscriptions.select("subscription_id")
-            if store.exists(REGISTERED):
-                known = known.unionByName(store.read(REGISTERED).filter(F.col("epoch") != epoch).select("subscription_id"))
-            added = ops.register_subscriptions(known.withColumns({
-                "admin": F.lit(None).cast("string"), "abolished": F.lit(False),
-                "time_created": F.lit(None).cast("timestamp"), "time_updated": F.lit(None).cast("timestamp"),
-            }), fresh.select("subscription_id"), self.settings.system_admin).filter("registered_now").drop("registered_now")
-            added.write.mode("overwrite").parquet(store.path(f"{REGISTERED}/epoch={epoch}"))
-        fresh.withColumn("month", month_start("date")).write.mode("overwrite").partitionBy("month").parquet(
-            store.path(f"{LINE_LOG}/epoch={epoch}")
-        )
-        applied.select("upload_id", "kind", "range_start", "range_end").write.mode("overwrite").parquet(
-            store.path(f"{UPLOAD_LOG}/epoch={epoch}")
-        )
-        recomputed = ops.usage_month_partials(live_store(store, months))
-        recomputed.write.mode("overwrite").parquet(store.path(f"{ROLLUP}/epoch={epoch}"))
-        spark.createDataFrame([(m,) for m in months], "month date").write.mode("overwrite").parquet(
-            store.path(f"{ROLLUP}_months/epoch={epoch}")
-        )
-        rollup_after = current_rollup(store)
-        self._alerts(rollup_before, replaceable, uploads, lines, epoch)
-        self._policy(uploads, fresh, rollup_after, epoch)
-        for frame in (uploads, lines, applied):
-            frame.unpersist()
-
-    def _alerts(self, rollup_before: DataFrame | None, replaceable: DataFrame, uploads: DataFrame, lines: DataFrame,
-                epoch: int) -> None:
-        """Usage-alert bands entered at each regular upload of the micro-batch.
-
-        The stored rows the batch can replace enter the usage timeline as one
-        earlier upload (id -1, replacing nothing); each subscription's total
-        at an upload is its stored total before the batch, minus those rows,
-        plus the timeline's running total there.
-        """
-        if self.allocated is None:
-            return
-        from spendledger.plans.ingest import _alerts_per_upload
-
-        spark = self.store.spark
-        earlier = spark.createDataFrame([(-1, ops.REGULAR, None, None)], "upload_id long, kind string, start_date date, end_date date")
-        timeline_uploads = uploads.select("upload_id", "kind", "start_date", "end_date").unionByName(earlier)
-        timeline_lines = replaceable.withColumn("upload_id", F.lit(-1).cast("long")).unionByName(lines)
-        timeline = ops.usage_total_timeline(timeline_uploads, timeline_lines)
-        replaced = timeline.filter(F.col("upload_id") == -1).select("subscription_id", F.col("total_after").alias("_replaceable"))
-        if rollup_before is None:
-            base = spark.createDataFrame([], "subscription_id string, _stored decimal(38,15)")
-        else:
-            base = ops.rollup_totals(rollup_before).select("subscription_id", F.col("total_cost").alias("_stored"))
-        regular = uploads.filter(F.col("kind") == ops.REGULAR).select("upload_id")
-        shifted = (
-            timeline.join(regular, "upload_id")
-            .join(replaced, "subscription_id", "left")
-            .join(base, "subscription_id", "left")
-            .withColumn("_offset", money.minus(F.coalesce("_stored", money.zero()), F.coalesce("_replaceable", money.zero())))
-        )
-        before = shifted.select("upload_id", "subscription_id", money.plus("_offset", "total_before").alias("total_cost"))
-        after = shifted.select("upload_id", "subscription_id", money.plus("_offset", "total_after").alias("total_cost")).join(
-            self.allocated, "subscription_id"
-        )
-        alerts = _alerts_per_upload(before, after, self.settings.thresholds)
-        alerts.write.mode("overwrite").parquet(self.store.path(f"{ALERTS}/epoch={epoch}"))
 
-    def _policy(self, uploads: DataFrame, fresh: DataFrame, rollup_after: DataFrame, epoch: int) -> None:
-        """Billing reasons and clawbacks, at the micro-batch's last regular upload, of the subscriptions it carried."""
-        if self.summary is None:
-            return
-        from spendledger.operators import policy
+def land_usage(spark: SparkSession, uploads_path: str, lines_path: str, store: Store,
+               max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+    """Land new upload rows and usage lines; returns both tables as landed so far."""
+    # An upload row announces its lines, so rows are landed before lines: what a run sees of an upload is as full as can be.
+    return {
+        "usage_uploads": land(spark, uploads_path, USAGE_UPLOAD, store, "usage_uploads", max_files_per_trigger),
+        "usage_lines": land(spark, lines_path, USAGE_LINE, store, "usage_lines", max_files_per_trigger),
+    }
 
-        last = uploads.filter(F.col("kind") == ops.REGULAR).agg(F.max_by("received_at", "upload_id"), F.max("upload_id")).first()
-        if last[1] is None:
-            return
-        carried = fresh.select("subscription_id").distinct()
-        totals = ops.rollup_totals(rollup_after).select("subscription_id", "total_cost").join(carried, "subscription_id", "left_semi")
-        points = totals.select(
-            "subscription_id", F.lit(last[1]).cast("long").alias("upload_id"),
-            F.to_date(F.lit(last[0])).alias("as_of"), "total_cost",
-        )
-        policy.policy_over_uploads(points, self.summary).write.mode("overwrite").parquet(self.store.path(f"{POLICY}/epoch={epoch}"))
 
+def run_usage_stream(spark: SparkSession, uploads_path: str, lines_path: str, store: Store, folder: str,
+                     settings: LedgerSettings = DEFAULT_SETTINGS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain both feeds (availableNow) and bring the usage store and its side tables up to date.
 
-def current_rollup(store: Store, exclude_epoch: int | None = None) -> DataFrame:
-    """Stored monthly partials: for each month, those written by the last batch that touched it.
-
-    A batch rewrites every month it touches, so a subscription whose rows in
-    a month were all deleted has no partial in that month's latest write.
-    With ``exclude_epoch`` the partials are as they were before that batch.
+    ``folder`` holds the other ledger tables.  Returns the usage store.
     """
-    partials = store.read(ROLLUP)
-    touched = store.read(f"{ROLLUP}_months")
-    if exclude_epoch is not None:
-        touched = touched.filter(F.col("epoch") != exclude_epoch)
-    latest = touched.groupBy("month").agg(F.max("epoch").alias("epoch"))
-    return partials.join(latest, ["month", "epoch"]).drop("epoch")
-
-
-def run_usage_stream(spark: SparkSession, uploads_path: str, lines_path: str, store: Store,
-                     settings: LedgerSettings = DEFAULT_SETTINGS, allocated: DataFrame | None = None,
-                     max_files_per_trigger: int | None = None, subscriptions: DataFrame | None = None,
-                     summary: DataFrame | None = None) -> None:
-    """Drain both streams once (availableNow): land lines first, then apply upload manifests."""
-    reader = spark.readStream.schema(USAGE_LINE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    landing = (
-        reader.parquet(lines_path)
-        .writeStream.format("parquet")
-        .partitionBy("upload_id")
-        .option("path", store.path(LANDED_LINES))
-        .option("checkpointLocation", store.path("_checkpoints/lines"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    landing.awaitTermination()
-    reader = spark.readStream.schema(USAGE_UPLOAD)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    applying = (
-        reader.parquet(uploads_path)
-        .writeStream.foreachBatch(UsageBatchWriter(store, settings, allocated, subscriptions, summary))
-        .option("checkpointLocation", store.path("_checkpoints/uploads"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    applying.awaitTermination()
+    landed = land_usage(spark, uploads_path, lines_path, store, max_files_per_trigger)
+    return apply_usage_uploads(Ledger(spark, folder, Tables(spark, folder, landed)), store, settings)
 
 
 def stream_usage_ingest(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
-    """Run the usage ingest as streams over the folder's uploads and lines; returns the live store."""
-    from spendledger.operators.summary import allocation_totals
-    from spendledger.sources.tables import read_table
-
+    """Run the usage ingest as streams over the folder's uploads and lines; returns the usage store."""
     out = store or Store(spark, job="usage-stream")
-    subscriptions = read_table(spark, folder, "subscriptions")
-    allocated = allocation_totals(subscriptions, read_table(spark, folder, "allocations"))
-    from spendledger.plans.ledger import Ledger
-
-    run_usage_stream(spark, stream_source(spark, folder, "usage_uploads"), stream_source(spark, folder, "usage_lines"), out,
-                     allocated=allocated, subscriptions=subscriptions, summary=Ledger(spark, folder).summary)
-    return live_store(out).select(*ops.STORE_COLUMNS)
-
+    uploads, lines = stream_source(spark, folder, "usage_uploads"), stream_source(spark, folder, "usage_lines")
+    return run_usage_stream(spark, uploads, lines, out, folder).select(*STORE_COLUMNS)

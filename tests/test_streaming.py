@@ -5,88 +5,80 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from spendledger.operators import details
-from spendledger.operators.summary import allocation_totals
-from spendledger.plans import ingest
 from spendledger.operators import usage as ops
+from spendledger.plans import ingest
 from spendledger.sources.store import Store
 from spendledger.streaming import status_stream, usage_stream
 
 
-def _land(df, folder, column, cuts):
-    """Write ``df`` as one Parquet file per slice of ``column`` between consecutive cuts."""
-    for lo, hi in zip(cuts, cuts[1:]):
-        part = df.filter((F.col(column) >= lo) & (F.col(column) < hi))
-        part.coalesce(1).write.mode("append").parquet(folder)
+def _third(df, key, n):
+    """One of three parts of a table, cutting through uploads and batches."""
+    return df.filter(F.pmod(F.xxhash64(key), F.lit(3)) == n).coalesce(1)
+
+
+def _rows(df):
+    return Counter(str(r) for r in df.collect())
 
 
-def _store_rows(df):
-    return Counter(tuple(r) for r in df.select("upload_id", "id", "date", F.col("total_cost").cast("string")).collect())
+def _same_tables(streamed, batch, names):
+    for name in names:
+        want = batch.read(name)
+        assert _rows(streamed.read(name).select(want.columns)) == _rows(want), name
+    ids = [Counter(r[0] for r in s.read("subscriptions").select("subscription_id").collect()) for s in (streamed, batch)]
+    assert ids[0] == ids[1]
 
 
-def test_usage_stream_survives_restarts_and_repeats(spark, odd):
+def test_usage_stream_counts_lines_and_uploads_in_any_order(spark, odd):
     uploads = spark.read.parquet(f"{odd}/usage_uploads.parquet")
     lines = spark.read.parquet(f"{odd}/usage_lines.parquet")
-    ids = sorted(r[0] for r in uploads.select("upload_id").distinct().collect())
-    cuts = [ids[0], ids[len(ids) // 3], ids[2 * len(ids) // 3], ids[-1] + 1]
     root = tempfile.mkdtemp(prefix="usage-stream-")
     up_dir, line_dir = f"{root}/uploads", f"{root}/lines"
     store = Store(spark, root=f"{root}/store")
 
-    _land(lines, line_dir, "upload_id", cuts[:2])
-    _land(uploads, up_dir, "upload_id", cuts[:2])
-    usage_stream.run_usage_stream(spark, up_dir, line_dir, store, max_files_per_trigger=1)
-    first = usage_stream.live_store(store)
-    assert _store_rows(first) == _store_rows(ops.usage_store(uploads.filter(F.col("upload_id") < cuts[1]), lines))
-
-    _land(lines, line_dir, "upload_id", cuts[1:])
-    _land(uploads, up_dir, "upload_id", cuts[1:])
-    # A resent manifest of an upload already applied.
-    uploads.filter(F.col("upload_id") == ids[1]).coalesce(1).write.mode("append").parquet(up_dir)
-    subs = spark.read.parquet(f"{odd}/subscriptions.parquet")
-    allocated = allocation_totals(subs, spark.read.parquet(f"{odd}/allocations.parquet"))
-    usage_stream.run_usage_stream(spark, up_dir, line_dir, store, max_files_per_trigger=1, subscriptions=subs,
-                                  allocated=allocated)
-    assert _store_rows(usage_stream.live_store(store)) == _store_rows(ops.usage_store(uploads, lines))
-    registered = store.read(usage_stream.REGISTERED).select("subscription_id").collect()
-    assert len(registered) == len({r[0] for r in registered})
-
-    # Alerts decided by the stream from its second run on equal those of the batch ingest for those uploads.
-    batch_store = Store(spark, root=f"{root}/batch")
-    ingest.ingest_usage_uploads(spark, odd, store=batch_store)
-    registered = subs.select("subscription_id")
-    streamed = {tuple(r) for r in store.read(usage_stream.ALERTS).select("upload_id", "subscription_id", "threshold").collect()}
-    batch = {tuple(r) for r in batch_store.read("usage_alerts").join(registered, "subscription_id", "left_semi")
-             .filter(F.col("upload_id") >= cuts[1]).select("upload_id", "subscription_id", "threshold").collect()}
-    assert streamed == batch
-    rollup = {r["subscription_id"]: float(r["total_cost"]) for r in ops.rollup_totals(usage_stream.current_rollup(store)).collect()}
-    totals = {r["subscription_id"]: float(r["total_cost"]) for r in ops.usage_totals(ops.usage_store(uploads, lines)).collect()}
-    assert rollup.keys() == totals.keys()
-    assert all(abs(rollup[k] - totals[k]) < 1e-6 for k in totals)
-
-
-def test_status_stream_equals_the_batch_log(spark, odd):
+    # Two thirds of the upload rows come before most of their lines, the last third after.
+    for n in (0, 1):
+        _third(uploads, "upload_id", n).write.mode("append").parquet(up_dir)
+    _third(lines, "id", 0).write.mode("append").parquet(line_dir)
+    early = usage_stream.run_usage_stream(spark, up_dir, line_dir, store, odd)
+    seen = uploads.filter(F.pmod(F.xxhash64("upload_id"), F.lit(3)) < 2)
+    key = ["upload_id", "id", "date", "total_cost"]
+    assert _rows(early.select(key)) == _rows(ops.usage_store(seen, _third(lines, "id", 0)).select(key))
+
+    _third(lines, "id", 1).write.mode("append").parquet(line_dir)
+    usage_stream.land_usage(spark, up_dir, line_dir, store, max_files_per_trigger=1)
+
+    _third(lines, "id", 2).write.mode("append").parquet(line_dir)
+    _third(uploads, "upload_id", 2).write.mode("append").parquet(up_dir)
+    # Upload rows that were sent before.
+    _third(uploads, "upload_id", 0).write.mode("append").parquet(up_dir)
+    usage_stream.run_usage_stream(spark, up_dir, line_dir, store, odd, max_files_per_trigger=1)
+
+    batch = Store(spark, root=f"{root}/batch")
+    ingest.ingest_usage_uploads(spark, odd, store=batch)
+    _same_tables(store, batch, ["usage_quarantine", "usage_rollup", "usage_alerts", "usage_policy", "expiry_adjustments",
+                                "desired_state_changes", "state_notices"])
+    assert _rows(store.read("usage").select(key)) == _rows(batch.read("usage").select(key))
+
+
+def test_ingest_registers_subscriptions_whose_lines_were_replaced(spark, odd):
+    uploads = spark.read.parquet(f"{odd}/usage_uploads.parquet")
+    lines = spark.read.parquet(f"{odd}/usage_lines.parquet")
+    store = Store(spark, root=tempfile.mkdtemp(prefix="registry-"))
+    ingest.ingest_usage_uploads(spark, odd, store=store)
+    applied = {r[0] for r in ops.applied_uploads(uploads, lines).select("upload_id").collect()}
+    carried = {r["subscription_id"] for r in ops.valid_usage_lines(lines).select("upload_id", "subscription_id").collect()
+               if r["upload_id"] in applied}
+    assert carried <= {r["subscription_id"] for r in store.read("subscriptions").select("subscription_id").collect()}
+
+
+def test_status_stream_places_late_rows_in_their_batch(spark, odd):
     reports = spark.read.parquet(f"{odd}/status_reports.parquet")
-    notices = spark.read.parquet(f"{odd}/notices.parquet")
-    batches = sorted(r[0] for r in reports.select("batch_id").distinct().collect())
-    cuts = [batches[0], batches[len(batches) // 4], batches[len(batches) // 2], batches[-1] + 1]
     root = tempfile.mkdtemp(prefix="status-stream-")
-    src = f"{root}/reports"
-    store = Store(spark, root=f"{root}/store")
-    _land(reports, src, "batch_id", cuts[:3])
-    from spendledger.plans.ledger import Ledger
-
-    summary = Ledger(spark, odd).summary.cache()
-    status_stream.run_status_stream(spark, src, store, notices, max_files_per_trigger=1, summary=summary)
-    _land(reports, src, "batch_id", cuts[2:])
-    status_stream.run_status_stream(spark, src, store, notices, max_files_per_trigger=1, summary=summary)
-    status_stream.run_status_stream(spark, src, store, notices, max_files_per_trigger=1, summary=summary)
-    got = Counter(r["report_id"] for r in status_stream.details_log(store).collect())
-    want = Counter(r["report_id"] for r in details.details_log(reports).collect())
-    assert got == want
-    committed = status_stream.committed_epochs(store).select("epoch")
-    sent = store.read(status_stream.ALERTS).join(committed, "epoch", "left_semi")
-    # A reminder is never sent twice to a subscription on the same day.
-    # Batch ids are yyyymmddHH, so dividing by 100 gives the day.
-    per_day = sent.filter("type = 'time-based'").groupBy("subscription_id", (F.col("batch_id") / 100).cast("long")).count().collect()
-    assert per_day and all(r["count"] == 1 for r in per_day)
+    source, store = f"{root}/reports", Store(spark, root=f"{root}/store")
+    for n in (2, 0, 1):
+        _third(reports, "report_id", n).write.mode("append").parquet(source)
+        log = status_stream.run_status_stream(spark, source, store, odd)
+    batch = Store(spark, root=f"{root}/batch")
+    assert _rows(log) == _rows(ingest.ingest_status_reports(spark, odd, store=batch))
+    _same_tables(store, batch, ["status_notices", "alerts_due", "status_policy", "expiry_adjustments", "desired_state_changes",
+                                "state_notices"])
