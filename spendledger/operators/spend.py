@@ -180,7 +180,8 @@ def month_end_forecast(store: DataFrame, allocations_total: DataFrame, as_of, wi
     up to ``as_of``; the month's forecast is its spend so far plus that rate
     for the days left.  Exhaustion is when lifetime spend at that rate would
     reach the allocation: ``as_of`` when it already has, null when the rate
-    is not positive.
+    is not positive.  A subscription with an allocation and no usage yet has
+    a row as well.
     """
     as_of_col = F.lit(as_of).cast("date")
     first_day = F.trunc(as_of_col, "month")
@@ -193,7 +194,8 @@ def month_end_forecast(store: DataFrame, allocations_total: DataFrame, as_of, wi
     rate = (F.coalesce(F.col("recent"), F.lit(0)).cast("double") / F.lit(float(window_days)))
     days_left = F.datediff(F.last_day(as_of_col), as_of_col)
     remaining = money.minus(F.coalesce(F.col("allocated"), money.zero()), "total_cost")
-    joined = per_sub.join(allocations_total, "subscription_id", "left")
+    funded = allocations_total.filter(F.col("allocated") != 0)
+    joined = per_sub.join(funded, "subscription_id", "full").withColumn("total_cost", F.coalesce("total_cost", money.zero()))
     return joined.select(
         "subscription_id",
         first_day.alias("month"),
