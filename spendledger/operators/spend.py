@@ -180,7 +180,7 @@ def month_end_forecast(store: DataFrame, allocations_total: DataFrame, as_of, wi
     up to ``as_of``; the month's forecast is its spend so far plus that rate
     for the days left.  Exhaustion is when lifetime spend at that rate would
     reach the allocation: ``as_of`` when it already has, null when the rate
-    is not positive.  A subscription with an allocation and no usage yet has
+    is not positive or the day lies past the year 9999.  A subscription with an allocation and no usage yet has
     a row as well.
     """
     as_of_col = F.lit(as_of).cast("date")
@@ -194,6 +194,8 @@ def month_end_forecast(store: DataFrame, allocations_total: DataFrame, as_of, wi
     rate = (F.coalesce(F.col("recent"), F.lit(0)).cast("double") / F.lit(float(window_days)))
     days_left = F.datediff(F.last_day(as_of_col), as_of_col)
     remaining = money.minus(F.coalesce(F.col("allocated"), money.zero()), "total_cost")
+    days_funded = F.ceil(remaining.cast("double") / F.when(rate > 0, rate))
+    calendar_left = F.datediff(F.lit("9999-12-31").cast("date"), as_of_col)
     funded = allocations_total.filter(F.col("allocated") != 0)
     joined = per_sub.join(funded, "subscription_id", "full").withColumn("total_cost", F.coalesce("total_cost", money.zero()))
     return joined.select(
@@ -206,6 +208,6 @@ def month_end_forecast(store: DataFrame, allocations_total: DataFrame, as_of, wi
         "total_cost",
         remaining.alias("remaining"),
         F.when(remaining <= 0, as_of_col)
-        .when(rate > 0, F.date_add(as_of_col, F.ceil(remaining.cast("double") / rate).cast("int")))
+        .when(days_funded <= calendar_left, F.date_add(as_of_col, days_funded.cast("int")))
         .alias("exhaustion_date"),
     )

@@ -39,3 +39,10 @@ def test_forecast_keeps_funded_subscriptions_without_usage(spark):
     assert rows.keys() == {"a", "b"}
     assert (rows["a"]["month_to_date"], rows["a"]["daily_rate"], rows["a"]["remaining"]) == (30, 1.0, -30)
     assert (rows["b"]["total_cost"], rows["b"]["remaining"], rows["b"]["exhaustion_date"]) == (0, 50, None)
+
+
+def test_forecast_gives_no_day_past_the_calendar(spark):
+    store = usage_lines(spark, [{"upload_id": 1, "subscription_id": "a", "date": D(2026, 3, 31), "total_cost": "0.000001"}])
+    allocated = spark.createDataFrame([("a", money(5000))], "subscription_id string, allocated decimal(38,15)")
+    row = spend.month_end_forecast(store, allocated, D(2026, 3, 31)).first()
+    assert row["daily_rate"] > 0 and row["exhaustion_date"] is None
