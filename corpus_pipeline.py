@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendledger.llm.decontamination import remove_leaks
-from spendledger.llm.language_id import UNDETERMINED, held_out, learn_languages, predict_languages
+from spendledger.llm.language_id import UNDETERMINED, held_out, learn_languages, lettered, predict_languages
 from spendledger.llm.piece_encoding import decode_pieces, encode_pieces, read_model
 from spendledger.llm.simhash import keep_one_of_each
 from spendledger.llm.suffix_dedup import remove_repeated_text
@@ -14,8 +14,13 @@ from spendledger.llm.tables import Steps, corpus_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be told; those without text or letters go."""
+    """Documents in which a language can be told; those without text or letters go.
+
+    If no labelled document is there to learn from, every text with a letter stays.
+    """
     model = learn_languages(docs.filter(~held_out()))
+    if not model.languages:
+        return docs.filter(lettered())
     judged = predict_languages(spark, docs, model)
     return judged.filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 

@@ -141,6 +141,16 @@ def predict_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel
     return docs.withColumn("_language", predict("text")).select(*[docs[c] for c in docs.columns], "_language.*")
 
 
+def lettered(text: str = "text") -> F.Column:
+    """Whether a text has a letter; a null text has none."""
+
+    @F.arrow_udf("boolean")
+    def judge(column: pa.Array) -> pa.Array:
+        return pa.array([bool(_LETTER.search(t or "")) for t in column.to_pylist()], pa.bool_())
+
+    return judge(text)
+
+
 def held_out(doc_id: str = "doc_id") -> F.Column:
     """Whether a document is kept from training: a fifth of them, by the checksum of their identifier, and those without."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(True))

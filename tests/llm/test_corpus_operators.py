@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from corpus_pipeline import known_language
 from spendledger.llm.decontamination import LEAK_WORDS, MASKS, find_leaks, remove_leaks
 from spendledger.llm.language_id import learn_languages, predict_languages
 from spendledger.llm.license_scan import LICENSE_NOTICES, patience_align, scan_licenses
@@ -193,3 +194,10 @@ def test_languages(spark, docs, nothing):
     assert [r.lang_pred for r in judged] == ["x", "y", "und", "und"] and all(0 <= r.score <= 1 for r in judged)
     untrained = learn_languages(nothing.selectExpr("text", "marks AS lang"))
     assert {r.lang_pred for r in predict_languages(spark, docs, untrained).collect()} == {"und"}
+
+
+def test_unlabelled_documents_stay(spark, docs, texts):
+    unlabelled = docs.selectExpr("doc_id", "text", "CAST(NULL AS string) AS lang")
+    found = known_language(spark, unlabelled, "")
+    assert found.columns == unlabelled.columns
+    assert _sorted((r.doc_id, r.text) for r in found.collect()) == _sorted((i, t) for i, t in texts if (t or "").strip())
