@@ -63,7 +63,7 @@ class TextEncoder:
 
     The tokenizer never joins a blank and the word after it with what stands
     before, so the ids of a text are those of its words, each with its blank.
-    Texts where blanks meet other white space or a special token are encoded whole.
+    Texts that hold a NUL or a special token, or where blanks meet other white space, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -80,9 +80,9 @@ class TextEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> np.ndarray:
-        if _ODD_BLANK.search(text) or any(token in text for token in self.special):
+        if "\0" in text or _ODD_BLANK.search(text) or any(token in text for token in self.special):
             return np.frombuffer(self._encode([text])[0], "<u4")
-        words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
+        words = text.replace(" ", "\0 ").split("\0")
         fresh = [word for word in set(words) if word not in self.known]
         if fresh:
             if len(self.known) + len(fresh) > REMEMBERED:

@@ -18,7 +18,7 @@ from spendledger.llm.sharding import write_shards
 from spendledger.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
 from spendledger.llm.substring_dedup import remove_repeated_words
 from spendledger.llm.suffix_dedup import remove_repeated_bytes, remove_repeated_text
-from spendledger.llm.token_files import read_token_files, write_token_files
+from spendledger.llm.token_files import TextEncoder, read_token_files, write_token_files
 from spendledger.llm.vector_search import build_index, search
 
 SCHEMA = "doc_id long, text string, marks string, size int"
@@ -171,6 +171,15 @@ def test_token_files_read_back(spark, docs, texts, nothing, tmp_path):
     write_token_files(spark, nothing, content, f"{tmp_path}/none")
 
 
+def test_texts_with_nul_keep_all_tokens():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        content = file.read()
+    encoder, tokenizer = TextEncoder(content), Tokenizer.from_str(content)
+    # Deliberately corrupted texts, made up for this test.
+    for text in (" one two th\0ree", "one\0 two three", "\0", " \0 one", " one two three"):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_search_is_exact(spark):
     draw = np.random.default_rng(1)
     vectors = [(i, draw.normal(size=8).round(1).tolist()) for i in range(300)] + [
