@@ -4,11 +4,13 @@ Patience alignment anchors on words that occur once in the text and once in
 the template, takes the longest increasing subsequence of them, and aligns the
 gaps between anchors the same way.  The share of the template's words that are
 aligned is its coverage, so reworded, interrupted or re-wrapped copies count by
-how much of the template they still hold.
+how much of the template they still hold.  Words that name a license or its
+version decide which one it is, so they must stand in the text as in the template.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -26,9 +28,15 @@ MIN_COVERAGE = 0.8
 # Share of a template's word pairs that a passage must hold to be aligned with it.
 PAIR_SHARE = 0.2
 
-# Notices by which texts state their license, by SPDX identifier.
+# The GNU licenses: identifier, what tells their names apart, and version.
+_GNU = [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"),
+        ("AGPL-3.0", "Affero ", "3")]
+_GNU_PROGRAM = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+                "Public License as published by the Free Software Foundation, ")
+
+# Notices by which texts state their license, by SPDX identifier.  "BSD License" alone is none: it may be any of several.
 LICENSE_NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    *(("Apache-2.0", f"Licensed under the Apache License{version}.") for version in (", Version 2.0", ", Version 2", " 2.0", " v2.0")),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
                    "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
     ("MIT", "Released under the MIT License."),
@@ -40,16 +48,43 @@ LICENSE_NOTICES = [
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                         "General Public License as published by the Free Software Foundation, either version 3 of the "
-                         "License, or (at your option) any later version."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("ISC", "Released under the ISC License."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"{gnu}{kind}", f"This work is licensed under the GNU {name}General Public License, {word}{version}{later}.")
+      for gnu, name, version in _GNU for word in ("version ", "v")
+      for kind, later in (("", ""), ("-or-later", " or later"), ("-or-later", " or any later version"))),
+    *((gnu, f"{_GNU_PROGRAM.format(name)}version {version} of the License.") for gnu, name, version in _GNU),
+    *((f"{gnu}-or-later", f"{_GNU_PROGRAM.format(name)}either version {version} of the License, or (at your option) any later version.")
+      for gnu, name, version in _GNU),
+    *((f"MPL-{version}", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}.")
+      for version in ("2.0", "1.1")),
+    *((f"MPL-{version}", f"Licensed under the Mozilla Public License{word}{version}.")
+      for version in ("2.0", "1.1") for word in (", version ", " ")),
+    ("EPL-2.0", "Licensed under the Eclipse Public License 2.0."),
+    *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.")
+      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("4.0", "3.0")),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
 ]
 
+# What names a license or its version in a notice.
+_NAMING = re.compile(r"(?:\b[A-Z0-9][\w-]* )+License\b(?:,? (?:[Vv]ersion |v\. |v)?\d[\d.]*)?"
+                     r"|\bCC[\w -]*\d[\d.]*|\b[Vv]ersion \d[\d.]*|\bor later\b|\bany later version\b")
+_WORD = re.compile(r"[a-zA-Z0-9\x80-\U0010ffff]+")
+
+
+def naming_words(notice: str) -> list[tuple[int, int]]:
+    """First word and end of each part of a notice that names a license or its version."""
+    parts: list[tuple[int, int]] = []
+    for found in _NAMING.finditer(notice):
+        begin = len(_WORD.findall(notice[: found.start()]))
+        end = begin + len(_WORD.findall(found[0]))
+        if parts and parts[-1][1] == begin:
+            begin = parts.pop()[0]
+        parts.append((begin, end))
+    return parts
+
 
 def patience_align(text: list, template: list) -> list[tuple[int, int]]:
     """Pairs of positions at which the words of both are aligned, in order."""
@@ -79,6 +114,22 @@ def patience_align(text: list, template: list) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def align_notice(text: list, template: list, named: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """As ``patience_align``, with each of the ``named`` parts of the template whole; empty if the text lacks one."""
+    if not named:
+        return patience_align(text, template)
+    (begin, end), *others = named
+    best: list[tuple[int, int]] = []
+    for at in range(len(text) - (end - begin) + 1):
+        if text[at : at + end - begin] == template[begin:end]:
+            behind = at + end - begin
+            after = align_notice(text[behind:], template[end:], [(a - end, b - end) for a, b in others])
+            if after or not others:
+                best = max(best, [*patience_align(text[:at], template[:begin]), *zip(range(at, behind), range(begin, end)),
+                                  *((i + behind, j + end) for i, j in after)], key=len)
+    return best
+
+
 def _increasing(shared: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest subsequence whose second members rise: each pair goes on the first pile with a higher top."""
     tops: list[int] = []
@@ -95,10 +146,12 @@ def _increasing(shared: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def passages(words: np.ndarray, offsets: np.ndarray, templates: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
+def passages(words: np.ndarray, offsets: np.ndarray, templates: list[np.ndarray],
+             named: list[list[tuple[int, int]]]) -> Iterator[tuple[int, int, int, int]]:
     """(text, template, first word, end) of the parts of texts that hold enough of a template's word pairs.
 
     Pairs that agree on where the template would begin belong to one passage.
+    Texts without the pair of words that opens a template's first ``named`` part are passed over.
     """
     pairs = [sequence_names(t, 2) for t in templates]
     known = np.concatenate(pairs)
@@ -115,6 +168,12 @@ def passages(words: np.ndarray, offsets: np.ndarray, templates: list[np.ndarray]
     which = np.repeat(low[hits] - np.cumsum(n) + n, n) + np.arange(n.sum())
     at = np.repeat(hits, n)
     text = np.searchsorted(offsets, at, "right") - 1
+    # The pair that opens the first named part; a part of one word has none.
+    opening = np.array([parts[0][0] if parts and parts[0][1] - parts[0][0] > 1 else -1 for parts in named])
+    both = text * len(templates) + template[which]
+    wanted = opening[template[which]]
+    held = (wanted < 0) | np.isin(both, both[place[which] == wanted])
+    at, which, text = at[held], which[held], text[held]
     begins = at - place[which]
     order = np.lexsort((begins, text, template[which]))
     text, template, begins = text[order], template[which][order], begins[order]
@@ -136,7 +195,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]], min_coverage:
     """Add ``licenses``: ``license``, ``coverage``, ``first_word`` and ``end_word`` of every notice in a text, in order.
 
     ``notices`` are templates of two words or more, each with a license's name.  Words are
-    compared without ASCII case and punctuation.  Of overlapping passages the
+    compared without ASCII case and punctuation.  Those that name a license or
+    its version must all be there, with no others between them.  Of overlapping passages the
     one with most aligned words counts, then the better covered one.  A null or
     empty text has none.  A column of that name is replaced.
     """
@@ -145,12 +205,13 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]], min_coverage:
     def scan(texts: pa.Array) -> pa.Array:
         known, starts = text_words(pa.array([t for _, t in notices], pa.string()), PLAIN)
         templates = [known[a:b] for a, b in zip(starts[:-1], starts[1:])]
+        named = [naming_words(t) for _, t in notices]
         words, offsets = text_words(texts, PLAIN)
         found: list[list] = [[] for _ in range(len(texts))]
-        for text, template, first, end in passages(words, offsets, templates):
-            aligned = patience_align(words[first:end].tolist(), templates[template].tolist())
+        for text, template, first, end in passages(words, offsets, templates, named):
+            aligned = align_notice(words[first:end].tolist(), templates[template].tolist(), named[template])
             coverage = len(aligned) / len(templates[template])
-            if coverage >= min_coverage:
+            if aligned and coverage >= min_coverage:
                 begin = first - int(offsets[text])
                 found[text].append((-len(aligned), -coverage, begin + aligned[0][0], begin + aligned[-1][0] + 1, template))
         rows = []

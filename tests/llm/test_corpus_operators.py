@@ -138,6 +138,17 @@ def test_licenses(spark, docs):
     assert not any(r.licenses for r in scan_licenses(docs, LICENSE_NOTICES).collect())
 
 
+def test_licenses_differ_by_name_and_version(spark):
+    gnu = "This work is licensed under the GNU General Public License, version"
+    want = {
+        "Released under the BSD License.": [], "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"], "Licensed under CC BY 1.0.": [],
+        f"{gnu} 2.": ["GPL-2.0"], f"{gnu} 3.": ["GPL-3.0"], f"{gnu} 1.": [], f"{gnu} 3 or later.": ["GPL-3.0-or-later"],
+        "This is licensed under the MIT License.": ["MIT"], "Licensed under the Apache License, Version 1.1.": [],
+    }
+    found = scan_licenses(spark.createDataFrame([(t,) for t in want], "text string"), LICENSE_NOTICES).collect()
+    assert {r.text: [m.license for m in r.licenses] for r in found} == want
+
+
 def test_shards(spark, docs, texts, nothing, tmp_path):
     many = docs.unionByName(docs).unionByName(docs.filter("doc_id = 2"))
     write_shards(spark, many, f"{tmp_path}/shards", 1000)
