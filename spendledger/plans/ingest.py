@@ -103,10 +103,11 @@ def apply_status_reports(ledger: Ledger, out: Store, settings: LedgerSettings =
     )
     batch_dates = batches.groupBy("batch_id").agg(F.to_date(F.max("_at")).alias("as_of"))
     summary = ledger.summary_with(subscriptions=registered, with_counts=True)
-    points = batches.drop("_at").join(batch_dates, "batch_id").join(
-        summary.select("subscription_id", "abolished", "approved_to", "allocated", "total_cost"), "subscription_id"
+    points = batches.select("subscription_id", "batch_id").join(batch_dates, "batch_id").join(
+        summary.select("subscription_id", "total_cost"), "subscription_id"
     )
-    out.write(alerts.alerts_over_batches(points, ledger.notices, settings.expiry_schedule), "alerts_due")
+    standing = alerts.states_at_batches(batches.drop("_at"), batch_dates, summary)
+    out.write(alerts.alerts_over_batches(standing, ledger.notices, settings.expiry_schedule), "alerts_due")
     decided = out.write(
         policy.policy_over_uploads(
             points.select("subscription_id", F.col("batch_id").alias("upload_id"), "as_of", "total_cost"), summary
@@ -130,10 +131,10 @@ def ingest_status_reports(spark: SparkSession, folder: str, store: Store | None
     """Ingest the status feed: clean, register, keep changed reports and derive its notices.
 
     Writes the registry, the details log, welcome, rename and role notices,
-    and, batch by batch for the subscriptions each batch reports, expiry
-    reminders then over-budget warnings (remembering those sent at earlier
-    batches), expiry clawbacks and desired-state changes.  Returns the
-    details log as read back.
+    and, batch by batch, expiry reminders then over-budget warnings for every
+    subscription reported so far (remembering those sent at earlier batches),
+    and expiry clawbacks and desired-state changes for those that the batch
+    reports.  Returns the details log as read back.
     """
     out = store or Store(spark, job="ingest-status")
     return apply_status_reports(Ledger(spark, folder), out, settings)

@@ -146,6 +146,18 @@ def test_batch_alerts_equal_the_daily_rules_and_remember_what_was_sent(spark, sf
     assert later.filter("batch_id = 2 AND type = 'time-based'").count() >= ended
 
 
+def test_subscriptions_missing_from_a_batch_are_still_warned(spark):
+    rows = [{"subscription_id": s, "approved_to": T + dt.timedelta(days=90), "allocated": 10, "total_cost": 11} for s in "abc"]
+    reported = spark.createDataFrame(
+        [("a", 1, "Enabled"), ("b", 1, "Enabled"), ("b", 2, "Disabled"), ("c", 3, "Enabled")],
+        "subscription_id string, batch_id long, status string")
+    dates = spark.createDataFrame([(k, T + dt.timedelta(days=k)) for k in (1, 2, 3)], "batch_id long, as_of date")
+    points = alerts.states_at_batches(reported, dates, summary_rows(spark, rows))
+    due = alerts.alerts_over_batches(points, notices(spark, []), EXPIRY_SCHEDULE).collect()
+    assert {(r["subscription_id"], r["batch_id"], r["type"]) for r in due} == {
+        (s, k, "overbudget") for s, k in (("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 3))}
+
+
 def test_policy_after_each_upload_chains_reasons_and_carries_clawbacks(spark):
     summary = summary_rows(spark, [{
         "subscription_id": "a", "approved": 100, "allocated": 80, "approved_from": D(2025, 1, 1),
