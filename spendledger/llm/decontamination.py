@@ -3,8 +3,10 @@
 A seed is a hash of some words of a short stretch; a mask says which of them.
 Words that a mask leaves out may differ, so a reworded passage still shares
 seeds with its original.  Two masks together find every stretch of 15 to 20
-words in which a fifth of the words was replaced.  Wherever a document shares a
-seed with a benchmark item, the words around both are compared one by one.
+words in which a fifth of the words was replaced.  Shorter items have masks that
+leave out each of five words in turn, and items of fewer than five words are
+looked for as whole texts.  Wherever a document shares a seed with a benchmark
+item, the words around both are compared one by one.
 """
 
 from __future__ import annotations
@@ -22,6 +24,13 @@ from spendledger.llm.tables import Steps, corpus_table, keyed_documents
 
 MASKS = ("111011", "11111")
 
+# For stretches of fewer than MASKED_WORDS words: if a fifth of them was replaced, five in a row have one other word at most.
+SHORT_MASKS = ("01111", "10111", "11011", "11101", "11110")
+MASKED_WORDS = 12
+
+# For texts of one to four words, each mask for those of its own length.
+WHOLE_MASKS = ("1", "11", "111", "1111")
+
 # A leak is this many words of an item in a row (or the whole item, if it is shorter), this share of them unchanged.
 LEAK_WORDS = 15
 MIN_SIMILARITY = 0.8
@@ -30,10 +39,17 @@ MIN_SIMILARITY = 0.8
 FILTER_BITS = 26
 
 
+def masks_for(words: int, leak_words: int = LEAK_WORDS) -> tuple[str, ...]:
+    """The masks that find an item of so many words."""
+    if words <= len(WHOLE_MASKS):
+        return WHOLE_MASKS[max(words - 1, 0) : words]
+    return MASKS if min(words, leak_words) >= MASKED_WORDS else SHORT_MASKS
+
+
 def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of the words that ``mask`` looks at, for every position."""
     n = max(len(words) - len(mask) + 1, 0)
-    names = np.full(n, np.uint64(len(mask)))
+    names = np.full(n, np.uint64(int(mask, 2)))
     for i, looked in enumerate(mask):
         if looked == "1":
             names = scramble(names * MULTIPLIER + words[i : i + n])
@@ -47,15 +63,19 @@ def around(words: np.ndarray, offsets: np.ndarray, text: np.ndarray, at: np.ndar
     return np.where(inside, words[np.where(inside, places, 0)], np.uint64(0))
 
 
-def _seeded(batch: pa.RecordBatch, reach: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Rows of (key columns, seed, at, around) for the seeds of a batch; with a filter, for those that pass it."""
+def _seeded(batch: pa.RecordBatch, reach: int, lengths: dict[str, np.ndarray], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Rows of (key columns, seed, at, words, around) for the seeds of a batch; with a filter, for those that pass it.
+
+    ``lengths`` tells for each mask whether it is for texts of 0, 1, 2 and so on words; the last value holds for longer ones.
+    """
     words, offsets = text_words(batch.column("text"), PLAIN)
     for begin in range(0, len(words), BLOCK):
-        for mask in MASKS:
+        for mask, fits in lengths.items():
             names = seeds(words[begin : begin + BLOCK + len(mask) - 1], mask)
             found = np.arange(len(names)) if wanted is None else np.flatnonzero(_passes(names, wanted))
             text = np.searchsorted(offsets, found + begin, "right") - 1
             whole = found + begin + len(mask) <= offsets[text + 1]
+            whole &= fits[np.minimum(offsets[text + 1] - offsets[text], len(fits) - 1)]
             found, text = found[whole], text[whole]
             if len(found):
                 near = around(words, offsets, text, found + begin, reach)
@@ -104,8 +124,9 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, leak_
     them unchanged.  ``first_word`` is where the best such stretch begins.  Words
     are compared without ASCII case and punctuation.  Items with the same text
     count as one, under the least ``item_id``.  Null and empty texts hold
-    nothing, and items of fewer than five words are too common to be a leak.
-    Either table may be empty.
+    nothing.  Items of fewer than five words are too common to be a leak within
+    a text, so only a document that consists of one holds it.  Either table may
+    be empty.
     """
     steps = Steps(spark, job="leaks")
     reach = leak_words - 1
@@ -114,16 +135,22 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, leak_
     types = {c: docs_type for c, docs_type in [*items.dtypes, *keyed_documents(docs).dtypes]}
     columns = "seed long, at long, words long, around binary"
 
+    sizes = range(MASKED_WORDS + 1)
+    masks = {mask: np.array([mask in masks_for(n, leak_words) for n in sizes]) for mask in (*MASKS, *SHORT_MASKS, *WHOLE_MASKS)}
+
     def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _seeded(batch, reach, None)
+            yield from _seeded(batch, reach, masks, None)
 
     known = steps.step(items.mapInArrow(item_seeds, f"item_id {types['item_id']}, item_key long, {columns}"), "items")
     wanted = spark.sparkContext.broadcast(_seed_filter(known))
+    # At most one row for each length that matters; masks that no item needs are not looked for.
+    found = [r.n for r in known.select(F.least("words", F.lit(MASKED_WORDS)).alias("n")).distinct().collect()]
+    looked = {mask: fits if mask in WHOLE_MASKS else np.ones(1, bool) for mask, fits in masks.items() if fits[found].any()}
 
     def text_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _seeded(batch, reach, wanted.value)
+            yield from _seeded(batch, reach, looked, wanted.value)
 
     hits = steps.step(
         keyed_documents(docs).mapInArrow(text_seeds, f"doc_id {types['doc_id']}, text_key long, {columns}"), "hits")

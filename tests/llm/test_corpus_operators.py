@@ -10,7 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from corpus_pipeline import known_language
-from spendledger.llm.decontamination import LEAK_WORDS, MASKS, find_leaks, remove_leaks
+from spendledger.llm.decontamination import LEAK_WORDS, MASKS, find_leaks, masks_for, remove_leaks
 from spendledger.llm.language_id import learn_languages, predict_languages
 from spendledger.llm.license_scan import LICENSE_NOTICES, patience_align, scan_licenses
 from spendledger.llm.piece_encoding import decode_pieces, encode_pieces, read_model
@@ -113,6 +113,23 @@ def test_masks_find_every_stretch_with_a_fifth_replaced():
         assert any(not mask & changed for mask in looked)
 
 
+def test_masks_find_reworded_items_of_every_length():
+    from itertools import combinations
+
+    for words in range(5, LEAK_WORDS + 1):
+        looked = [{i + at for i, c in enumerate(m) if c == "1"} for m in masks_for(words) for at in range(words - len(m) + 1)]
+        assert all(any(not mask & set(replaced) for mask in looked) for replaced in combinations(range(words), words // 5))
+
+
+def test_short_items_leak(spark):
+    item, tiny = _words(11, 5), _words(12, 3)
+    rows = [(k, " ".join([*_words(13, 9), *item[:k], "other", *item[k + 1 :], "end"])) for k in range(5)]
+    rows += [(5, " ".join(tiny).upper()), (6, " ".join([*tiny, "more"])), (7, " ".join(["other", "other", *item[2:]]))]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(tiny))], "item_id long, text string")
+    found = find_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert _sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [*((k, 1, 9) for k in range(5)), (5, 2, 0)]
+
+
 def test_leaks(spark, nothing):
     item, other = _words(5, 30), _words(6, 10)
     reworded = [w if k % 6 else "other" for k, w in enumerate(item)]
