@@ -25,8 +25,8 @@ TOP = 10
 BLOCK_ROWS = 8_192
 QUERIES_TOGETHER = 64
 
-# Quantised components beyond this would not leave room for their products' sum in 64 bits.
-_LARGEST = 1 << 25
+# The quantised components of a vector can add up to this much, signs apart.
+_LARGEST = 1 << 62
 
 
 def quantised(vectors: pa.Array, scale: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -38,8 +38,8 @@ def quantised(vectors: pa.Array, scale: int) -> Iterator[tuple[np.ndarray, np.nd
         values = vectors.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
         whole = np.isfinite(values).all(axis=1)
         integers = np.floor(values[whole] * scale)
-        if (np.abs(integers) > _LARGEST).any():
-            raise ValueError(f"components beyond {_LARGEST // scale} can't be searched at scale {scale}")
+        if (np.abs(integers).sum(axis=1) >= _LARGEST).any():
+            raise ValueError(f"vectors whose components add up to {_LARGEST // scale} can't be searched at scale {scale}")
         yield rows[whole], integers.astype(np.int64)
 
 
@@ -118,7 +118,9 @@ def _rows(bitmap: np.ndarray) -> np.ndarray:
 def _read(total: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The numbers that slices hold for some rows."""
     bits = total[:, rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)
-    return (bits.astype(np.int64) << np.arange(len(total))[:, None]).sum(axis=0)
+    if len(total) < 64:
+        return (bits.astype(np.int64) << np.arange(len(total))[:, None]).sum(axis=0)
+    return np.array([sum(bit << s for s, bit in enumerate(row)) for row in bits.T.tolist()], object)
 
 
 def build_index(vectors: DataFrame, scale: int = SCALE, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -161,7 +163,8 @@ def search(spark: SparkSession, queries: DataFrame, index: DataFrame, k: int = T
     Scores are exact integer inner products; of equal ones the smaller
     ``vec_id`` comes first.  Rows with a query's own identifier are not among
     its results, and vectors are compared with those of as many components.
-    Queries repeated as a whole count once.  Every group of queries meets every
+    Queries repeated as a whole count once.  A result whose score needs more than
+    64 bits ends the search with an error.  Every group of queries meets every
     block of the index, so the work is queries times rows, spread over all tasks.
     """
     steps = Steps(spark, job="search")
@@ -196,7 +199,8 @@ def search(spark: SparkSession, queries: DataFrame, index: DataFrame, k: int = T
                     others[:n] = ids != query_id
                     best = best_rows(total, np.packbits(others, bitorder="little").view("<u8"), k)
                     key = int(np.sum(query * np.arange(1, 2 * size, 2) ** 3))  # tells apart vectors that share an identifier
-                    rows.append((np.full(len(best), query_id), np.full(len(best), key), ids[best], _read(total, best) - raised))
+                    rows.append((np.full(len(best), query_id), np.full(len(best), key), ids[best],
+                                 (_read(total, best) - raised).astype(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(c)) for c in zip(*rows)], ["query_id", "query", "vec_id", "score"])
 

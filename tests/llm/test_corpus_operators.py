@@ -222,6 +222,15 @@ def test_search_is_exact(spark):
     assert {tuple(r) for r in search(spark, queries, build_index(table, block_rows=70)).collect()} == want
 
 
+def test_search_with_large_components(spark):
+    vectors = {0: [1e6, 1.0], 1: [1e6, -2.5], 2: [-1e6, 3.0], 3: [0.5, 4.0], 4: [0.5, 1e9]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    whole = {i: [int(x * 1024) for x in v] for i, v in vectors.items()}
+    best = sorted((-sum(a * b for a, b in zip(whole[0], v)), i) for i, v in whole.items() if i)
+    found = search(spark, table.filter("vec_id = 0"), build_index(table)).collect()
+    assert {tuple(r) for r in found} == {(0, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+
+
 def test_languages(spark, docs, nothing):
     rows = [(f"{a} {b}", lang) for lang, words in (("x", _words(8, 9)), ("y", [w.translate(str.maketrans("abcdefghij", "qrstuvwxyz"))
                                                                                for w in _words(9, 9)])) for a in words for b in words]
