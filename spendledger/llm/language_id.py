@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ UNDETERMINED = "und"
 # Characters scored at a time.
 _BLOCK = 1 << 17
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -39,36 +37,48 @@ class LanguageModel:
     log_features: np.ndarray
 
 
-def _blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
+def _blocks(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Index of the text, first feature, and features of pieces of texts, many texts at a time.
 
-    Two blanks follow each piece, so no n-gram joins two of them.
+    No n-gram joins two texts.  A text too long
+    for one block is cut; the n-grams across the cut count with the first piece.
     """
     pieces, of, size = [], [], 0
     for i, text in enumerate(texts):
+        text = text.lower()
         for begin in range(0, max(len(text), 1), _BLOCK):
-            pieces.append(text[begin : begin + _BLOCK].lower())
+            end = begin + _BLOCK
+            pieces.append(text[begin:end])
             of.append(i)
             size += len(pieces[-1])
             if size >= _BLOCK:
-                yield np.array(of), *_features(pieces)
+                yield np.array(of), *_features(pieces, text[end : end + LONGEST_GRAM - 1])
                 pieces, of, size = [], [], 0
     if pieces:
         yield np.array(of), *_features(pieces)
 
 
-def _features(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Where each piece's features begin, and the features as a matrix with a row for each character."""
-    blanks = " " * (LONGEST_GRAM - 1)
-    joined = (blanks.join(pieces) + blanks * 2).encode("utf-32-le", "surrogatepass")
-    codes = np.frombuffer(joined, np.uint32)
-    n = len(codes) - len(blanks)
+def _features(pieces: list[str], ahead: str = "") -> tuple[np.ndarray, np.ndarray]:
+    """Where each piece's features begin, and the features as a matrix with a row for each character and for the end of a text.
+
+    ``ahead`` is what follows the last piece in its text.
+    """
+    blanks = " " * LONGEST_GRAM
+    after = ahead.ljust(LONGEST_GRAM - 1) if ahead else blanks
+    codes = np.frombuffer((blanks.join(pieces) + after).encode("utf-32-le", "surrogatepass"), np.uint32)
+    n = len(codes) - LONGEST_GRAM + 1
     grams, rows = np.zeros(n, np.uint32), []
     for size in range(LONGEST_GRAM):
         grams = (grams ^ codes[size : size + n]) * _FACTORS[size]
         rows.append((grams ^ (grams >> np.uint32(15))) * _FACTORS[0] >> np.uint32(32 - FEATURE_BITS))
-    starts = np.cumsum([0, *(len(p) + len(blanks) for p in pieces[:-1])])
-    return starts, np.stack(rows, axis=1)
+    starts = np.cumsum([0, *(len(p) + 1 for p in pieces[:-1])])
+    # From the second blank after a text on, n-grams reach into the next one.
+    reaching = np.cumsum([len(p) + len(blanks) for p in pieces[:-1]], dtype=int)[:, None] - np.arange(1, LONGEST_GRAM)
+    return starts, np.delete(np.stack(rows, axis=1), reaching.ravel(), axis=0)
 
 
 def learn_languages(docs: DataFrame, language: str = "lang") -> LanguageModel:
@@ -132,7 +142,7 @@ def predict_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel
             np.add.at(likely, of, np.add.reduceat(by_character, starts, axis=0, dtype=np.float64))
         best = likely.argmax(axis=1)
         score = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
-        lettered = [bool(_LETTER.search(t)) for t in texts]
+        lettered = [has_letter(t) for t in texts]
         return pa.StructArray.from_arrays(
             [pa.array([model.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered)], pa.string()),
              pa.array(np.where(lettered, score, 0.0))], ["lang_pred", "score"])
@@ -146,7 +156,7 @@ def lettered(text: str = "text") -> F.Column:
 
     @F.arrow_udf("boolean")
     def judge(column: pa.Array) -> pa.Array:
-        return pa.array([bool(_LETTER.search(t or "")) for t in column.to_pylist()], pa.bool_())
+        return pa.array([has_letter(t) for t in column.to_pylist()], pa.bool_())
 
     return judge(text)
 

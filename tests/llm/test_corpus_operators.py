@@ -10,6 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from corpus_pipeline import known_language
+from spendledger.llm import language_id
 from spendledger.llm.decontamination import LEAK_WORDS, MASKS, find_leaks, masks_for, remove_leaks
 from spendledger.llm.language_id import learn_languages, predict_languages
 from spendledger.llm.license_scan import LICENSE_NOTICES, patience_align, scan_licenses
@@ -235,13 +236,27 @@ def test_languages(spark, docs, nothing):
     rows = [(f"{a} {b}", lang) for lang, words in (("x", _words(8, 9)), ("y", [w.translate(str.maketrans("abcdefghij", "qrstuvwxyz"))
                                                                                for w in _words(9, 9)])) for a in words for b in words]
     model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
-    judged = predict_languages(spark, spark.createDataFrame([("bad cafe", ""), ("tux zury", ""), ("12 !", ""), (None, "")],
+    judged = predict_languages(spark, spark.createDataFrame([("bad cafe", ""), ("tux zury", ""), ("12 !", ""), (None, ""), ("² ½ ① Ⅷ", "")],
                                                             "text string, score string"), model).collect()
-    assert [r.lang_pred for r in judged] == ["x", "y", "und", "und"] and all(0 <= r.score <= 1 for r in judged)
+    assert [r.lang_pred for r in judged] == ["x", "y", "und", "und", "und"] and all(0 <= r.score <= 1 for r in judged)
     untrained = learn_languages(nothing.selectExpr("text", "marks AS lang"))
     assert {r.lang_pred for r in predict_languages(spark, docs, untrained).collect()} == {"und"}
 
 
+def test_long_texts_lose_no_ngrams(monkeypatch):
+    """Cut anywhere, a text has the features that it has as a whole."""
+    texts = ["abc déf ghi", "", "x" * 9, "İi ΣΑΣ ok"]
+    found = []
+    for block in (1 << 17, 1, 4, 5):
+        monkeypatch.setattr(language_id, "_BLOCK", block)
+        features = [[] for _ in texts]
+        for of, starts, rows in language_id._blocks(texts):
+            for i, begin, end in zip(of, starts, [*starts[1:], len(rows)]):
+                features[i] += rows[begin:end].tolist()
+        found.append(features)
+    assert found[1:] == found[:1] * 3
+
+
 def test_unlabelled_documents_stay(spark, docs, texts):
     unlabelled = docs.selectExpr("doc_id", "text", "CAST(NULL AS string) AS lang")
     found = known_language(spark, unlabelled, "")
