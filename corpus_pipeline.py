@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendledger.llm.decontamination import remove_leaks
@@ -13,39 +13,65 @@ from spendledger.llm.suffix_dedup import remove_repeated_text
 from spendledger.llm.tables import Steps, corpus_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and all columns but the text as one, so that none clashes with what an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str], *more: Column) -> DataFrame:
+    return packed.select(*["text" if c == "text" else F.col("document")[c].alias(c) for c in columns], *more)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be told; those without text or letters go.
+    """Documents in which a language can be told; those whose text is null or has no letter go.
 
-    If no labelled document is there to learn from, every text with a letter stays.
+    If no labelled document is there to learn from, every text with a letter
+    stays.  Repeated rows stay or go together, and all columns stay as they are.
     """
     model = learn_languages(docs.filter(~held_out()))
     if not model.languages:
         return docs.filter(lettered())
-    judged = predict_languages(spark, docs, model)
-    return judged.filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    judged = predict_languages(spark, _packed(docs), model)
+    return _unpacked(judged.filter(F.col("lang_pred") != UNDETERMINED), docs.columns)
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return keep_one_of_each(spark, docs)
+    """One document of each group of near-duplicates, that with the least ``doc_id``, with its columns as they are.
+
+    Texts that are null or have no word are alike.  Of repeated rows, or where no
+    document of a group has an identifier, any one stays.
+    """
+    return _unpacked(keep_one_of_each(spark, _packed(docs)), docs.columns)
 
 
 def no_long_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the long byte strings that the corpus holds more than once."""
-    kept = remove_repeated_text(spark, docs)
+    """All documents, without the long byte strings that the corpus holds more than once.
+
+    ``n_chars``, if there, follows the text; other columns, null texts and
+    repeated rows stay.
+    """
+    kept = _unpacked(remove_repeated_text(spark, _packed(docs)), docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
 def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    return remove_leaks(spark, docs, corpus_table(spark, sf_dir, "benchmark"))
+    """Documents that hold no passage of the benchmark, with their columns as they are.
+
+    Null and empty texts hold none.  Repeated rows stay or go together.
+    """
+    return _unpacked(remove_leaks(spark, _packed(docs), corpus_table(spark, sf_dir, "benchmark")), docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with ``piece_ids``, and whether these spell the text again (``restored``)."""
+    """All documents with ``piece_ids``, and whether these spell the text again (``restored``).
+
+    Null and empty texts have no pieces.  Columns of these two names are
+    replaced, others stay as they are.
+    """
     model = read_model()
-    both = decode_pieces(spark, encode_pieces(spark, docs, model), model)
-    return both.withColumn("restored", F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))).drop("decoded")
+    both = decode_pieces(spark, encode_pieces(spark, _packed(docs), model), model)
+    restored = F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))
+    return _unpacked(both, [c for c in docs.columns if c not in ("piece_ids", "restored")], F.col("piece_ids"), restored.alias("restored"))
 
 
 STAGES = [
