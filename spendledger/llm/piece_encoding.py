@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import lru_cache
 from math import inf
 
@@ -31,9 +31,12 @@ from spendledger.llm.tables import corpus_table
 BLANK = "▁"
 
 # Stretches of text whose pieces a Python worker remembers, and their greatest length.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 LONGEST_REMEMBERED = 64
 
+# Rows encoded or decoded at a time.
+PART_ROWS = 256
+
 # How much more than the heaviest piece a character without a piece weighs.
 UNKNOWN_WEIGHT = 10.0
 
@@ -69,7 +72,14 @@ class PieceTransducer:
             elif piece.type != _PIECE.CONTROL:
                 raise ValueError(f"pieces like {piece.piece!r} aren't supported")
             self.spelled.append(spelled)
-        self.beginnings = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
+        # States of the transducer: the next one for each character, and under "" the piece that ends here.
+        self.start: dict = {}
+        for piece in self.ids:
+            state = self.start
+            for character in piece:
+                state = state.setdefault(character, {})
+            state[""] = piece
+        self.longest = max(map(len, self.ids), default=1)
         self.heaviest = UNKNOWN_WEIGHT - min(self.scores.values(), default=0.0)
         # A text can be cut before each blank that no piece goes across.
         crossed = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.ids)
@@ -135,33 +145,59 @@ class PieceTransducer:
                 left, done, wins_ties = halves[1], of_left, False
         return self.merged(before + piece) == ([before, piece] if before else [piece])
 
+    def arcs(self, text: str, start: int) -> list[str]:
+        """The pieces that begin at ``start``, the shortest first; a single character is always one."""
+        state, found = self.start, []
+        for character in text[start : start + self.longest]:
+            state = state.get(character)
+            if state is None:
+                break
+            if "" in state:
+                found.append(state[""])
+        if not found or len(found[0]) > 1:
+            found.insert(0, text[start])
+        return found
+
     def shortest_path(self, text: str) -> list[str]:
         """The pieces on the path of least weight."""
-        n, ids, merges, beginnings, apart = len(text), self.ids, self.merges, self.beginnings, self.apart
-        weight: list[float] = [0.0] + [inf] * n
-        last = [""] * (n + 1)
-        for start in range(n):
-            so_far = weight[start]
-            if so_far == inf:
-                continue
-            before = last[start]
-            for end in range(start + 1, n + 1):
-                piece = text[start:end]
-                if end > start + 1:
-                    if piece not in beginnings:
-                        break
-                    if piece not in ids:
-                        continue
-                if merges:
-                    if weight[end] == inf:
-                        free = apart.get((before, piece))
-                        if free or free is None and self.stay_apart(before, piece):
-                            weight[end], last[end] = so_far, piece
-                else:
-                    total = so_far - self.scores.get(piece, -self.heaviest)
-                    if total < weight[end]:
-                        weight[end], last[end] = total, piece
-        pieces, end = [], n
+        return self._free_path(text) if self.merges else self._lightest_path(text)
+
+    def _free_path(self, text: str) -> list[str]:
+        """The only path without an infinitely heavy arc, found depth first with the longest pieces first.
+
+        What merging makes of the text up to a place is unique, so a place from
+        which no free arc leads on need not be tried again.
+        """
+        pieces: list[str] = []
+        ahead: list[list[str]] = []
+        start, before, dead, apart = 0, "", set(), self.apart
+        while start < len(text):
+            if len(ahead) == len(pieces):
+                ahead.append(self.arcs(text, start))
+            untried = ahead[-1]
+            while untried:
+                piece = untried.pop()
+                free = apart.get((before, piece))
+                if (free or free is None and self.stay_apart(before, piece)) and start + len(piece) not in dead:
+                    pieces.append(piece)
+                    start, before = start + len(piece), piece
+                    break
+            else:
+                dead.add(start)
+                ahead.pop()
+                start -= len(pieces.pop())
+                before = pieces[-1] if pieces else ""
+        return pieces
+
+    def _lightest_path(self, text: str) -> list[str]:
+        weight: list[float] = [0.0] + [inf] * len(text)
+        last = [""] * (len(text) + 1)
+        for start in range(len(text)):
+            for piece in self.arcs(text, start):
+                end, total = start + len(piece), weight[start] - self.scores.get(piece, -self.heaviest)
+                if total < weight[end]:
+                    weight[end], last[end] = total, piece
+        pieces, end = [], len(text)
         while end:
             pieces.append(last[end])
             end -= len(last[end])
@@ -206,6 +242,19 @@ def _compiled(model: bytes) -> PieceTransducer:
     return PieceTransducer(model)
 
 
+def _in_parts(column: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Apply ``work`` to some rows at a time, so that Python objects for a whole batch never exist together."""
+    done = pa.concat_arrays([work(column.slice(begin, PART_ROWS)) for begin in range(0, max(len(column), 1), PART_ROWS)])
+    pa.default_memory_pool().release_unused()
+    return done
+
+
+def _encoded(transducer: PieceTransducer, texts: list[str]) -> tuple[pa.Array, list[bytes]]:
+    ids = [transducer.encode(text) for text in texts]
+    ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32))), ids
+
+
 def encode_pieces(spark: SparkSession, docs: DataFrame, model: bytes) -> DataFrame:
     """Add ``piece_ids``, the encoding of ``text`` under a SentencePiece model (a file's content).
 
@@ -216,13 +265,35 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, model: bytes) -> DataFra
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         transducer = _compiled(shared.value)
-        ids = [transducer.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        return _in_parts(texts, lambda some: _encoded(transducer, some.to_pylist())[0])
 
     return docs.withColumn("piece_ids", encode(F.coalesce("text", F.lit(""))))
 
 
+def encode_restorably(spark: SparkSession, docs: DataFrame, model: bytes) -> DataFrame:
+    """Add ``piece_ids`` like ``encode_pieces``, and ``restored``: whether decoding them gives the text again.
+
+    Each text is decoded right after it is encoded, so that neither work nor
+    texts are doubled.  A null text counts as empty.  Columns of these names are replaced.
+    """
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<piece_ids: array<int>, restored: boolean>")
+    def encode(texts: pa.Array) -> pa.Array:
+        transducer = _compiled(shared.value)
+
+        def part(some: pa.Array) -> pa.Array:
+            texts = some.to_pylist()
+            lists, ids = _encoded(transducer, texts)
+            restored = [transducer.decode(np.frombuffer(i, np.int32)) == text for i, text in zip(ids, texts)]
+            return pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], ["piece_ids", "restored"])
+
+        return _in_parts(texts, part)
+
+    docs = docs.drop("piece_ids", "restored")
+    return docs.withColumn("_pieces", encode(F.coalesce("text", F.lit("")))).select(*[docs[c] for c in docs.columns], "_pieces.*")
+
+
 def decode_pieces(spark: SparkSession, encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``decoded``, the text that ``piece_ids`` spell (null: none).  A column of that name is replaced."""
     shared = spark.sparkContext.broadcast(model)
@@ -230,7 +301,8 @@ def decode_pieces(spark: SparkSession, encoded: DataFrame, model: bytes) -> Data
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         transducer = _compiled(shared.value)
-        return pa.array([transducer.decode(i.values.to_numpy()) if i.is_valid else None for i in ids], pa.string())
+        return _in_parts(ids, lambda some: pa.array(
+            [transducer.decode(i.values.to_numpy()) if i.is_valid else None for i in some], pa.string()))
 
     return encoded.withColumn("decoded", decode("piece_ids"))
 
@@ -243,8 +315,5 @@ def read_model(path: str | None = None) -> bytes:
 
 def piece_encodings(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """The piece ids of every document, and whether they spell its text again."""
-    content = read_model(model)
-    encoded = encode_pieces(spark, corpus_table(spark, folder, "documents").select("doc_id", "text"), content)
-    return decode_pieces(spark, encoded, content).select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    encoded = encode_restorably(spark, corpus_table(spark, folder, "documents").select("doc_id", "text"), read_model(model))
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "restored")

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from corpus_pipeline import known_language
@@ -14,7 +15,7 @@ from spendledger.llm import language_id
 from spendledger.llm.decontamination import LEAK_WORDS, MASKS, find_leaks, masks_for, remove_leaks
 from spendledger.llm.language_id import learn_languages, predict_languages
 from spendledger.llm.license_scan import LICENSE_NOTICES, patience_align, scan_licenses
-from spendledger.llm.piece_encoding import decode_pieces, encode_pieces, read_model
+from spendledger.llm.piece_encoding import PieceTransducer, decode_pieces, encode_pieces, read_model
 from spendledger.llm.sharding import write_shards
 from spendledger.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
 from spendledger.llm.substring_dedup import remove_repeated_words
@@ -187,6 +188,30 @@ def test_pieces_equal_the_public_library(spark, docs, texts):
         (i, library.encode(t or ""), t or "") for i, t in texts)
 
 
+def test_unigram_paths_weigh_what_the_public_library_finds():
+    """A made-up unigram model with random scores, with and without pieces for bytes."""
+    draw = random.Random(7)
+    for byte_fallback in (True, False):
+        proto = sentencepiece_model_pb2.ModelProto()
+        proto.trainer_spec.model_type = sentencepiece_model_pb2.TrainerSpec.UNIGRAM
+        proto.trainer_spec.byte_fallback = byte_fallback
+        proto.normalizer_spec.name, proto.normalizer_spec.remove_extra_whitespaces = "identity", False
+        add = lambda piece, score, kind: proto.pieces.add(piece=piece, score=score, type=getattr(proto.SentencePiece, kind))
+        add("<unk>", 0, "UNKNOWN")
+        for value in range(256 * byte_fallback):
+            add(f"<0x{value:02X}>", 0, "BYTE")
+        for piece in sorted({*"▁abcd", *("".join(draw.choice("▁abcd") for _ in range(draw.randint(2, 5))) for _ in range(200))}):
+            add(piece, -draw.uniform(1, 12), "NORMAL")
+        model = proto.SerializeToString()
+        library, ours = sentencepiece.SentencePieceProcessor(model_proto=model), PieceTransducer(model)
+        for _ in range(300):
+            text = "".join(draw.choice("  aabbccdd😀é") for _ in range(draw.randint(0, 40)))
+            found, expected = np.frombuffer(ours.encode(text), np.int32), library.encode(text)
+            # The library adds up in single precision, so paths of equal weight may differ.
+            weight = lambda ids: sum(proto.pieces[i].score for i in ids)
+            assert ours.decode(found) == library.decode(expected) == text and weight(found) == pytest.approx(weight(expected))
+
+
 def test_token_files_read_back(spark, docs, texts, nothing, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         content = file.read()
