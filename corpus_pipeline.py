@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendledger.llm.decontamination import remove_leaks
 from spendledger.llm.language_id import UNDETERMINED, held_out, learn_languages, lettered, predict_languages
-from spendledger.llm.piece_encoding import decode_pieces, encode_pieces, read_model
+from spendledger.llm.piece_encoding import encode_restorably, read_model
 from spendledger.llm.simhash import keep_one_of_each
 from spendledger.llm.suffix_dedup import remove_repeated_text
 from spendledger.llm.tables import Steps, corpus_table
@@ -68,10 +68,8 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts have no pieces.  Columns of these two names are
     replaced, others stay as they are.
     """
-    model = read_model()
-    both = decode_pieces(spark, encode_pieces(spark, _packed(docs), model), model)
-    restored = F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))
-    return _unpacked(both, [c for c in docs.columns if c not in ("piece_ids", "restored")], F.col("piece_ids"), restored.alias("restored"))
+    pieces = encode_restorably(spark, _packed(docs), read_model())
+    return _unpacked(pieces, [c for c in docs.columns if c not in ("piece_ids", "restored")], F.col("piece_ids"), F.col("restored"))
 
 
 STAGES = [
