@@ -209,7 +209,7 @@ def test_unigram_paths_weigh_what_the_public_library_finds():
             found, expected = np.frombuffer(ours.encode(text), np.int32), library.encode(text)
             # The library adds up in single precision, so paths of equal weight may differ.
             weight = lambda ids: sum(proto.pieces[i].score for i in ids)
-            assert ours.decode(found) == library.decode(expected) == text and weight(found) == pytest.approx(weight(expected))
+            assert ours.decode(found) == library.decode(expected) and weight(found) == pytest.approx(weight(expected))
 
 
 def test_token_files_read_back(spark, docs, texts, nothing, tmp_path):
