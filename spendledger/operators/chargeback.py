@@ -12,11 +12,14 @@ subscription's lines rather than a loop.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendledger.functions import money
+from spendledger.functions.folding import fold_by
 from spendledger.functions.frames import within_dates
 
 CHARGE_COLUMNS = ["finance_id", "subscription_id", "month", "finance_code", "amount"]
@@ -84,3 +87,41 @@ def run_is_valid(last_closed: dt.date | None, first: dt.date, last: dt.date, as_
     if last_closed is not None and first != next_month(last_closed):
         return False
     return last <= previous_month(as_of)
+
+
+def closed_month_differences(store: DataFrame, recoveries: DataFrame) -> DataFrame:
+    """Spend less charges of every subscription and month with a recoveries row, where they differ."""
+    charged = recoveries.filter(F.col("subscription_id").isNotNull()).groupBy("subscription_id", "month").agg(money.sum_or_zero("amount").alias("charged"))
+    spent = store.groupBy("subscription_id", F.trunc("date", "month").alias("month")).agg(money.sum_or_zero("total_cost").alias("spend"))
+    return charged.join(spent, ["subscription_id", "month"], "left").select(
+        "subscription_id", "month", money.minus(F.coalesce("spend", money.zero()), "charged").alias("difference")).filter("difference != 0")
+
+
+def true_up(store: DataFrame, funding: DataFrame, recoveries: DataFrame) -> DataFrame:
+    """Corrections that bring closed months' charges to their spend, as far as caps allow; credits come back as negative amounts.
+
+    A subscription's months are taken in order, and each spreads its difference
+    over the lines active in it as ``charge_month`` spreads spend, with what
+    earlier corrections left of their caps.
+    """
+    differences = closed_month_differences(store, recoveries)
+    lines = remaining_caps(funding, recoveries).join(differences, "subscription_id", "left_semi").select(
+        "subscription_id", "priority", "id", "date_from", "date_to", "finance_code", "remaining")
+    rows = lines.unionByName(differences, allowMissingColumns=True)
+    return fold_by(rows, "subscription_id", ["month", "priority", "id"], _corrections,
+                   "finance_id long, month date, finance_code string, amount decimal(38,15)").select(*CHARGE_COLUMNS)
+
+
+def _corrections(rows: Iterator[dict]) -> Iterator[dict]:
+    months, lines = [], []
+    for row in rows:
+        (lines if row["month"] is None else months).append(row)
+    for month in months:
+        covered = Decimal(0)
+        for line in lines:
+            if line["date_from"] <= month["month"] <= line["date_to"]:
+                amount = min(line["remaining"], month["difference"] - covered)
+                covered += amount
+                line["remaining"] -= amount
+                if amount:
+                    yield {"finance_id": line["id"], "month": month["month"], "finance_code": line["finance_code"], "amount": amount}

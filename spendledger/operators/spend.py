@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -211,3 +213,22 @@ def month_end_forecast(store: DataFrame, allocations_total: DataFrame, as_of, wi
         .when(days_funded <= calendar_left, F.date_add(as_of_col, days_funded.cast("int")))
         .alias("exhaustion_date"),
     )
+
+
+def spend_spikes(store: DataFrame, window: int = 21, factor="3") -> DataFrame:
+    """Days on which a subscription spent more than ``factor`` times its usual amount.
+
+    Usual is the median spend of its ``window`` (odd) usage days just before,
+    however far back; earlier spikes count among them.  A subscription's lines
+    are summed by day before its days are ordered, so many lines cost no more.
+    """
+    if window < 1 or window % 2 == 0:
+        raise ValueError("the median needs an odd number of days")
+    daily = store.groupBy("subscription_id", "date").agg(money.sum_or_zero("total_cost").alias("spend"))
+    before = Window.partitionBy("subscription_id").orderBy("date").rowsBetween(-window, -1)
+    judged = daily.withColumn("_before", F.collect_list("spend").over(before)).filter((F.size("_before") == window) & (F.col("spend") > 0))
+    usual = F.element_at(F.sort_array("_before"), window // 2 + 1)
+    # Narrower, so that the product keeps every decimal place.
+    times = F.col("usual").cast("decimal(32,15)") * F.lit(Decimal(str(factor)))
+    return judged.withColumn("usual", usual).filter(F.col("spend") > times).select(
+        "subscription_id", "date", "spend", "usual", money.minus("spend", "usual").alias("excess"))

@@ -12,12 +12,19 @@ map-only scan of the lines.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+from collections.abc import Iterator
+from decimal import Decimal
 from functools import reduce
+from heapq import heappop, heappush
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendledger.functions import money
+from spendledger.functions.folding import fold_by
 from spendledger.functions.frames import CALENDAR_DAYS, broadcast_bounded, latest_by, month_start
 from spendledger.schemas import USAGE_REQUIRED_FIELDS
 
@@ -300,39 +307,84 @@ def covering_uploads(applied: DataFrame) -> DataFrame:
     )
 
 
-def usage_total_timeline(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each subscription's stored total_cost just before and just after every upload that changed it.
+def daily_lifetimes(uploads: DataFrame, lines: DataFrame, amounts: list[str]) -> DataFrame:
+    """Each upload's stored lines summed per subscription and date, with the upload that replaced them (``ended_by``).
 
     A stored line lives from its upload until the next applied upload whose
-    range covers its date.  Lines are first summed per (subscription, upload,
-    date), so a subscription with many lines costs no more than one with few;
-    the lifetimes become +/- events whose running sum per subscription, in
-    upload order, is the total after each upload.
+    range covers its date.
     """
     bound = _upload_bound(uploads)
     applied = applied_uploads(uploads, lines, bound)
-    covers = covering_uploads(applied)
     daily = (
         valid_usage_lines(lines)
         .join(broadcast_bounded(applied.select("upload_id"), bound), "upload_id", "left_semi")
         .groupBy("subscription_id", "upload_id", "date")
-        .agg(F.sum("total_cost").cast("decimal(38,15)").alias("amount"))
+        .agg(*[money.sum_or_zero(c).alias(c) for c in amounts])
     )
     # One row per covered calendar day.
-    lived = daily.join(broadcast_bounded(covers, CALENDAR_DAYS), "date", "left").select(
-        "subscription_id", "upload_id", "amount",
-        F.array_min(F.filter(F.coalesce("covers", F.array().cast("array<bigint>")), lambda x: x > F.col("upload_id"))).alias("ended_by"),
-    )
-    spans = lived.groupBy("subscription_id", "upload_id", "ended_by").agg(F.sum("amount").cast("decimal(38,15)").alias("amount"))
-    events = spans.select("subscription_id", F.col("upload_id").alias("at"), F.col("amount").alias("delta")).unionByName(
-        spans.filter(F.col("ended_by").isNotNull()).select(
-            "subscription_id", F.col("ended_by").alias("at"), money.negate("amount").alias("delta")
-        )
-    )
-    per_upload = events.groupBy("subscription_id", "at").agg(F.sum("delta").cast("decimal(38,15)").alias("delta"))
+    later = F.filter(F.coalesce("covers", F.array().cast("array<bigint>")), lambda x: x > F.col("upload_id"))
+    return daily.join(broadcast_bounded(covering_uploads(applied), CALENDAR_DAYS), "date", "left").select(
+        "subscription_id", "upload_id", "date", *amounts, F.array_min(later).alias("ended_by"))
+
+
+def lifetime_changes(spans: DataFrame, amounts: list[str], keys: list[str]) -> DataFrame:
+    """What each upload adds to and takes from stored amounts and from the number of spans (``spans``), per ``keys``."""
+    started = spans.select(*keys, F.col("upload_id").alias("at"), F.lit(1).alias("spans"), *amounts)
+    ended = spans.filter(F.col("ended_by").isNotNull()).select(
+        *keys, F.col("ended_by").alias("at"), F.lit(-1).alias("spans"), *[money.negate(c).alias(c) for c in amounts])
+    return started.unionByName(ended).groupBy(*keys, "at").agg(
+        F.sum("spans").alias("spans"), *[F.sum(c).cast("decimal(38,15)").alias(c) for c in amounts])
+
+
+def usage_total_timeline(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each subscription's stored total_cost just before and just after every upload that changed it.
+
+    Lines are first summed per (subscription, upload, date), so a subscription
+    with many lines costs no more than one with few; their lifetimes become
+    changes whose running sum per subscription, in upload order, is the total
+    after each upload.
+    """
+    changes = lifetime_changes(daily_lifetimes(uploads, lines, ["total_cost"]), ["total_cost"], ["subscription_id"])
     running = Window.partitionBy("subscription_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = F.sum("delta").over(running).cast("decimal(38,15)")
-    return per_upload.select(
+    after = F.sum("total_cost").over(running).cast("decimal(38,15)")
+    return changes.select(
         "subscription_id", F.col("at").alias("upload_id"),
-        money.minus(after, "delta").alias("total_before"), after.alias("total_after"),
+        money.minus(after, "total_cost").alias("total_before"), after.alias("total_after"),
     )
+
+
+TOTALS = ("first_usage", "latest_usage", "cost", "amortised_cost", "total_cost")
+
+
+def usage_totals_log(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each subscription's usage totals after every upload that changed them; nulls when no usage is left.
+
+    The row with the highest upload_id up to any upload gives the totals after it.
+    """
+    amounts = ["cost", "amortised_cost", "total_cost"]
+    changes = lifetime_changes(daily_lifetimes(uploads, lines, amounts), amounts, ["subscription_id", "date"])
+    # Most uploads send most days again unchanged.
+    moved = reduce(lambda a, b: a | b, [F.col(c) != 0 for c in ["spans", *amounts]])
+    return fold_by(changes.filter(moved), "subscription_id", ["at"], _totals_after_each,
+                   "upload_id long, first_usage date, latest_usage date, " + ", ".join(f"{c} decimal(38,15)" for c in amounts))
+
+
+def _totals_after_each(rows: Iterator[dict]) -> Iterator[dict]:
+    """Walk through one subscription's changes; the days with usage are kept in two heaps, from either end."""
+    live, first, latest, sums, before = Counter(), [], [], [Decimal(0)] * 3, (None,) * 5
+    for upload_id, changes in groupby(rows, key=lambda row: row["at"]):
+        for row in changes:
+            day = row["date"].toordinal()
+            if not live[day]:
+                heappush(first, day)
+                heappush(latest, -day)
+            live[day] += row["spans"]
+            sums = [total + row[c] for total, c in zip(sums, TOTALS[2:])]
+        while first and not live[first[0]]:
+            heappop(first)
+        while latest and not live[-latest[0]]:
+            heappop(latest)
+        now = (dt.date.fromordinal(first[0]), dt.date.fromordinal(-latest[0]), *sums) if first else (None,) * 5
+        if now != before:
+            yield {"upload_id": upload_id, **dict(zip(TOTALS, now))}
+            before = now

@@ -49,9 +49,17 @@ def close_recovery_months(spark: SparkSession, folder: str, first=dt.date(2026,
     for charges in months[1:]:
         run = run.unionByName(charges)
     out = store or Store(spark, job="close-recovery")
+    _append_charges(ledger, run, admin, out)
+    log = spark.createDataFrame([(m, admin) for m in chargeback.month_run(first, last)], "month date, admin string")
+    out.append(log.withColumn("time_created", F.current_timestamp()), "cost_recovery_log")
+    return run
+
+
+def _append_charges(ledger: Ledger, charges: DataFrame, admin: str, out: Store) -> None:
+    """Append charges to the recoveries, with ids after the highest one there."""
     top = ledger.recoveries.agg(F.max("id")).first()[0] or 0
     rows = assign_ids(
-        run.select(
+        charges.select(
             "finance_id", "subscription_id", "month", "finance_code", F.col("amount").cast("decimal(28,15)").alias("amount"),
             F.lit(None).cast("timestamp").alias("date_recovered"), F.lit(admin).alias("admin"),
             F.current_timestamp().alias("time_created"), F.lit(None).cast("timestamp").alias("time_updated"),
@@ -59,9 +67,15 @@ def close_recovery_months(spark: SparkSession, folder: str, first=dt.date(2026,
         top, ["month", "subscription_id", "finance_id"],
     )
     out.append(rows, "recoveries_appended", partition_by=["month"])
-    log = spark.createDataFrame([(m, admin) for m in chargeback.month_run(first, last)], "month date, admin string")
-    out.append(log.withColumn("time_created", F.current_timestamp()), "cost_recovery_log")
-    return run
+
+
+def true_up_recoveries(spark: SparkSession, folder: str, admin: str = "cost-recovery", store: Store | None = None) -> DataFrame:
+    """Corrections of closed months whose usage was restated since, charged or credited to funding lines; appends them."""
+    ledger = Ledger(spark, folder)
+    out = store or Store(spark, job="true-up")
+    corrections = out.write(chargeback.true_up(ledger.usage, ledger.funding_lines, ledger.recoveries), "corrections")
+    _append_charges(ledger, corrections, admin, out)
+    return corrections
 
 
 def recovery_export(spark: SparkSession, folder: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:

@@ -91,6 +91,19 @@ def usage_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ops.usage_totals(Ledger(spark, folder).usage)
 
 
+def usage_totals_log(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """How each upload changed every subscription's usage totals; stores the totals after every upload."""
+    ledger = Ledger(spark, folder)
+    out = store or Store(spark, job="usage-totals-log")
+    return out.write(ops.usage_totals_log(ledger.usage_uploads, ledger.usage_lines), "usage_totals_log").select(
+        "upload_id", "subscription_id", *ops.TOTALS)
+
+
+def spend_spikes(spark: SparkSession, folder: str, window: int = 21, factor="3") -> DataFrame:
+    """Days on which a subscription spent far more than it usually does."""
+    return spend.spend_spikes(Ledger(spark, folder).usage, window, factor)
+
+
 def refresh_usage_rollup(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Stored per-subscription totals kept current by recomputing only the months uploads touched."""
     ledger = Ledger(spark, folder)
