@@ -206,85 +206,3 @@ def abolish_subscriptions(subscriptions: DataFrame, inactive: DataFrame) -> Data
     return flagged.withColumn("changed", hit & ~F.col("abolished")).withColumn(
         "abolished", F.col("abolished") | hit
     ).drop("_hit")
-
-
-def chain_transitions(events: DataFrame, order: str, desired: DataFrame) -> DataFrame:
-    """Desired-state rows appended along a sequence of billing reasons per subscription.
-
-    ``events`` has subscription_id, ``order`` and the ``reason`` after each
-    event.  The first event is compared with the subscription's latest
-    desired-state row, later ones with the event before them.
-    """
-    from pyspark.sql import Window
-
-    latest = latest_by(desired, "subscription_id", "id", ["active", "reason"]).select(
-        "subscription_id", F.col("active").alias("_start_active"), F.col("reason").alias("_start_reason")
-    )
-    w = Window.partitionBy("subscription_id").orderBy(order)
-    chained = events.join(latest, "subscription_id", "left").select(
-        "*", F.lag("reason").over(w).alias("_prev_reason"), F.lag(order).over(w).alias("_prev_order"),
-    )
-    first = F.col("_prev_order").isNull()
-    prev_active = F.when(first, F.col("_start_active")).otherwise(F.col("_prev_reason").isNull())
-    prev_reason = F.when(first, F.col("_start_reason")).otherwise(F.col("_prev_reason"))
-    same_off = F.coalesce((prev_active == F.lit(False)) & prev_reason.eqNullSafe(F.col("reason")), F.lit(False))
-    disable = F.col("reason").isNotNull() & ~same_off
-    enable = F.col("reason").isNull() & F.coalesce(~prev_active, F.lit(True))
-    return chained.filter(disable | enable).select(
-        "subscription_id", order, F.col("reason").isNull().alias("active"), "reason", prev_reason.alias("previous_reason")
-    )
-
-
-def policy_over_uploads(points: DataFrame, summary: DataFrame) -> DataFrame:
-    """Billing reason and expiry clawbacks of each subscription after each upload that carried it.
-
-    ``points`` has subscription_id, upload_id, as_of and total_cost (the
-    stored spend after that upload).  Clawbacks lower a ledger to spend and
-    carry into the next upload, so each subscription's uploads are folded in
-    order; a group holds one subscription's uploads, not its usage.  Only
-    uploads where the reason changes or a clawback happens are returned,
-    which is all that desired-state changes need.
-    """
-    from pyspark.sql import types as T
-
-    grouped = points.groupBy("subscription_id").agg(
-        F.array_sort(F.collect_list(F.struct("upload_id", "as_of", F.col("total_cost").cast("decimal(38,15)").alias("total_cost")))).alias("points")
-    )
-    state = summary.select(
-        "subscription_id", F.coalesce("always_on", F.lit(False)).alias("always_on"), "approved_from", "approved_to",
-        F.col("approved").cast("decimal(38,15)").alias("approved"), F.col("allocated").cast("decimal(38,15)").alias("allocated"),
-    )
-    joined = grouped.join(state, "subscription_id")
-    out_type = T.ArrayType(T.StructType([
-        T.StructField("upload_id", T.LongType()), T.StructField("reason", T.StringType()),
-        T.StructField("approval_adjustment", T.DecimalType(38, 15)), T.StructField("allocation_adjustment", T.DecimalType(38, 15)),
-    ]))
-    always_on = F.col("always_on")
-    approved_from, approved_to = F.col("approved_from"), F.col("approved_to")
-
-    def step(acc, p):
-        spent = p["total_cost"]
-        expired = ~always_on & (approved_to.isNull() | (approved_to <= p["as_of"]))
-        claw_approved = expired & (money.minus(acc["approved"], spent) >= money.tolerance()) & approved_from.isNotNull() & approved_to.isNotNull()
-        claw_allocated = expired & (money.minus(acc["allocated"], spent) >= money.tolerance())
-        approved = F.when(claw_approved, spent).otherwise(acc["approved"]).cast("decimal(38,15)")
-        allocated = F.when(claw_allocated, spent).otherwise(acc["allocated"]).cast("decimal(38,15)")
-        over = ~always_on & (money.plus(allocated, money.tolerance()) < spent)
-        reason = reason_of(expired, over)
-        row = F.struct(
-            p["upload_id"].alias("upload_id"), reason.alias("reason"),
-            F.when(claw_approved, money.minus(spent, acc["approved"])).alias("approval_adjustment"),
-            F.when(claw_allocated, money.minus(spent, acc["allocated"])).alias("allocation_adjustment"),
-        )
-        keep = acc["first"] | ~reason.eqNullSafe(acc["reason"]) | claw_approved | claw_allocated
-        return F.struct(
-            approved.alias("approved"), allocated.alias("allocated"), F.lit(False).alias("first"), reason.alias("reason"),
-            F.when(keep, F.concat(acc["rows"], F.array(row))).otherwise(acc["rows"]).alias("rows"),
-        )
-
-    start = F.struct(
-        F.col("approved").alias("approved"), F.col("allocated").alias("allocated"), F.lit(True).alias("first"),
-        F.lit(None).cast("string").alias("reason"), F.array().cast(out_type).alias("rows"),
-    )
-    folded = joined.select("subscription_id", F.aggregate("points", start, step)["rows"].alias("rows"))
-    return folded.select("subscription_id", F.inline("rows"))

@@ -67,32 +67,24 @@ def _upload_bound(uploads: DataFrame) -> int:
     return uploads.count()
 
 
-def monthly_upload_verdicts(uploads: DataFrame, lines: DataFrame, upload_bound: int | None = None,
-                            one_row_per_upload: bool = True) -> DataFrame:
-    """Acceptance and range of every monthly upload.
+def upload_statistics(lines: DataFrame) -> DataFrame:
+    """Per upload and month: first and last date of its valid lines, how many they are, and how many lack ``monthly_upload``."""
+    return valid_usage_lines(lines).groupBy("upload_id", month_start("date").alias("month")).agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("monthly_upload").isNull()).alias("unlabelled"))
+
+
+def monthly_upload_verdicts(uploads: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Acceptance and range of every monthly upload, from ``upload_statistics`` of all its lines.
 
     Accepted when it has a valid line and no valid line lacks ``monthly_upload``;
-    the range is then the span of its valid lines' dates.  Repeated upload
-    rows are copies; without ``one_row_per_upload`` they are kept, which
-    changes nothing for ranges and saves an aggregation.
+    the range is then the span of its valid lines' dates.
     """
-    monthly = uploads.filter(F.col("kind") == MONTHLY).select("upload_id")
-    if one_row_per_upload:
-        monthly = monthly.distinct()
-    bound = _upload_bound(uploads) if upload_bound is None else upload_bound
-    stats = (
-        valid_usage_lines(lines)
-        .join(broadcast_bounded(monthly, bound), "upload_id", "left_semi")
-        .groupBy("upload_id")
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("monthly_upload").isNull()).alias("unlabelled"),
-        )
-    )
-    accepted = (F.coalesce(F.col("n"), F.lit(0)) > 0) & (F.coalesce(F.col("unlabelled"), F.lit(0)) == 0)
-    return monthly.join(stats, "upload_id", "left").select(
+    monthly = uploads.filter(F.col("kind") == MONTHLY).select("upload_id").distinct()
+    whole = statistics.groupBy("upload_id").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), F.sum("n").alias("n"), F.sum("unlabelled").alias("unlabelled"))
+    accepted = (F.coalesce("n", F.lit(0)) > 0) & (F.coalesce("unlabelled", F.lit(0)) == 0)
+    return monthly.join(whole, "upload_id", "left").select(
         "upload_id",
         accepted.alias("accepted"),
         F.when(accepted, F.col("first_date")).alias("range_start"),
@@ -101,7 +93,13 @@ def monthly_upload_verdicts(uploads: DataFrame, lines: DataFrame, upload_bound:
     )
 
 
-def applied_uploads(uploads: DataFrame, lines: DataFrame, upload_bound: int | None = None) -> DataFrame:
+def restatement_verdicts(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Accepted flag, replaced range and valid line count of each monthly upload; only their lines are summed up."""
+    monthly = uploads.filter(F.col("kind") == MONTHLY).select("upload_id")
+    return monthly_upload_verdicts(uploads, upload_statistics(lines.join(broadcast_bounded(monthly, _upload_bound(uploads)), "upload_id", "left_semi")))
+
+
+def applied_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Uploads that change the store, with the date range each one replaces.
 
     Regular uploads replace their declared range, even without lines; monthly
@@ -109,12 +107,15 @@ def applied_uploads(uploads: DataFrame, lines: DataFrame, upload_bound: int | No
     row may give a repeated row here; every use of this table (a date's latest
     covering upload, membership of an upload) is unaffected by repeats.
     """
+    return with_ranges(uploads, restatement_verdicts(uploads, lines))
+
+
+def with_ranges(uploads: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The applied uploads, given the verdicts on monthly ones."""
     regular = uploads.filter(F.col("kind") == REGULAR).select(
         "upload_id", "kind", F.col("start_date").alias("range_start"), F.col("end_date").alias("range_end")
     )
-    verdicts = monthly_upload_verdicts(uploads, lines, upload_bound, one_row_per_upload=False).filter("accepted")
-    monthly = verdicts.select("upload_id", F.lit(MONTHLY).alias("kind"), "range_start", "range_end")
-    return regular.unionByName(monthly)
+    return regular.unionByName(verdicts.filter("accepted").select("upload_id", F.lit(MONTHLY).alias("kind"), "range_start", "range_end"))
 
 
 def date_cover(applied: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def usage_store(uploads: DataFrame, lines: DataFrame, through: int | None = None
         uploads = uploads.filter(F.col("upload_id") <= F.lit(through))
         lines = lines.filter(F.col("upload_id") <= F.lit(through))
     if applied is None:
-        applied = applied_uploads(uploads, lines, bound)
+        applied = applied_uploads(uploads, lines)
     kept = valid_usage_lines(lines).join(broadcast_bounded(applied.select("upload_id"), bound), "upload_id", "left_semi")
     return keep_uncovered(kept, date_cover(applied))
 
@@ -163,7 +164,7 @@ def replace_usage_range(store: DataFrame, batch_lines: DataFrame, start, end) ->
 def apply_upload_batch(store: DataFrame, batch_uploads: DataFrame, batch_lines: DataFrame) -> DataFrame:
     """Apply a batch of uploads, in upload_id order, to a store holding only earlier uploads."""
     bound = _upload_bound(batch_uploads)
-    applied = applied_uploads(batch_uploads, batch_lines, bound)
+    applied = applied_uploads(batch_uploads, batch_lines)
     fresh = valid_usage_lines(batch_lines).join(
         broadcast_bounded(applied.select("upload_id"), bound), "upload_id", "left_semi"
     )
@@ -181,55 +182,18 @@ def usage_totals(store: DataFrame) -> DataFrame:
     )
 
 
-def usage_month_partials(store: DataFrame) -> DataFrame:
-    """Per subscription and month: first and latest day and cost sums."""
-    return store.groupBy("subscription_id", month_start("date").alias("month")).agg(
-        F.min("date").alias("first_usage"),
-        F.max("date").alias("latest_usage"),
-        money.sum_or_zero("cost").alias("cost"),
-        money.sum_or_zero("amortised_cost").alias("amortised_cost"),
-        money.sum_or_zero("total_cost").alias("total_cost"),
-    )
-
-
-def touched_months(applied: DataFrame, batch_lines: DataFrame) -> DataFrame:
-    """Months a batch of uploads can change: those its ranges cover and those its lines fall in."""
-    from_ranges = applied.select(
-        F.explode(F.sequence(month_start("range_start"), month_start("range_end"), F.expr("interval 1 month"))).alias("month")
-    )
-    from_lines = valid_usage_lines(batch_lines).join(applied.select("upload_id"), "upload_id", "left_semi").select(
-        month_start("date").alias("month")
-    )
-    return from_ranges.unionByName(from_lines).distinct()
-
-
-def refresh_usage_rollup(partials: DataFrame, store: DataFrame, months: DataFrame) -> DataFrame:
-    """Stored (subscription, month) partials after an ingest: only ``months`` are recomputed.
+def touched_months(statistics: DataFrame, uploads: DataFrame, affected: DataFrame) -> DataFrame:
+    """The months in which ``affected`` uploads (with new rows or lines) can change the store.
 
-    Untouched months keep their stored partials; a subscription whose rows in a
-    touched month were all deleted loses that month's partial.
+    Those their lines fall in, those of the ranges they declare, and those between
+    a monthly upload's first and last line; ``statistics`` is of all their lines.
     """
-    month_bound = CALENDAR_DAYS
-    months = broadcast_bounded(months, month_bound)
-    untouched = partials.join(months, "month", "left_anti")
-    recomputed = usage_month_partials(store.join(months, month_start("date") == months["month"], "left_semi"))
-    return untouched.unionByName(recomputed)
-
-
-def rollup_totals(partials: DataFrame) -> DataFrame:
-    """Per-subscription lifetime totals from monthly partials; equal to ``usage_totals``."""
-    return partials.groupBy("subscription_id").agg(
-        F.min("first_usage").alias("first_usage"),
-        F.max("latest_usage").alias("latest_usage"),
-        money.sum_or_zero("cost").alias("cost"),
-        money.sum_or_zero("amortised_cost").alias("amortised_cost"),
-        money.sum_or_zero("total_cost").alias("total_cost"),
-    )
-
-
-def restatement_verdicts(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Accepted flag, replaced range and valid line count of each monthly upload."""
-    return monthly_upload_verdicts(uploads, lines)
+    months = lambda rows, first, last: rows.filter(F.col(first).isNotNull() & F.col(last).isNotNull() & (F.col(first) <= F.col(last))).select(
+        F.explode(F.sequence(month_start(first), month_start(last), F.expr("interval 1 month"))).alias("month"))
+    own = statistics.join(affected, "upload_id", "left_semi")
+    spans = own.groupBy("upload_id").agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+    declared = uploads.join(affected, "upload_id", "left_semi").filter(F.col("kind") == REGULAR)
+    return own.select("month").unionByName(months(spans, "first_date", "last_date")).unionByName(months(declared, "start_date", "end_date")).distinct()
 
 
 def provider_reports(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -307,66 +271,61 @@ def covering_uploads(applied: DataFrame) -> DataFrame:
     )
 
 
-def daily_lifetimes(uploads: DataFrame, lines: DataFrame, amounts: list[str]) -> DataFrame:
-    """Each upload's stored lines summed per subscription and date, with the upload that replaced them (``ended_by``).
+AMOUNTS = ("cost", "amortised_cost", "total_cost")
+
 
-    A stored line lives from its upload until the next applied upload whose
-    range covers its date.
+def usage_changes(applied: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each applied upload (``at``) adds to and takes from the stored amounts of a subscription and date.
+
+    A stored line lives from its upload until the next applied upload whose range
+    covers its date, so nothing outside a date's own lines matters for it.
+    ``spans`` counts the uploads whose lines begin or cease to be stored, and
+    ``carried`` says whether the upload has lines of its own there.  Lines are
+    summed first, so a subscription with many lines costs no more than one with few.
     """
-    bound = _upload_bound(uploads)
-    applied = applied_uploads(uploads, lines, bound)
     daily = (
         valid_usage_lines(lines)
-        .join(broadcast_bounded(applied.select("upload_id"), bound), "upload_id", "left_semi")
+        .join(applied.select("upload_id").distinct(), "upload_id", "left_semi")
         .groupBy("subscription_id", "upload_id", "date")
-        .agg(*[money.sum_or_zero(c).alias(c) for c in amounts])
+        .agg(*[money.sum_or_zero(c).alias(c) for c in AMOUNTS])
     )
     # One row per covered calendar day.
     later = F.filter(F.coalesce("covers", F.array().cast("array<bigint>")), lambda x: x > F.col("upload_id"))
-    return daily.join(broadcast_bounded(covering_uploads(applied), CALENDAR_DAYS), "date", "left").select(
-        "subscription_id", "upload_id", "date", *amounts, F.array_min(later).alias("ended_by"))
-
-
-def lifetime_changes(spans: DataFrame, amounts: list[str], keys: list[str]) -> DataFrame:
-    """What each upload adds to and takes from stored amounts and from the number of spans (``spans``), per ``keys``."""
-    started = spans.select(*keys, F.col("upload_id").alias("at"), F.lit(1).alias("spans"), *amounts)
+    spans = daily.join(broadcast_bounded(covering_uploads(applied), CALENDAR_DAYS), "date", "left").withColumn("ended_by", F.array_min(later))
+    keys = ["subscription_id", "date"]
+    started = spans.select(*keys, F.col("upload_id").alias("at"), F.lit(1).alias("spans"), F.lit(True).alias("carried"), *AMOUNTS)
     ended = spans.filter(F.col("ended_by").isNotNull()).select(
-        *keys, F.col("ended_by").alias("at"), F.lit(-1).alias("spans"), *[money.negate(c).alias(c) for c in amounts])
+        *keys, F.col("ended_by").alias("at"), F.lit(-1).alias("spans"), F.lit(False).alias("carried"), *[money.negate(c).alias(c) for c in AMOUNTS])
     return started.unionByName(ended).groupBy(*keys, "at").agg(
-        F.sum("spans").alias("spans"), *[F.sum(c).cast("decimal(38,15)").alias(c) for c in amounts])
+        F.sum("spans").alias("spans"), F.max("carried").alias("carried"), *[F.sum(c).cast("decimal(38,15)").alias(c) for c in AMOUNTS])
 
 
-def usage_total_timeline(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each subscription's stored total_cost just before and just after every upload that changed it.
+def carried_subscriptions(changes: DataFrame) -> DataFrame:
+    """Which subscriptions the lines of each applied upload are about."""
+    return changes.filter("carried").select(F.col("at").alias("upload_id"), "subscription_id").distinct()
 
-    Lines are first summed per (subscription, upload, date), so a subscription
-    with many lines costs no more than one with few; their lifetimes become
-    changes whose running sum per subscription, in upload order, is the total
-    after each upload.
-    """
-    changes = lifetime_changes(daily_lifetimes(uploads, lines, ["total_cost"]), ["total_cost"], ["subscription_id"])
+
+def usage_total_timeline(changes: DataFrame) -> DataFrame:
+    """Each subscription's stored total_cost just before and just after every upload that changed its lines."""
+    per_upload = changes.groupBy("subscription_id", "at").agg(F.sum("total_cost").cast("decimal(38,15)").alias("change"))
     running = Window.partitionBy("subscription_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = F.sum("total_cost").over(running).cast("decimal(38,15)")
-    return changes.select(
-        "subscription_id", F.col("at").alias("upload_id"),
-        money.minus(after, "total_cost").alias("total_before"), after.alias("total_after"),
-    )
+    after = F.sum("change").over(running).cast("decimal(38,15)")
+    return per_upload.select(
+        "subscription_id", F.col("at").alias("upload_id"), money.minus(after, "change").alias("total_before"), after.alias("total_after"))
 
 
-TOTALS = ("first_usage", "latest_usage", "cost", "amortised_cost", "total_cost")
+TOTALS = ("first_usage", "latest_usage", *AMOUNTS)
 
 
-def usage_totals_log(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+def usage_totals_log(changes: DataFrame) -> DataFrame:
     """Each subscription's usage totals after every upload that changed them; nulls when no usage is left.
 
     The row with the highest upload_id up to any upload gives the totals after it.
     """
-    amounts = ["cost", "amortised_cost", "total_cost"]
-    changes = lifetime_changes(daily_lifetimes(uploads, lines, amounts), amounts, ["subscription_id", "date"])
     # Most uploads send most days again unchanged.
-    moved = reduce(lambda a, b: a | b, [F.col(c) != 0 for c in ["spans", *amounts]])
+    moved = reduce(lambda a, b: a | b, [F.col(c) != 0 for c in ("spans", *AMOUNTS)])
     return fold_by(changes.filter(moved), "subscription_id", ["at"], _totals_after_each,
-                   "upload_id long, first_usage date, latest_usage date, " + ", ".join(f"{c} decimal(38,15)" for c in amounts))
+                   "upload_id long, first_usage date, latest_usage date, " + ", ".join(f"{c} decimal(38,15)" for c in AMOUNTS))
 
 
 def _totals_after_each(rows: Iterator[dict]) -> Iterator[dict]:
@@ -379,7 +338,7 @@ def _totals_after_each(rows: Iterator[dict]) -> Iterator[dict]:
                 heappush(first, day)
                 heappush(latest, -day)
             live[day] += row["spans"]
-            sums = [total + row[c] for total, c in zip(sums, TOTALS[2:])]
+            sums = [total + row[c] for total, c in zip(sums, AMOUNTS)]
         while first and not live[first[0]]:
             heappop(first)
         while latest and not live[-latest[0]]:

@@ -6,39 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendledger.config import DEFAULT_SETTINGS, LedgerSettings
-from spendledger.functions.frames import assign_ids, month_start
-from spendledger.operators import alerts, details, policy
+from spendledger.operators import alerts, details
 from spendledger.operators import usage as ops
 from spendledger.operators.summary import allocation_totals
 from spendledger.operators.usage import STORE_COLUMNS
+from spendledger.plans import replay
 from spendledger.plans.ledger import Ledger
 from spendledger.sources.store import Store
 
 
-def _ids_after(df: DataFrame, table: DataFrame, order: list) -> DataFrame:
-    top = table.agg(F.max("id")).first()[0] or 0
-    return assign_ids(df, top, order)
-
-
-def usage_side_tables(ledger: Ledger, out: Store, stored: DataFrame, settings: LedgerSettings = DEFAULT_SETTINGS) -> None:
+def usage_side_tables(ledger: Ledger, out: Store, settings: LedgerSettings = DEFAULT_SETTINGS) -> None:
     """Write the tables a usage ingest keeps besides the store itself.
 
-    The stored total of every subscription just before and after every
-    upload (``usage_timeline``) is written first; threshold alerts for every
-    regular upload, and the expiry clawbacks and desired-state changes that
-    follow each regular upload for the subscriptions it carried, are read
-    from it.  ``stored`` is the written store.
+    All of them follow from what each upload changed (``usage_changes``): the
+    registry, the usage totals after every upload, threshold alerts for every
+    regular upload, and the clawbacks, desired-state changes and notices that it
+    causes for the subscriptions it carries.
     """
-    uploads, lines = ledger.usage_uploads, ledger.usage_lines
+    uploads = ledger.usage_uploads
     timeline = out.write(ledger.timeline, "usage_timeline")
     # The timeline holds every subscription with a valid line in an applied upload, replaced since or not.
     seen = timeline.select("subscription_id")
     registry = ops.register_subscriptions(ledger.subscriptions, seen, settings.system_admin)
     registered = out.write(registry.drop("registered_now"), "subscriptions")
-    out.write(ops.quarantined_usage_lines(lines), "usage_quarantine")
-    regular = ops.distinct_uploads(uploads).filter(F.col("kind") == ops.REGULAR).select(
-        "upload_id", F.to_date("received_at").alias("as_of")
-    )
+    out.write(ops.usage_totals_log(ledger.usage_changes), "usage_totals_log")
+    regular = ops.distinct_uploads(uploads).filter(F.col("kind") == ops.REGULAR).select("upload_id")
     at_regular = timeline.join(regular, "upload_id")
     allocated = allocation_totals(registered, ledger.allocations)
     before = at_regular.select("upload_id", "subscription_id", F.col("total_before").alias("total_cost"))
@@ -46,21 +38,7 @@ def usage_side_tables(ledger: Ledger, out: Store, stored: DataFrame, settings: L
         allocated, "subscription_id"
     )
     out.write(_alerts_per_upload(before, after, settings.thresholds), "usage_alerts")
-    carried = ops.valid_usage_lines(lines).select("upload_id", "subscription_id").distinct()
-    points = at_regular.join(carried, ["upload_id", "subscription_id"], "left_semi").select(
-        "subscription_id", "upload_id", "as_of", F.col("total_after").alias("total_cost")
-    )
-    summary = ledger.summary_with(usage_store=stored, subscriptions=registered)
-    decided = out.write(policy.policy_over_uploads(points, summary), "usage_policy")
-    out.write(
-        decided.filter(F.col("approval_adjustment").isNotNull() | F.col("allocation_adjustment").isNotNull()),
-        "expiry_adjustments",
-    )
-    transitions = out.write(
-        policy.chain_transitions(decided.select("subscription_id", "upload_id", "reason"), "upload_id", ledger.desired_states),
-        "desired_state_changes",
-    )
-    out.write(policy.state_transition_notices(transitions), "state_notices")
+    replay.upload_policy(ledger, out, settings)
 
 
 def _alerts_per_upload(before: DataFrame, after: DataFrame, thresholds) -> DataFrame:
@@ -69,25 +47,20 @@ def _alerts_per_upload(before: DataFrame, after: DataFrame, thresholds) -> DataF
     return alerts.band_alerts(pairs, thresholds, ["upload_id", "subscription_id"])
 
 
-def apply_usage_uploads(ledger: Ledger, out: Store, settings: LedgerSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Write the usage store after every upload of ``ledger``, its rollup and its side tables; returns the store."""
-    stored = out.write(ledger.usage.withColumn("month", month_start("date")), "usage", partition_by=["month"])
-    out.write(ops.usage_month_partials(stored), "usage_rollup", partition_by=["month"])
-    usage_side_tables(ledger, out, stored, settings)
-    return stored
-
-
 def ingest_usage_uploads(spark: SparkSession, folder: str, store: Store | None = None,
                          settings: LedgerSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Replay every usage upload into the store and keep its side tables.
 
     Writes the store (all feed fields, partitioned by month), quarantined
-    lines, the registry with new subscriptions, monthly rollup partials,
-    threshold alerts per regular upload and the policy changes that follow
-    each regular upload.  Returns the store as read back.
+    lines, and the tables of ``usage_side_tables``.  Returns the store as read back.
     """
     out = store or Store(spark, job="ingest-usage")
-    return apply_usage_uploads(Ledger(spark, folder), out, settings).select(*STORE_COLUMNS)
+    ledger = Ledger(spark, folder)
+    stored = out.write(ledger.usage, "usage", partition_by=["month"])
+    out.write(ops.quarantined_usage_lines(ledger.usage_lines), "usage_quarantine")
+    changes = out.write(ledger.usage_changes, "usage_changes")
+    usage_side_tables(Ledger(spark, folder, ledger.tables, usage=stored, usage_changes=changes), out, settings)
+    return stored.select(*STORE_COLUMNS)
 
 
 def apply_status_reports(ledger: Ledger, out: Store, settings: LedgerSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -97,32 +70,8 @@ def apply_status_reports(ledger: Ledger, out: Store, settings: LedgerSettings =
     registered = out.write(registry.drop("registered_now"), "subscriptions")
     log = out.write(details.detect_detail_changes(None, cleaned), "subscription_details")
     out.write(alerts.status_change_notices(cleaned, ledger.notices, settings.watched_roles), "status_notices")
-    # Each reported subscription at each feed batch, with the state it reported there.
-    batches = cleaned.groupBy("subscription_id", "batch_id").agg(
-        F.max_by("state", "report_id").alias("status"), F.max("received_at").alias("_at")
-    )
-    batch_dates = batches.groupBy("batch_id").agg(F.to_date(F.max("_at")).alias("as_of"))
-    summary = ledger.summary_with(subscriptions=registered, with_counts=True)
-    points = batches.select("subscription_id", "batch_id").join(batch_dates, "batch_id").join(
-        summary.select("subscription_id", "total_cost"), "subscription_id"
-    )
-    standing = alerts.states_at_batches(batches.drop("_at"), batch_dates, summary)
-    out.write(alerts.alerts_over_batches(standing, ledger.notices, settings.expiry_schedule), "alerts_due")
-    decided = out.write(
-        policy.policy_over_uploads(
-            points.select("subscription_id", F.col("batch_id").alias("upload_id"), "as_of", "total_cost"), summary
-        ).withColumnRenamed("upload_id", "batch_id"),
-        "status_policy",
-    )
-    out.write(
-        decided.filter(F.col("approval_adjustment").isNotNull() | F.col("allocation_adjustment").isNotNull()),
-        "expiry_adjustments",
-    )
-    transitions = out.write(
-        policy.chain_transitions(decided.select("subscription_id", "batch_id", "reason"), "batch_id", ledger.desired_states),
-        "desired_state_changes",
-    )
-    out.write(policy.state_transition_notices(transitions), "state_notices")
+    out.write(replay.batch_alerts(ledger, settings), "alerts_due")
+    replay.batch_policy(ledger, out, settings)
     return log
 
 

@@ -9,23 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from spendledger.operators import details, summary
 from spendledger.operators import usage as usage_ops
 from spendledger.functions.frames import month_start
-from spendledger.functions import frames as frame_helpers
-from spendledger.functions import money as money_helpers
-from spendledger.sources.materialize import code_revision, materialized
 from spendledger.sources.tables import Tables
 
 
-# Derived tables are keyed by the code that computes them as well as by their inputs.
-_REVISION = code_revision(usage_ops, frame_helpers, money_helpers)
-
-
 class Ledger:
     """Tables of a folder, plus the usage store, details log and summary built from them."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Tables | None = None):
+    def __init__(self, spark: SparkSession, folder: str, tables: Tables | None = None, **derived: DataFrame):
+        """``derived`` gives frames such as ``usage`` or ``usage_changes`` that a job already keeps."""
         self.spark = spark
         self.folder = folder
         self.tables = tables or Tables(spark, folder)
+        self.__dict__.update(derived)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -37,38 +32,29 @@ class Ledger:
         """Rows of the upload schedule: the size bound of every table derived from it."""
         return self.tables.count("usage_uploads")
 
+    @cached_property
+    def applied(self) -> DataFrame:
+        """The uploads that change the usage store, with the dates each one replaces."""
+        return usage_ops.applied_uploads(self.tables.usage_uploads, self.tables.usage_lines)
+
     @cached_property
     def usage(self) -> DataFrame:
-        """The usage store after every upload has been applied in order.
+        """The usage store after every upload has been applied in order, with the ``month`` of each line's date.
 
-        Replayed once per version of the upload and line tables and kept in
-        the shared folder, partitioned by ``month`` (the first day of the
-        line's date), for every job that reads it.
+        Replayed from the lines by a map over them; filters and column choices reach their scan.
         """
-        def replay() -> DataFrame:
-            store = usage_ops.usage_store(self.tables.usage_uploads, self.tables.usage_lines, upload_bound=self.upload_count)
-            return store.withColumn("month", month_start("date"))
+        store = usage_ops.usage_store(self.tables.usage_uploads, self.tables.usage_lines, applied=self.applied, upload_bound=self.upload_count)
+        return store.withColumn("month", month_start("date"))
 
-        if self.tables.is_stored("usage_uploads") and self.tables.is_stored("usage_lines"):
-            inputs = [self.tables.path_of("usage_uploads"), self.tables.path_of("usage_lines")]
-            stored = materialized(self.spark, "usage_store", inputs, replay, partition_by=["month"], revision=_REVISION)
-        else:
-            stored = replay()
-        return stored.select(*self.tables.usage_lines.columns, "month")
+    @cached_property
+    def usage_changes(self) -> DataFrame:
+        """What each upload changed in the stored amounts of every subscription and date."""
+        return usage_ops.usage_changes(self.applied, self.tables.usage_lines)
 
     @cached_property
     def timeline(self) -> DataFrame:
-        """Each subscription's stored total_cost just before and after every upload that changed it.
-
-        Kept in the shared folder per version of the upload and line tables.
-        """
-        def build() -> DataFrame:
-            return usage_ops.usage_total_timeline(self.tables.usage_uploads, self.tables.usage_lines)
-
-        if self.tables.is_stored("usage_uploads") and self.tables.is_stored("usage_lines"):
-            inputs = [self.tables.path_of("usage_uploads"), self.tables.path_of("usage_lines")]
-            return materialized(self.spark, "usage_timeline", inputs, build, revision=_REVISION)
-        return build()
+        """Each subscription's stored total_cost just before and after every upload that changed its lines."""
+        return usage_ops.usage_total_timeline(self.usage_changes)
 
     def usage_through(self, upload_id: int) -> DataFrame:
         return usage_ops.usage_store(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendledger.config import DEFAULT_SETTINGS, as_date
 from spendledger.operators import alerts, spend, summary
 from spendledger.operators import usage as ops
-from spendledger.functions.frames import month_start
+from spendledger.functions.frames import latest_by, month_start
 from spendledger.operators.usage import STORE_COLUMNS
 from spendledger.plans.ledger import Ledger
 from spendledger.sources.store import Store
@@ -95,7 +95,7 @@ def usage_totals_log(spark: SparkSession, folder: str, store: Store | None = Non
     """How each upload changed every subscription's usage totals; stores the totals after every upload."""
     ledger = Ledger(spark, folder)
     out = store or Store(spark, job="usage-totals-log")
-    return out.write(ops.usage_totals_log(ledger.usage_uploads, ledger.usage_lines), "usage_totals_log").select(
+    return out.write(ops.usage_totals_log(ledger.usage_changes), "usage_totals_log").select(
         "upload_id", "subscription_id", *ops.TOTALS)
 
 
@@ -105,16 +105,13 @@ def spend_spikes(spark: SparkSession, folder: str, window: int = 21, factor="3")
 
 
 def refresh_usage_rollup(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
-    """Stored per-subscription totals kept current by recomputing only the months uploads touched."""
-    ledger = Ledger(spark, folder)
-    uploads, lines = ledger.usage_uploads, ledger.usage_lines
-    applied = ops.applied_uploads(uploads, lines)
-    months = ops.touched_months(applied, lines)
-    empty = ops.usage_month_partials(ledger.usage.limit(0))
-    partials = ops.refresh_usage_rollup(empty, ledger.usage, months)
-    out = store or Store(spark, job="usage-rollup")
-    written = out.write(partials, "usage_rollup", partition_by=["month"])
-    return ops.rollup_totals(written)
+    """Per-subscription totals kept current after every upload; returns those after the last one.
+
+    Each upload changes the totals by what its own dates gain and lose, so
+    untouched history is never summed again.
+    """
+    written = usage_totals_log(spark, folder, store or Store(spark, job="usage-rollup"))
+    return latest_by(written, "subscription_id", "upload_id", list(ops.TOTALS)).filter(F.col("first_usage").isNotNull()).select("subscription_id", *ops.TOTALS)
 
 
 def total_usage(spark: SparkSession, folder: str, start=dt.date(2025, 1, 1), end=dt.date(2026, 4, 1)) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,3 +38,17 @@ def land(spark: SparkSession, source: str, schema: T.StructType, store: Store, n
     )
     query.awaitTermination()
     return spark.read.schema(schema).parquet(landed)
+
+
+def land_batches(spark: SparkSession, source: str, schema: T.StructType, write: Callable[[DataFrame, int], None], checkpoint: str,
+                 max_files_per_trigger: int | None = None) -> None:
+    """Hand the rows of files not seen before to ``write``, with the number of their batch.
+
+    After a stop, an unfinished batch comes again with the same number and the
+    same rows, so ``write`` must replace what it wrote for it.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    stream.trigger(availableNow=True).start().awaitTermination()

@@ -1,9 +1,10 @@
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from spendledger.config import EXPIRY_SCHEDULE, USAGE_THRESHOLDS
-from spendledger.operators import alerts, policy
+from spendledger.operators import alerts, policy, replay
 from tests.builders import D, notices, summary_rows
 
 T = D(2026, 4, 1)
@@ -116,72 +117,16 @@ def test_overbudget_alerts_only_for_running_overspent(spark):
     assert got == {"a": 170.0, "z": float("inf")}
 
 
-def _points(summary, batches):
-    pts = None
-    for batch_id, day in batches:
-        part = summary.select(
-            "subscription_id", F.lit(batch_id).cast("long").alias("batch_id"), F.lit(day).alias("as_of"), "status",
-            "abolished", "approved_to", "allocated", "total_cost",
-        )
-        pts = part if pts is None else pts.unionByName(part)
-    return pts
-
-
-def test_batch_alerts_equal_the_daily_rules_and_remember_what_was_sent(spark, sf001):
-    from spendledger.plans.ledger import Ledger
-
-    ledger = Ledger(spark, sf001)
-    summary = ledger.summary.cache()
-    folded = alerts.alerts_over_batches(_points(summary, [(1, T), (2, T)]), ledger.notices, EXPIRY_SCHEDULE).cache()
-    reminders = alerts.expiry_reminders(summary, ledger.notices, T, EXPIRY_SCHEDULE)
-    over = alerts.overbudget_alerts(summary, ledger.notices, T, reminders)
-    first = folded.filter("batch_id = 1")
-    assert {r[0] for r in first.filter("type = 'time-based'").select("subscription_id").collect()} == {
-        r[0] for r in reminders.select("subscription_id").collect()}
-    assert {r[0] for r in first.filter("type = 'overbudget'").select("subscription_id").collect()} == {
-        r[0] for r in over.select("subscription_id").collect()}
-    assert folded.filter("batch_id = 2").count() == 0
-    later = alerts.alerts_over_batches(_points(summary, [(1, T), (2, T + dt.timedelta(days=1))]), ledger.notices, EXPIRY_SCHEDULE)
-    ended = summary.filter((F.col("approved_to") < T) & (F.col("status") == "Enabled") & ~F.col("abolished")).count()
-    assert later.filter("batch_id = 2 AND type = 'time-based'").count() >= ended
-
-
-def test_subscriptions_missing_from_a_batch_are_still_warned(spark):
-    rows = [{"subscription_id": s, "approved_to": T + dt.timedelta(days=90), "allocated": 10, "total_cost": 11} for s in "abc"]
-    reported = spark.createDataFrame(
-        [("a", 1, "Enabled"), ("b", 1, "Enabled"), ("b", 2, "Disabled"), ("c", 3, "Enabled")],
-        "subscription_id string, batch_id long, status string")
-    dates = spark.createDataFrame([(k, T + dt.timedelta(days=k)) for k in (1, 2, 3)], "batch_id long, as_of date")
-    points = alerts.states_at_batches(reported, dates, summary_rows(spark, rows))
-    due = alerts.alerts_over_batches(points, notices(spark, []), EXPIRY_SCHEDULE).collect()
-    assert {(r["subscription_id"], r["batch_id"], r["type"]) for r in due} == {
-        (s, k, "overbudget") for s, k in (("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 3))}
-
-
-def test_policy_after_each_upload_chains_reasons_and_carries_clawbacks(spark):
-    summary = summary_rows(spark, [{
-        "subscription_id": "a", "approved": 100, "allocated": 80, "approved_from": D(2025, 1, 1),
-        "approved_to": D(2025, 6, 30), "approvals": 1,
-    }])
+def test_policy_after_each_upload_chains_reasons_and_carries_clawbacks():
+    """Upload 5 claws both ledgers back to 30; at 6 spend exceeds the clawed allocation, at 7 nothing changes, and 8 claws back again."""
+    position = {"approved": Decimal(100), "allocated": Decimal(80), "approved_from": D(2025, 1, 1), "approved_to": D(2025, 6, 30), "always_on": False}
     steps = [(1, D(2025, 3, 1), 10), (2, D(2025, 3, 2), 90), (3, D(2025, 3, 3), 95), (4, D(2025, 3, 4), 20),
              (5, D(2025, 7, 1), 30), (6, D(2025, 7, 2), 40), (7, D(2025, 7, 3), 41), (8, D(2025, 7, 4), 25)]
-    points = spark.createDataFrame(
-        [("a", u, day, cost) for u, day, cost in steps], "subscription_id string, upload_id long, as_of date, total_cost int"
-    )
-    decided = policy.policy_over_uploads(points, summary)
-    rows = {r["upload_id"]: (r["reason"], r["approval_adjustment"], r["allocation_adjustment"]) for r in decided.collect()}
-    # Upload 5 claws both ledgers back to 30; at upload 6 spend of 40 exceeds the clawed allocation, and upload 7
-    # changes nothing; a restatement down to 25 at upload 8 claws both back again.
-    assert {u: (reason, None if a is None else float(a), None if b is None else float(b)) for u, (reason, a, b) in rows.items()} == {
-        1: (None, None, None), 2: ("OVER_BUDGET", None, None), 4: (None, None, None),
-        5: ("EXPIRED", -70.0, -50.0), 6: ("OVER_BUDGET_AND_EXPIRED", None, None), 8: ("EXPIRED", -5.0, -5.0),
-    }
-    desired = spark.createDataFrame([(1, "a", False, "EXPIRED")], "id long, subscription_id string, active boolean, reason string")
-    chain = policy.chain_transitions(decided.select("subscription_id", "upload_id", "reason"), "upload_id", desired)
-    got = [(r["upload_id"], r["active"], r["reason"], r["previous_reason"]) for r in chain.orderBy("upload_id").collect()]
-    assert got == [
-        (1, True, None, "EXPIRED"), (2, False, "OVER_BUDGET", None), (4, True, None, "OVER_BUDGET"),
-        (5, False, "EXPIRED", None), (6, False, "OVER_BUDGET_AND_EXPIRED", "EXPIRED"), (8, False, "EXPIRED", "OVER_BUDGET_AND_EXPIRED"),
+    decided = replay._policy_steps(position | {"moment": u, "as_of": day, "total_cost": Decimal(cost)} for u, day, cost in steps)
+    assert [(r["moment"], r["active"], r["reason"], r["approval_adjustment"], r["allocation_adjustment"], r["notice"]) for r in decided] == [
+        (1, True, None, None, None, "subscription enabled"), (2, False, "OVER_BUDGET", None, None, "subscription disabled"),
+        (4, True, None, None, None, "subscription enabled"), (5, False, "EXPIRED", -70, -50, "subscription disabled"),
+        (6, False, "OVER_BUDGET_AND_EXPIRED", None, None, None), (8, False, "EXPIRED", -5, -5, None),
     ]
 
 

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from spendledger.functions.frames import latest_by
 from spendledger.operators import usage as ops
 from tests.builders import D, uploads, usage_lines
 
@@ -44,7 +45,7 @@ def test_monthly_upload_needs_lines_and_labels(spark):
         {"upload_id": 1, "subscription_id": "a", "date": D(2024, 4, 10), "total_cost": 1},
         {"upload_id": 3, "subscription_id": "a", "date": D(2024, 4, 11), "total_cost": 7},
     ])
-    verdicts = {r["upload_id"]: (r["accepted"], r["lines"]) for r in ops.monthly_upload_verdicts(ups, lines).collect()}
+    verdicts = {r["upload_id"]: (r["accepted"], r["lines"]) for r in ops.restatement_verdicts(ups, lines).collect()}
     assert verdicts == {2: (False, 0), 3: (False, 0)}
     assert _costs(ops.usage_store(ups, lines)) == [(D(2024, 4, 10), 1.0)]
 
@@ -88,32 +89,21 @@ def test_store_equals_a_sequential_replay(spark, request, name):
     assert Counter(zip(got.upload_id, got.id, got.date, got.total_cost.astype(str))) == expected
 
 
-def test_rollup_refresh_equals_full_totals_after_each_step(spark, odd):
+def test_totals_log_gives_the_totals_after_any_upload(spark, odd):
     ups = spark.read.parquet(f"{odd}/usage_uploads.parquet")
     lines = spark.read.parquet(f"{odd}/usage_lines.parquet")
+    log = ops.usage_totals_log(ops.usage_changes(ops.applied_uploads(ups, lines), lines)).cache()
     ids = sorted(r[0] for r in ops.distinct_uploads(ups).select("upload_id").collect())
-    cuts = [ids[len(ids) // 4], ids[len(ids) // 2], ids[-1]]
-    partials = ops.usage_month_partials(ops.usage_store(ups, lines).limit(0))
-    previous = None
-    for cut in cuts:
-        step_uploads = ups.filter(F.col("upload_id") <= cut)
-        step_lines = lines.filter(F.col("upload_id") <= cut)
-        if previous is not None:
-            step_uploads = step_uploads.filter(F.col("upload_id") > previous)
-            step_lines = step_lines.filter(F.col("upload_id") > previous)
-        store = ops.usage_store(ups, lines, through=cut)
-        months = ops.touched_months(ops.applied_uploads(step_uploads, step_lines), step_lines)
-        partials = ops.refresh_usage_rollup(partials, store, months).cache()
-        got = {r["subscription_id"]: tuple(r)[1:] for r in ops.rollup_totals(partials).collect()}
-        want = {r["subscription_id"]: tuple(r)[1:] for r in ops.usage_totals(store).collect()}
-        assert got == want
-        previous = cut
+    for cut in (ids[len(ids) // 4], ids[len(ids) // 2], ids[-1]):
+        got = latest_by(log.filter(F.col("upload_id") <= cut), "subscription_id", "upload_id", list(ops.TOTALS)).drop("upload_id")
+        want = ops.usage_totals(ops.usage_store(ups, lines, through=cut))
+        assert {tuple(r) for r in got.filter("first_usage IS NOT NULL").collect()} == {tuple(r) for r in want.collect()}
 
 
 def test_timeline_totals_match_the_store_at_each_upload(spark, odd):
     ups = spark.read.parquet(f"{odd}/usage_uploads.parquet")
     lines = spark.read.parquet(f"{odd}/usage_lines.parquet")
-    timeline = ops.usage_total_timeline(ups, lines).cache()
+    timeline = ops.usage_total_timeline(ops.usage_changes(ops.applied_uploads(ups, lines), lines)).cache()
     ids = sorted(r[0] for r in timeline.select("upload_id").distinct().collect())
     for u in [ids[3], ids[len(ids) // 2], ids[-1]]:
         after = {r["subscription_id"]: float(r["total_after"]) for r in timeline.filter(F.col("upload_id") == u).collect()}
