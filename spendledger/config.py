@@ -82,6 +82,17 @@ SUBJECT_PREFIXES = {
     NOTICE_PERSISTENCE: "Persistence change: ",
 }
 
+# Subjects of notices that are about no single subscription.
+GENERAL_SUBJECTS = {NOTICE_SUMMARY: "Daily summary", NOTICE_ABOLISHMENT: "Abolishment of subscriptions"}
+
+# What the extra information of a notice says, by type.
+DETAILS = {
+    NOTICE_TIME_BASED: "Days until the approved period ends: ",
+    NOTICE_OVERBUDGET: "Spend in percent of the allocation: ",
+    NOTICE_USAGE_ALERT: "Percentage of the allocation that has been spent: ",
+    NOTICE_ABOLISHMENT: "Retired subscriptions: ",
+}
+
 
 @dataclass(frozen=True)
 class LedgerSettings:

@@ -78,12 +78,10 @@ def zero_admin(df: DataFrame) -> DataFrame:
 
 
 def cut_to_subscriptions(df: DataFrame, sub_ids) -> DataFrame:
-    """Rows of the chosen subscriptions (None: every subscription); a table without subscription_id comes out empty.
+    """Rows of the chosen subscriptions; a table without subscription_id comes out empty.
 
-    A row whose subscription_id is null belongs to no subscription and is never kept.
+    None chooses all, and with them the rows that belong to no subscription.
     """
     if "subscription_id" not in df.columns:
         return df.limit(0)
-    if sub_ids is None:
-        return df.filter(F.col("subscription_id").isNotNull())
-    return df.filter(F.col("subscription_id").isin(list(sub_ids)))
+    return df if sub_ids is None else df.filter(F.col("subscription_id").isin(list(sub_ids)))

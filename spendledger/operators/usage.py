@@ -151,6 +151,39 @@ def usage_store(uploads: DataFrame, lines: DataFrame, through: int | None = None
     return keep_uncovered(kept, date_cover(applied))
 
 
+def double_counted_usage(store: DataFrame) -> DataFrame:
+    """Lines stored more than once (equal subscription, date and id), and what their older copies add to spend.
+
+    The copy of the latest upload is the current one, the dearest if there are several.
+    """
+    newest = F.max(F.struct("upload_id", "total_cost"))["total_cost"]
+    copies = store.groupBy("subscription_id", "date", "id").agg(
+        F.count(F.lit(1)).alias("copies"), F.count_distinct("upload_id").alias("uploads"),
+        F.sum("total_cost").cast("decimal(38,15)").alias("counted_cost"), newest.cast("decimal(38,15)").alias("current_cost"))
+    return copies.filter("copies > 1").withColumn("excess_cost", money.minus("counted_cost", "current_cost"))
+
+
+def withdrawal_effects(uploads: DataFrame, lines: DataFrame, upload_id: int) -> DataFrame:
+    """Per subscription and date, which lines go and come back if an upload had never been received.
+
+    One pass over the lines: each is judged by the latest upload that covers its
+    date, with and without the withdrawn one.
+    """
+    applied = applied_uploads(uploads, lines)
+    withdrawn = F.col("upload_id") == upload_id
+    covers = date_cover(applied).join(date_cover(applied.filter(~withdrawn)).withColumnRenamed("last_cover", "other_cover"), "date", "left")
+    stands = lambda cover: F.coalesce(F.col(cover), F.lit(-1)) <= F.col("upload_id")
+    judged = (
+        valid_usage_lines(lines).join(broadcast_bounded(applied.select("upload_id").distinct(), _upload_bound(uploads)), "upload_id", "left_semi")
+        .join(broadcast_bounded(covers, CALENDAR_DAYS), "date", "left")
+        .select("subscription_id", "date", "total_cost", withdrawn.alias("own"), stands("last_cover").alias("before"), (stands("other_cover") & ~withdrawn).alias("after"))
+    )
+    cost = lambda when: F.coalesce(F.sum(F.when(F.col(when), F.col("total_cost"))), money.zero()).cast("decimal(38,15)").alias(f"cost_{when}")
+    return judged.groupBy("subscription_id", "date").agg(
+        F.count_if(F.col("own") & F.col("before")).alias("lines_removed"), F.count_if(F.col("after") & ~F.col("before")).alias("lines_restored"),
+        cost("before"), cost("after")).filter("lines_removed > 0 OR lines_restored > 0")
+
+
 def replace_usage_range(store: DataFrame, batch_lines: DataFrame, start, end) -> DataFrame:
     """Drop stored rows of every subscription with ``start <= date <= end``, then append the batch.
 

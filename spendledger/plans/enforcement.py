@@ -66,10 +66,9 @@ def abolish_inactive_subscriptions(spark: SparkSession, folder: str, as_of=AS_OF
     """Nightly retirement: settle inactive subscriptions' ledgers to spend and mark them abolished.
 
     Writes the abolishment adjustments, the new registry, a report with one
-    row per inactive subscription and one abolishment notice to the admins.
-    The notice lists every inactive subscription: it has a row for each, all
-    under one notice id, and none when there is nothing to retire.  Returns
-    each subscription's abolished flag and whether it changed.
+    row per inactive subscription and one abolishment notice to the admins that
+    lists them all, or none when there is nothing to retire.  Returns each
+    subscription's abolished flag and whether it changed.
     """
     ledger = Ledger(spark, folder)
     as_of = as_date(as_of)
@@ -81,10 +80,11 @@ def abolish_inactive_subscriptions(spark: SparkSession, folder: str, as_of=AS_OF
     registry = policy.abolish_subscriptions(ledger.subscriptions, inactive)
     written = out.write(registry, "subscriptions")
     out.write(adjustments.drop("approved_from", "approved_to"), "abolishment_report")
-    notice = inactive.select(
-        F.lit(_top(ledger.notices) + 1).cast("long").alias("id"), "subscription_id", F.lit(202).alias("status"),
-        F.lit(NOTICE_ABOLISHMENT).alias("type"), F.lit(";".join(admins)).alias("recipients"),
-        F.lit(out.path("abolishment_report")).alias("extra_info"), F.lit(when).cast("timestamp").alias("time_created"),
+    listed = inactive.agg(F.array_join(F.array_sort(F.collect_list("subscription_id")), ", ").alias("extra_info")).filter("extra_info != ''")
+    notice = listed.select(
+        F.lit(_top(ledger.notices) + 1).cast("long").alias("id"), F.lit(None).cast("string").alias("subscription_id"), F.lit(202).alias("status"),
+        F.lit(NOTICE_ABOLISHMENT).alias("type"), F.lit(";".join(admins)).alias("recipients"), "extra_info",
+        F.lit(when).cast("timestamp").alias("time_created"),
     )
     out.append(notice, "notices_appended")
     return written.select("subscription_id", "abolished", "changed")

@@ -12,6 +12,7 @@ from spendledger.operators.summary import allocation_totals
 from spendledger.operators.usage import STORE_COLUMNS
 from spendledger.plans import replay
 from spendledger.plans.ledger import Ledger
+from spendledger.plans.usage import without_withdrawn
 from spendledger.sources.store import Store
 
 
@@ -55,7 +56,7 @@ def ingest_usage_uploads(spark: SparkSession, folder: str, store: Store | None =
     lines, and the tables of ``usage_side_tables``.  Returns the store as read back.
     """
     out = store or Store(spark, job="ingest-usage")
-    ledger = Ledger(spark, folder)
+    ledger = without_withdrawn(Ledger(spark, folder), out)
     stored = out.write(ledger.usage, "usage", partition_by=["month"])
     out.write(ops.quarantined_usage_lines(ledger.usage_lines), "usage_quarantine")
     changes = out.write(ledger.usage_changes, "usage_changes")

@@ -72,10 +72,9 @@ def record_notifications(spark: SparkSession, folder: str, store: Store | None =
     ones are logged, the rest dead-lettered.  Returns both, marked by ``outcome``.
     """
     ledger = Ledger(spark, folder)
-    attempts = ledger.notices.select(
-        "subscription_id", "type", F.col("type").alias("subject"),
-        F.split("recipients", ";").alias("recipients"), "extra_info",
-        F.lit(None).cast("string").alias("message"), F.lit(True).alias("deliverable"), "status",
+    attempts = alerts.with_text(ledger.notices, details.latest_names(ledger.status_reports)).select(
+        "subscription_id", "type", "subject", F.split("recipients", ";").alias("recipients"), "extra_info", "message",
+        F.lit(True).alias("deliverable"), "status",
     )
     logged, failed = alerts.record_notifications(attempts)
     out = store or Store(spark, job="record-notifications")
@@ -85,3 +84,14 @@ def record_notifications(spark: SparkSession, folder: str, store: Store | None =
         failed.select("subscription_id", "type", F.lit(None).cast("int").alias("status"), "recipients",
                       F.lit(None).cast("string").alias("extra_info"), F.lit("dead_letter").alias("outcome"))
     )
+
+
+def resend_failed_notices(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Every notice that could not be delivered, with recipients, subject and message; writes each as a mail file."""
+    ledger = Ledger(spark, folder)
+    out = store or Store(spark, job="resend-notices")
+    failed = out.write(alerts.failed_notices(ledger.notices, details.latest_names(ledger.status_reports)), "failed_notices")
+    # A line break in a name must not end the header.
+    headers = [F.lit("To: "), F.array_join("recipients", ", "), F.lit("\nSubject: "), F.regexp_replace("subject", r"[\r\n]+", " ")]
+    failed.select("id", F.concat(*headers, F.lit("\n\n"), "message")).write.partitionBy("id").text(out.path("mail"))
+    return failed

@@ -104,6 +104,34 @@ def spend_spikes(spark: SparkSession, folder: str, window: int = 21, factor="3")
     return spend.spend_spikes(Ledger(spark, folder).usage, window, factor)
 
 
+def audit_double_counted_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage lines that the store holds more than once, and the spend that they wrongly add."""
+    return ops.double_counted_usage(Ledger(spark, folder).usage)
+
+
+def withdraw_upload(spark: SparkSession, folder: str, upload_id: int | None = None, store: Store | None = None) -> DataFrame:
+    """Withdraw an upload (default the latest regular one) as if it had never arrived; returns whose usage changes.
+
+    Writes the usage store without it and adds it to ``withdrawn_uploads``, which
+    later ingests into the same store leave out.
+    """
+    ledger = Ledger(spark, folder)
+    upload_id = ledger.highest_upload(ops.REGULAR) if upload_id is None else upload_id
+    out = store or Store(spark, job="withdraw-upload")
+    out.append(spark.createDataFrame([(upload_id,)], "upload_id long"), "withdrawn_uploads")
+    out.write(without_withdrawn(ledger, out).usage, "usage", partition_by=["month"])
+    return ops.withdrawal_effects(ledger.usage_uploads, ledger.usage_lines, upload_id)
+
+
+def without_withdrawn(ledger: Ledger, store: Store) -> Ledger:
+    """The ledger without the uploads that were withdrawn from ``store``, and without their lines."""
+    if not store.exists("withdrawn_uploads"):
+        return ledger
+    withdrawn = store.read("withdrawn_uploads")
+    kept = {name: ledger.tables[name].join(withdrawn, "upload_id", "left_anti") for name in ("usage_uploads", "usage_lines")}
+    return Ledger(ledger.spark, ledger.folder, ledger.tables.replaced(**kept))
+
+
 def refresh_usage_rollup(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Per-subscription totals kept current after every upload; returns those after the last one.
 

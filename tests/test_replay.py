@@ -2,14 +2,17 @@
 
 import datetime as dt
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal, getcontext
 from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
 
+from spendledger.operators import usage as ops
 from spendledger.plans import replay, reports, usage
+from spendledger.plans.ledger import Ledger
+from spendledger.sources.store import Store
 
 TABLES = ["subscriptions", "usage_uploads", "usage_lines", "status_reports", "desired_states", "persistence_log", "approvals", "allocations",
           "funding_lines", "recoveries", "notices"]
@@ -105,6 +108,12 @@ def plain(odd):
     return Plain(odd)
 
 
+@pytest.fixture(scope="module")
+def restated(sf001):
+    """Tables with restatements of whole months that are applied."""
+    return Plain(sf001)
+
+
 def same(found, expected):
     found, expected = (sorted((tuple(r) for r in rows), key=repr) for rows in (found, expected))
     assert len(found) == len(expected) and [a for a, b in zip(found, expected) if a != b][:3] == [b for a, b in zip(found, expected) if a != b][:3]
@@ -115,15 +124,16 @@ def exact(value):
     return None if value is None else Decimal(value).quantize(Decimal("1e-15"))
 
 
-def test_usage_totals_log(spark, odd, plain):
+@pytest.mark.parametrize("tables, folder", [("plain", "odd"), ("restated", "sf001")])
+def test_usage_totals_log(spark, request, tables, folder):
     expected, before = [], {}
-    for upload, totals in plain.totals:
+    for upload, totals in request.getfixturevalue(tables).totals:
         for sub in before.keys() | totals.keys():
             if before.get(sub) != totals.get(sub):
                 now = totals.get(sub)
                 expected.append((upload["upload_id"], sub, *(now[:2] if now else (None, None)), *(map(exact, now[2:]) if now else (None,) * 3)))
         before = totals
-    same(usage.usage_totals_log(spark, odd).collect(), expected)
+    same(usage.usage_totals_log(spark, request.getfixturevalue(folder)).collect(), expected)
 
 
 def test_usage_policy_per_upload(spark, odd, plain):
@@ -248,3 +258,35 @@ def test_spend_spikes(spark, odd, plain):
                 expected.append((sub, dates[i], exact(spent[dates[i]]), exact(usual), exact(spent[dates[i]] - usual)))
     assert expected
     same(usage.spend_spikes(spark, odd, window=5, factor=2).collect(), expected)
+
+
+def test_double_counted_usage(spark, odd, plain):
+    copies = defaultdict(list)
+    for row in plain.store:
+        copies[row["subscription_id"], row["date"], row["id"]].append((row["upload_id"], row["total_cost"]))
+    expected = [(*key, len(rows), len({u for u, _ in rows}), exact(sum(c for _, c in rows)), exact(max(rows)[1]), exact(sum(c for _, c in rows) - max(rows)[1]))
+                for key, rows in copies.items() if len(rows) > 1]
+    assert expected
+    same(usage.audit_double_counted_usage(spark, odd).collect(), expected)
+
+
+def test_withdrawn_uploads(spark, sf001, restated, tmp_path):
+    """A restatement is withdrawn, and later ingests leave it out."""
+    withdrawn = max(u["upload_id"] for u in restated.uploads if u["kind"] == "monthly" and u["upload_id"] in restated.applied)
+    uploads, lines = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("usage_uploads", "usage_lines"))
+    columns = ["upload_id", "subscription_id", "date", "id", "total_cost"]
+    after = Counter(tuple(r) for r in ops.usage_store(uploads.filter(f"upload_id != {withdrawn}"), lines.filter(f"upload_id != {withdrawn}")).select(columns).collect())
+    before = Counter(tuple(row[c] for c in columns) for row in restated.store)
+    days = defaultdict(lambda: [0, 0, Decimal(0), Decimal(0)])
+    for place, rows in ((0, before - after), (1, after - before)):
+        for row, n in rows.items():
+            days[row[1], row[2]][place] += n
+    for place, rows in ((2, before), (3, after)):
+        for row, n in rows.items():
+            if (row[1], row[2]) in days:
+                days[row[1], row[2]][place] += n * row[4]
+    store = Store(spark, root=str(tmp_path / "store"))
+    assert days
+    same(usage.withdraw_upload(spark, sf001, withdrawn, store).collect(), [(*key, *v[:2], exact(v[2]), exact(v[3])) for key, v in days.items()])
+    assert Counter(tuple(r) for r in store.read("usage").select(columns).collect()) == after
+    assert usage.without_withdrawn(Ledger(spark, sf001), store).usage.count() == sum(after.values())

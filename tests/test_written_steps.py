@@ -4,8 +4,9 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
-from spendledger.operators import spend
+from spendledger.operators import alerts, spend
 from spendledger.plans import enforcement, summary
+from spendledger.plans import notices as plans_notices
 from spendledger.sources.store import Store
 from tests.builders import D, money, usage_lines
 
@@ -27,8 +28,8 @@ def test_one_abolishment_notice_lists_every_retired_subscription(spark, odd):
     # Late enough for some disabled subscriptions to be inactive.
     changed = enforcement.abolish_inactive_subscriptions(spark, odd, as_of=dt.date(2027, 1, 1), store=store).filter("changed")
     notice = store.read("notices_appended").collect()
-    assert notice and len({r["id"] for r in notice}) == 1
-    assert sorted(r["subscription_id"] for r in notice) == sorted({r["subscription_id"] for r in changed.collect()})
+    assert len(notice) == 1 and notice[0]["subscription_id"] is None
+    assert notice[0]["extra_info"].split(", ") == sorted(r["subscription_id"] for r in changed.collect())
 
 
 def test_forecast_keeps_funded_subscriptions_without_usage(spark):
@@ -46,3 +47,24 @@ def test_forecast_gives_no_day_past_the_calendar(spark):
     allocated = spark.createDataFrame([("a", money(5000))], "subscription_id string, allocated decimal(38,15)")
     row = spend.month_end_forecast(store, allocated, D(2026, 3, 31)).first()
     assert row["daily_rate"] > 0 and row["exhaustion_date"] is None
+
+
+def test_failed_notices_are_ready_to_send(spark):
+    """Made-up notices: delivered, failed with an odd address list, without a name, and about no subscription."""
+    schema = "id long, subscription_id string, status int, type string, recipients string, extra_info string"
+    log = spark.createDataFrame([
+        (1, "a", 202, "overbudget", "x@example.org", "120"), (2, "a", 500, "overbudget", "x@example.org;;y@example.org", "120"),
+        (3, "b", 400, "time-based", "", "-3"), (4, None, 500, "summary", "z@example.org", None), (5, "c", 500, "other", "z@example.org", None)], schema)
+    names = spark.createDataFrame([("a", "Alpha"), ("b", "")], "subscription_id string, display_name string")
+    found = {r["id"]: r for r in alerts.failed_notices(log, names).collect()}
+    assert {i: r["subject"] for i, r in found.items()} == {2: "Over budget: Alpha", 3: "Expiry reminder: b", 4: "Daily summary", 5: "other: c"}
+    assert found[2]["recipients"] == ["x@example.org", "y@example.org"] and found[3]["recipients"] == []
+    assert "120" in found[2]["message"] and "-3" in found[3]["message"] and all(r["message"] for r in found.values())
+
+
+def test_every_failed_notice_gets_a_mail_file(spark, odd):
+    store = Store(spark, root=tempfile.mkdtemp(prefix="mail-"))
+    failed = plans_notices.resend_failed_notices(spark, odd, store=store).count()
+    assert failed == spark.read.parquet(f"{odd}/notices.parquet").filter("status != 202").count()
+    files = spark.read.text(store.path("mail"), wholetext=True).collect()
+    assert len(files) == failed and all(r["value"].startswith("To: ") and "\nSubject: " in r["value"] for r in files)
