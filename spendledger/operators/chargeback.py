@@ -125,3 +125,9 @@ def _corrections(rows: Iterator[dict]) -> Iterator[dict]:
                 line["remaining"] -= amount
                 if amount:
                     yield {"finance_id": line["id"], "month": month["month"], "finance_code": line["finance_code"], "amount": amount}
+
+
+def posted_charges(recoveries: DataFrame) -> DataFrame:
+    """Number and exact sum of the given charges by finance code and month."""
+    return recoveries.groupBy("finance_code", "month").agg(
+        F.count(F.lit(1)).alias("charges"), F.sum("amount").cast("decimal(38,15)").alias("amount"))

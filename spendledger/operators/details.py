@@ -115,6 +115,35 @@ def role_changes(log: DataFrame) -> DataFrame:
     return diff.filter((F.size("added") > 0) | (F.size("removed") > 0))
 
 
+HOLDING = ["principal_id", "role_name", "scope"]
+
+
+def access_history(log: DataFrame) -> DataFrame:
+    """Who held which role in which scope, from the first report that lists it to the next one that doesn't.
+
+    ``log`` is the details log: reports that repeat the one before them neither
+    begin nor end a period.  A role that is lost and regained has two periods;
+    an empty list entry is no role.
+    """
+    reports = Window.partitionBy("subscription_id").orderBy("report_id")
+    chained = log.withColumns({"previous": F.lag("report_id").over(reports), "next_at": F.lead("received_at").over(reports)})
+    # Spark would apply windows of the same select to the single roles.
+    listed = chained.select(
+        "subscription_id", "report_id", "received_at", "previous", "next_at", F.posexplode("role_assignments").alias("place", "role")
+    ).filter(F.col("role").isNotNull()).select("*", *[F.col("role")[c].alias(c) for c in HOLDING])
+    holding = Window.partitionBy("subscription_id", *HOLDING).orderBy("report_id", "place")
+    before = F.lag("report_id").over(holding)
+    # A report may list a holding twice.
+    goes_on = F.coalesce((before == F.col("report_id")) | (before == F.col("previous")), F.lit(False))
+    periods = listed.withColumn("starts", F.when(~goes_on, F.col("report_id")))
+    periods = periods.withColumn("from_report_id", F.last("starts", ignorenulls=True).over(holding))
+    latest = F.max_by(F.struct("next_at", "role"), F.struct("report_id", -F.col("place")))
+    return periods.groupBy("subscription_id", *HOLDING, "from_report_id").agg(
+        F.min_by("received_at", "report_id").alias("held_from"), latest.alias("last")
+    ).select("subscription_id", *HOLDING, "from_report_id", "held_from", F.col("last.next_at").alias("held_until"),
+             F.col("last.role.display_name").alias("display_name"), F.col("last.role.mail").alias("mail"))
+
+
 def notification_recipients(subscriptions: DataFrame, reports: DataFrame, notifiable_roles) -> DataFrame:
     """Mail of current roles that are notifiable and scoped to the subscription, in list order."""
     roles = F.array(*[F.lit(r) for r in notifiable_roles]) if notifiable_roles else F.array().cast("array<string>")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendledger.config import NOTICE_SUMMARY
@@ -19,10 +21,15 @@ def digest_cursor(notices: DataFrame, as_of) -> DataFrame:
     return last.select(F.coalesce("last", at - F.expr("INTERVAL 24 HOURS")).alias("since"))
 
 
+def registered_since(subscriptions: DataFrame, summary: DataFrame, since) -> DataFrame:
+    """Whole summary rows of subscriptions registered after ``since``."""
+    fresh = subscriptions.filter(F.col("time_created") > F.lit(since)).select("subscription_id")
+    return summary.join(fresh, "subscription_id", "left_semi")
+
+
 def new_subscriptions(subscriptions: DataFrame, summary: DataFrame, since) -> DataFrame:
     """Summaries of subscriptions registered after ``since``."""
-    fresh = subscriptions.filter(F.col("time_created") > F.lit(since)).select("subscription_id")
-    return summary.join(fresh, "subscription_id", "left_semi").select(
+    return registered_since(subscriptions, summary, since).select(
         "subscription_id", "name", "status", "approved", "allocated", "total_cost"
     )
 
@@ -87,6 +94,41 @@ def finance_entries(funding: DataFrame, log: DataFrame, since) -> DataFrame:
     )
 
 
+# Forms of moments and amounts in payloads; JSON leaves out nothing that is missing.
+_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'", "dateFormat": "yyyy-MM-dd", "timeZone": "UTC", "ignoreNullFields": "false"}
+
+
+def _amount_text(amount: Column | str) -> Column:
+    return money.round_half_even(amount).cast("decimal(38,2)").cast("string")
+
+
+def digest_payloads(new: DataFrame, changes: DataFrame, budget: DataFrame, sent: DataFrame, finance: DataFrame) -> DataFrame:
+    """One JSON object of fixed form for every section and subscription.
+
+    ``new`` holds summary rows and ``budget`` also needs the subscription's
+    ``state``; the others are the sections as they are.  Amounts are texts with
+    two decimals, moments are UTC to the second, and missing values are null.
+    """
+    def section(rows: DataFrame, name: str, *fields: Column | str) -> DataFrame:
+        return rows.select(F.lit(name).alias("section"), "subscription_id", F.to_json(F.struct(*fields), _JSON).alias("payload"))
+
+    def listed(rows: DataFrame, name: str, *fields: Column | str) -> DataFrame:
+        """Each subscription's rows as one list in id order, its ids left out."""
+        entries = F.array_sort(F.collect_list(F.struct("id", F.struct(*fields).alias("entry"))))
+        return rows.groupBy("subscription_id", "name").agg(F.transform(entries, lambda row: row["entry"]).alias(name))
+
+    amounts = lambda name: F.transform(name, _amount_text)
+    return reduce(DataFrame.unionByName, [
+        section(new, "new_subscriptions", "name", "status", "approved_from", "approved_to",
+                _amount_text("approved").alias("approved"), _amount_text("allocated").alias("allocated")),
+        section(changes, "status_changes", "old_name", "new_name", "old_state", "new_state"),
+        section(budget, "budget_changes", "name", "state", amounts("approval_amounts").alias("approvals"),
+                amounts("allocation_amounts").alias("allocations")),
+        section(listed(sent, "emails_sent", "type", "time_created", "extra_info"), "notifications", "name", "emails_sent"),
+        section(listed(finance, "finance_entry", "time_created", _amount_text("amount").alias("amount")), "finance", "name", "finance_entry"),
+    ])
+
+
 def daily_digest(new: DataFrame, changes: DataFrame, budget: DataFrame, sent: DataFrame, finance: DataFrame) -> DataFrame:
     """All sections in long format: one row per (section, subscription) with a count and JSON payload."""
     def per_sub(df: DataFrame, section: str, cols: list[str]) -> DataFrame:

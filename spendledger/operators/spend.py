@@ -232,3 +232,42 @@ def spend_spikes(store: DataFrame, window: int = 21, factor="3") -> DataFrame:
     times = F.col("usual").cast("decimal(32,15)") * F.lit(Decimal(str(factor)))
     return judged.withColumn("usual", usual).filter(F.col("spend") > times).select(
         "subscription_id", "date", "spend", "usual", money.minus("spend", "usual").alias("excess"))
+
+
+def showback_by_tag(store: DataFrame, tag: str) -> DataFrame:
+    """Each subscription's monthly spend by the project its lines name under ``tag``, with untagged spend shared out.
+
+    Keys and values count in lower case without blanks around them; of several
+    values for a key the first in code point order counts.  What carries no tag
+    is shared among projects in proportion to what they spent, or stays on a row
+    without a project when none has spent anything.
+    """
+    plain = lambda text: F.lower(F.trim(text))
+    named = F.filter(F.map_entries("tags"), lambda entry: (plain(entry["key"]) == plain(F.lit(tag))) & (plain(entry["value"]) != ""))
+    project = F.array_min(F.transform(named, lambda entry: plain(entry["value"])))
+    spent = store.groupBy("subscription_id", month_start("date").alias("month"), project.alias("project")).agg(money.sum_or_zero("total_cost").alias("own"))
+    month = Window.partitionBy("subscription_id", "month")
+    tagged = F.col("project").isNotNull()
+    paying = tagged & (F.col("own") > 0)
+    both = spent.withColumns({
+        "base": F.sum(F.when(paying, F.col("own"))).over(month), "untagged": F.coalesce(F.sum(F.when(~tagged, F.col("own"))).over(month), money.zero())})
+    share = F.when(paying, F.col("untagged").cast("double") * (F.col("own").cast("double") / F.col("base").cast("double")))
+    return both.filter(tagged | F.col("base").isNull()).select(
+        "subscription_id", "month", "project", F.when(tagged, F.col("own")).otherwise(money.zero()).alias("own_cost"),
+        F.when(tagged, F.coalesce(share, F.lit(0.0))).otherwise(F.col("untagged").cast("double")).alias("shared_cost"))
+
+
+def spend_up_to(questions: DataFrame, store: DataFrame) -> DataFrame:
+    """Add ``spent``, the subscription's whole spend dated up to ``day``, to every question.
+
+    Days with spend and questions are sorted together, so one running sum answers
+    them all without a join over ranges of dates.
+    """
+    own = [c for c in questions.columns if c not in ("subscription_id", "day")]
+    daily = store.join(questions.select("subscription_id").distinct(), "subscription_id", "left_semi").groupBy(
+        "subscription_id", F.col("date").alias("day")).agg(money.sum_or_zero("total_cost").alias("cost"))
+    asked = questions.select("subscription_id", "day", F.struct(F.lit(True).alias("asked"), *own).alias("question"))
+    # By default a window takes in all rows of the same day.
+    upto = Window.partitionBy("subscription_id").orderBy("day")
+    answered = daily.unionByName(asked, allowMissingColumns=True).withColumn("spent", F.coalesce(F.sum("cost").over(upto), money.zero()).cast("decimal(38,15)"))
+    return answered.filter(F.col("question").isNotNull()).select("subscription_id", "day", "spent", *[F.col("question")[c].alias(c) for c in own])

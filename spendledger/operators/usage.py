@@ -307,24 +307,32 @@ def covering_uploads(applied: DataFrame) -> DataFrame:
 AMOUNTS = ("cost", "amortised_cost", "total_cost")
 
 
-def usage_changes(applied: DataFrame, lines: DataFrame) -> DataFrame:
-    """What each applied upload (``at``) adds to and takes from the stored amounts of a subscription and date.
+def line_lifetimes(applied: DataFrame, lines: DataFrame, *keys: Column | str, amounts=AMOUNTS) -> DataFrame:
+    """Sums of an applied upload's lines by ``keys`` and date, and the upload that ends their time in the store.
 
     A stored line lives from its upload until the next applied upload whose range
-    covers its date, so nothing outside a date's own lines matters for it.
-    ``spans`` counts the uploads whose lines begin or cease to be stored, and
-    ``carried`` says whether the upload has lines of its own there.  Lines are
-    summed first, so a subscription with many lines costs no more than one with few.
+    covers its date (``ended_by``, null if none), so nothing outside a date's own
+    lines matters for it.
     """
     daily = (
         valid_usage_lines(lines)
         .join(applied.select("upload_id").distinct(), "upload_id", "left_semi")
-        .groupBy("subscription_id", "upload_id", "date")
-        .agg(*[money.sum_or_zero(c).alias(c) for c in AMOUNTS])
+        .groupBy(*keys, "upload_id", "date")
+        .agg(*[money.sum_or_zero(c).alias(c) for c in amounts])
     )
     # One row per covered calendar day.
     later = F.filter(F.coalesce("covers", F.array().cast("array<bigint>")), lambda x: x > F.col("upload_id"))
-    spans = daily.join(broadcast_bounded(covering_uploads(applied), CALENDAR_DAYS), "date", "left").withColumn("ended_by", F.array_min(later))
+    return daily.join(broadcast_bounded(covering_uploads(applied), CALENDAR_DAYS), "date", "left").withColumn("ended_by", F.array_min(later)).drop("covers")
+
+
+def usage_changes(applied: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each applied upload (``at``) adds to and takes from the stored amounts of a subscription and date.
+
+    ``spans`` counts the uploads whose lines begin or cease to be stored, and
+    ``carried`` says whether the upload has lines of its own there.  Lines are
+    summed first, so a subscription with many lines costs no more than one with few.
+    """
+    spans = line_lifetimes(applied, lines, "subscription_id")
     keys = ["subscription_id", "date"]
     started = spans.select(*keys, F.col("upload_id").alias("at"), F.lit(1).alias("spans"), F.lit(True).alias("carried"), *AMOUNTS)
     ended = spans.filter(F.col("ended_by").isNotNull()).select(
@@ -333,6 +341,24 @@ def usage_changes(applied: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("spans").alias("spans"), F.max("carried").alias("carried"), *[F.sum(c).cast("decimal(38,15)").alias(c) for c in AMOUNTS])
 
 
+def restated_resources(applied: DataFrame, lines: DataFrame) -> DataFrame:
+    """The resources whose cost each accepted monthly upload changed, with what it deleted and what it put in place.
+
+    Resources are told apart whatever their letter case; lines that name none
+    count as one resource of their subscription.
+    """
+    spans = line_lifetimes(applied, lines, "subscription_id", F.lower("resource_id").alias("resource_id"), amounts=["total_cost"])
+    cost = F.col("total_cost")
+    sides = F.array(
+        F.struct(F.col("upload_id"), money.zero().alias("old_cost"), cost.alias("new_cost")),
+        F.struct(F.col("ended_by").alias("upload_id"), cost.alias("old_cost"), money.zero().alias("new_cost")))
+    monthly = applied.filter(F.col("kind") == MONTHLY).select("upload_id").distinct()
+    restated = spans.select("subscription_id", "resource_id", F.explode(sides).alias("side")).select("subscription_id", "resource_id", "side.*")
+    return restated.join(monthly, "upload_id", "left_semi").groupBy("upload_id", "subscription_id", "resource_id").agg(
+        money.sum_or_zero("old_cost").alias("old_cost"), money.sum_or_zero("new_cost").alias("new_cost")
+    ).filter("old_cost != new_cost").withColumn("change", money.minus("new_cost", "old_cost"))
+
+
 def carried_subscriptions(changes: DataFrame) -> DataFrame:
     """Which subscriptions the lines of each applied upload are about."""
     return changes.filter("carried").select(F.col("at").alias("upload_id"), "subscription_id").distinct()

@@ -72,3 +72,18 @@ def daily_digest(spark: SparkSession, folder: str, as_of=DIGEST_TIME, store: Sto
     )
     out.append(assign_ids(notice, top, ["type"]), "notices_appended")
     return written
+
+
+def digest_payloads(spark: SparkSession, folder: str, as_of=DIGEST_TIME) -> DataFrame:
+    """The digest since the previous one as JSON objects of fixed form, ready for a mail template; logs nothing."""
+    ledger = Ledger(spark, folder)
+    since = digest.digest_cursor(ledger.notices, as_timestamp(as_of)).first()["since"]
+    latest = details.latest_report(ledger.status_reports)
+    budget = digest.budget_changes(ledger.subscriptions, ledger.approvals, ledger.allocations, latest, since)
+    return digest.digest_payloads(
+        digest.registered_since(ledger.subscriptions, ledger.summary, since),
+        digest.status_changes(ledger.subscriptions, ledger.details_log, since),
+        budget.join(latest.select("subscription_id", "state"), "subscription_id", "left"),
+        digest.notifications(ledger.notices, ledger.details_log, since),
+        digest.finance_entries(ledger.funding_lines, ledger.details_log, since),
+    )

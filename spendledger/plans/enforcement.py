@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendledger.config import DEFAULT_SETTINGS, LEDGER_CURRENCY, NOTICE_ABOLISHMENT, as_date
 from spendledger.functions.frames import assign_ids
-from spendledger.operators import policy
+from spendledger.operators import enforcement, policy
 from spendledger.plans.ledger import Ledger
 from spendledger.sources.store import Store
 
@@ -88,3 +88,9 @@ def abolish_inactive_subscriptions(spark: SparkSession, folder: str, as_of=AS_OF
     )
     out.append(notice, "notices_appended")
     return written.select("subscription_id", "abolished", "changed")
+
+
+def enforcement_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long subscriptions kept running after they were to be switched off, and what that cost."""
+    ledger = Ledger(spark, folder)
+    return enforcement.enforcement_lag(ledger.desired_states, ledger.status_reports, ledger.usage)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendledger.config import as_date
+from spendledger.config import as_date, as_timestamp
 from spendledger.functions.frames import assign_ids
 from spendledger.operators import chargeback, details, reports
 from spendledger.plans.ledger import Ledger
@@ -33,32 +34,37 @@ def close_recovery_months(spark: SparkSession, folder: str, first=dt.date(2026,
     """
     ledger = Ledger(spark, folder)
     first, last, as_of = as_date(first), as_date(last), as_date(as_of)
-    last_closed = ledger.recoveries.agg(F.max("month")).first()[0]
     shared_folder(spark)
-    if not chargeback.run_is_valid(last_closed, first, last, as_of):
+    if not _run_is_valid(ledger, first, last, as_of):
         empty = chargeback.charge_month(ledger.usage, ledger.funding_lines, ledger.recoveries, first)
         return empty.limit(0)
-    store_usage = ledger.usage.select("subscription_id", "date", "month", "total_cost")
-    charged = ledger.recoveries.select("finance_id", "amount")
+    run = _charge_months(ledger, ledger.recoveries, first, last)
+    out = store or Store(spark, job="close-recovery")
+    out.append(_new_recoveries(ledger, run, admin), "recoveries_appended", partition_by=["month"])
+    _log_closed(out, first, last, admin)
+    return run
+
+
+def _run_is_valid(ledger: Ledger, first: dt.date, last: dt.date, as_of: dt.date) -> bool:
+    return chargeback.run_is_valid(ledger.recoveries.agg(F.max("month")).first()[0], first, last, as_of)
+
+
+def _charge_months(ledger: Ledger, recoveries: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The charges of consecutive months, each seeing what ``recoveries`` and the months before it left of the caps."""
+    usage = ledger.usage.select("subscription_id", "date", "month", "total_cost")
+    charged = recoveries.select("finance_id", "amount")
     months = []
     for month in chargeback.month_run(first, last):
-        charges = chargeback.charge_month(store_usage, ledger.funding_lines, charged, month).checkpoint()
+        charges = chargeback.charge_month(usage, ledger.funding_lines, charged, month).checkpoint()
         months.append(charges)
         charged = charged.unionByName(charges.select("finance_id", "amount"))
-    run = months[0]
-    for charges in months[1:]:
-        run = run.unionByName(charges)
-    out = store or Store(spark, job="close-recovery")
-    _append_charges(ledger, run, admin, out)
-    log = spark.createDataFrame([(m, admin) for m in chargeback.month_run(first, last)], "month date, admin string")
-    out.append(log.withColumn("time_created", F.current_timestamp()), "cost_recovery_log")
-    return run
+    return reduce(DataFrame.unionByName, months)
 
 
-def _append_charges(ledger: Ledger, charges: DataFrame, admin: str, out: Store) -> None:
-    """Append charges to the recoveries, with ids after the highest one there."""
+def _new_recoveries(ledger: Ledger, charges: DataFrame, admin: str) -> DataFrame:
+    """Charges as recoveries rows not posted yet, with ids after the highest one there."""
     top = ledger.recoveries.agg(F.max("id")).first()[0] or 0
-    rows = assign_ids(
+    return assign_ids(
         charges.select(
             "finance_id", "subscription_id", "month", "finance_code", F.col("amount").cast("decimal(28,15)").alias("amount"),
             F.lit(None).cast("timestamp").alias("date_recovered"), F.lit(admin).alias("admin"),
@@ -66,7 +72,11 @@ def _append_charges(ledger: Ledger, charges: DataFrame, admin: str, out: Store)
         ),
         top, ["month", "subscription_id", "finance_id"],
     )
-    out.append(rows, "recoveries_appended", partition_by=["month"])
+
+
+def _log_closed(out: Store, first: dt.date, last: dt.date, admin: str) -> None:
+    log = out.spark.createDataFrame([(m, admin) for m in chargeback.month_run(first, last)], "month date, admin string")
+    out.append(log.withColumn("time_created", F.current_timestamp()), "cost_recovery_log")
 
 
 def true_up_recoveries(spark: SparkSession, folder: str, admin: str = "cost-recovery", store: Store | None = None) -> DataFrame:
@@ -74,10 +84,38 @@ def true_up_recoveries(spark: SparkSession, folder: str, admin: str = "cost-reco
     ledger = Ledger(spark, folder)
     out = store or Store(spark, job="true-up")
     corrections = out.write(chargeback.true_up(ledger.usage, ledger.funding_lines, ledger.recoveries), "corrections")
-    _append_charges(ledger, corrections, admin, out)
+    out.append(_new_recoveries(ledger, corrections, admin), "recoveries_appended", partition_by=["month"])
     return corrections
 
 
+def month_end_run(spark: SparkSession, folder: str, first=dt.date(2026, 1, 1), last=dt.date(2026, 3, 1), as_of=dt.date(2026, 4, 1),
+                  admin: str = "cost-recovery", store: Store | None = None) -> DataFrame:
+    """Correct restated months, close the months due and post everything outstanding; returns what each finance code owes by month.
+
+    Writes the recoveries as they are afterwards, with the corrections, then the
+    charges added and all of them posted, and logs the closed months.  A run that
+    fails the sequence check gives no rows and writes nothing.
+    """
+    ledger = Ledger(spark, folder)
+    first, last, as_of = as_date(first), as_date(last), as_date(as_of)
+    shared_folder(spark)
+    if not _run_is_valid(ledger, first, last, as_of):
+        return chargeback.posted_charges(ledger.recoveries.limit(0))
+    corrections = chargeback.true_up(ledger.usage, ledger.funding_lines, ledger.recoveries).checkpoint()
+    caps_used = ledger.recoveries.select("finance_id", "amount").unionByName(corrections.select("finance_id", "amount"))
+    # Corrections are of months before the run, so they get the lower ids.
+    added = _new_recoveries(ledger, corrections.unionByName(_charge_months(ledger, caps_used, first, last)), admin)
+    out = store or Store(spark, job="month-end")
+    outstanding = F.col("date_recovered").isNull()
+    posted_at = F.lit(as_timestamp(as_of.isoformat()))
+    recoveries = ledger.recoveries.unionByName(added, allowMissingColumns=True).withColumns({
+        "date_recovered": F.coalesce("date_recovered", posted_at),
+        "time_updated": F.when(outstanding, F.current_timestamp()).otherwise(F.col("time_updated"))})
+    out.write(recoveries, "recoveries", partition_by=["month"])
+    _log_closed(out, first, last, admin)
+    return chargeback.posted_charges(ledger.recoveries.unionByName(added, allowMissingColumns=True).filter(outstanding))
+
+
 def recovery_export(spark: SparkSession, folder: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Charges in a recovery period with each subscription's latest name."""
     ledger = Ledger(spark, folder)

@@ -109,6 +109,17 @@ def audit_double_counted_usage(spark: SparkSession, folder: str) -> DataFrame:
     return ops.double_counted_usage(Ledger(spark, folder).usage)
 
 
+def explain_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Which resources changed a subscription's spend each time a monthly upload restated it."""
+    ledger = Ledger(spark, folder)
+    return ops.restated_resources(ledger.applied, ledger.usage_lines)
+
+
+def showback_by_tag(spark: SparkSession, folder: str, tag: str = "project") -> DataFrame:
+    """Each subscription's monthly spend by project, untagged spend shared out among them."""
+    return spend.showback_by_tag(Ledger(spark, folder).usage, tag)
+
+
 def withdraw_upload(spark: SparkSession, folder: str, upload_id: int | None = None, store: Store | None = None) -> DataFrame:
     """Withdraw an upload (default the latest regular one) as if it had never arrived; returns whose usage changes.
 
