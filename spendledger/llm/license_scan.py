@@ -34,6 +34,20 @@ _GNU = [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1
 _GNU_PROGRAM = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
                 "Public License as published by the Free Software Foundation, ")
 
+# The conditions of the BSD licenses, which add clauses to the same two.
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission.")
+_BSD_ADVERTISING = ("3. All advertising materials mentioning features or use of this software must display the following "
+                    "acknowledgement: This product includes software developed by the copyright holder.")
+
+# What the Creative Commons licenses ask for, by the letters of their identifiers.
+_CREATIVE_COMMONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+
 # Notices by which texts state their license, by SPDX identifier.  "BSD License" alone is none: it may be any of several.
 LICENSE_NOTICES = [
     *(("Apache-2.0", f"Licensed under the Apache License{version}.") for version in (", Version 2.0", ", Version 2", " 2.0", " v2.0")),
@@ -46,11 +60,11 @@ LICENSE_NOTICES = [
             "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"),
+    ("BSD-2-Clause", _BSD), ("BSD-3-Clause", f"{_BSD} 3. {_BSD_NAMES}"), ("BSD-4-Clause", f"{_BSD} {_BSD_ADVERTISING} 4. {_BSD_NAMES}"),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("ISC", "Released under the ISC License."),
+    ("MIT-0", "Released under the MIT No Attribution License."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     *((f"{gnu}{kind}", f"This work is licensed under the GNU {name}General Public License, {word}{version}{later}.")
       for gnu, name, version in _GNU for word in ("version ", "v")
@@ -65,11 +79,16 @@ LICENSE_NOTICES = [
     ("EPL-2.0", "Licensed under the Eclipse Public License 2.0."),
     *((f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.")
       for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("4.0", "3.0")),
+    *((f"CC-{kind}-{version}", f"Creative Commons {'-'.join(_CREATIVE_COMMONS[part] for part in kind.split('-'))} {version}")
+      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("4.0", "3.0")),
     ("CC0-1.0", "Licensed under CC0 1.0."),
 ]
+# Source files name their license by its identifier alone.
+LICENSE_NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in LICENSE_NOTICES)]
 
-# What names a license or its version in a notice.
-_NAMING = re.compile(r"(?:\b[A-Z0-9][\w-]* )+License\b(?:,? (?:[Vv]ersion |v\. |v)?\d[\d.]*)?"
+# What names a license or its version in a notice, or tells it from others that share most of its text.
+_NAMING = re.compile(r"\bSPDX-License-Identifier: \S+|\bCreative Commons [\w-]+ \d[\d.]*|\bendorse or promote products\b|\badvertising materials\b"
+                     r"|(?:\b[A-Z0-9][\w-]* )+License\b(?:,? (?:[Vv]ersion |v\. |v)?\d[\d.]*)?"
                      r"|\bCC[\w -]*\d[\d.]*|\b[Vv]ersion \d[\d.]*|\bor later\b|\bany later version\b")
 _WORD = re.compile(r"[a-zA-Z0-9\x80-\U0010ffff]+")
 

@@ -168,6 +168,30 @@ def test_licenses_differ_by_name_and_version(spark):
     assert {r.text: [m.license for m in r.licenses] for r in found} == want
 
 
+def test_whole_license_texts_differ_by_their_clauses(spark):
+    """License files whose holders and wordings vary; the holders are invented."""
+    head = ("Copyright (c) 2020, Example Labs\nRedistribution and use in source and binary forms, with or without\nmodification, are "
+            "permitted provided that the following conditions are met:\n\n* Redistributions of source code must retain the above copyright "
+            "notice, this\n  list of conditions and the following disclaimer.\n\n* Redistributions in binary form must reproduce the above "
+            "copyright notice,\n  this list of conditions and the following disclaimer in the documentation\n  and/or other materials provided "
+            "with the distribution.\n\n")
+    tail = ('THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT '
+            "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.")
+    names = "* Neither the name of Example Labs nor the names of its\n  contributors may be used to endorse or promote products derived from\n  this software without specific prior written permission.\n\n"
+    author = "* The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.\n\n"
+    advertising = "* All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by Example Labs.\n\n"
+    want = {
+        head + tail: ["BSD-2-Clause"], head + names + tail: ["BSD-3-Clause"], head + author + tail: ["BSD-3-Clause"],
+        head + advertising + names + tail: ["BSD-4-Clause"],
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": ["Apache-2.0"], "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"], "SPDX-License-Identifier: Apache-1.1": [],
+        "licensed under a Creative Commons Attribution 4.0 International License": ["CC-BY-4.0"],
+        "the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported license": ["CC-BY-NC-SA-3.0"],
+    }
+    found = scan_licenses(spark.createDataFrame([(t,) for t in want], "text string"), LICENSE_NOTICES).collect()
+    assert {r.text: [m.license for m in r.licenses] for r in found} == want
+
+
 def test_shards(spark, docs, texts, nothing, tmp_path):
     many = docs.unionByName(docs).unionByName(docs.filter("doc_id = 2"))
     write_shards(spark, many, f"{tmp_path}/shards", 1000)
