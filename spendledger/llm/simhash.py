@@ -21,11 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendledger.llm.components import components
-from spendledger.llm.tables import Steps, corpus_table
+from spendledger.llm.tables import Steps, corpus_table, keyed_documents
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 
+# Groups of segments that make up a cell: with more of them cells are finer, but each fingerprint lies in more cells.
+# With four, two unrelated fingerprints share a given cell once in six million times.
+CELL_GROUPS = 4
+
 # Fingerprints of a cell compared in one piece of work; larger cells are dealt to several.
 CELL_ROWS = 2_048
 
@@ -62,12 +66,12 @@ def segment_counts(prints: np.ndarray) -> np.ndarray:
 
 
 def cells(max_bits: int) -> list[int]:
-    """Masks of the segments that make up a cell of the grid, one for each choice of two groups.
+    """Masks of the segments that make up a cell of the grid, one for each choice of ``CELL_GROUPS`` groups.
 
-    With two groups more than ``max_bits``, two fingerprints within that distance agree in two groups at least.
+    With so many groups more than ``max_bits``, two fingerprints within that distance agree in as many at least.
     """
-    groups = [sum(3 << (2 * s) for s in part.tolist()) for part in np.array_split(np.arange(32), max_bits + 2)]
-    return [a | b for a, b in combinations(groups, 2)]
+    groups = [sum(3 << (2 * s) for s in part.tolist()) for part in np.array_split(np.arange(32), max_bits + CELL_GROUPS)]
+    return [sum(chosen) for chosen in combinations(groups, CELL_GROUPS)]
 
 
 def linked(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
@@ -137,6 +141,28 @@ def close_links(prints: DataFrame, steps: Steps, max_bits: int) -> DataFrame:
     return dealt.mapInArrow(to_links, "a long, b long")
 
 
+def classified(spark: SparkSession, docs: DataFrame, words_each: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id``, ``text_key``, ``fingerprint``, ``component`` and ``component_id`` of every document (see ``near_duplicates``).
+
+    Only these travel between tasks, not the texts.
+    """
+    steps = Steps(spark, job="fingerprints")
+
+    @F.arrow_udf("long")
+    def of_text(texts: pa.Array) -> pa.Array:
+        return pa.array(_signed(np.array([fingerprint(t.as_py(), words_each) for t in texts], np.uint64)))
+
+    printed = keyed_documents(docs).withColumn("fingerprint", of_text("text"))
+    prints = steps.step(printed.drop("text"), "fingerprints")
+    distinct = steps.step(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct")
+    links = steps.step(close_links(distinct.select("fingerprint"), steps, max_bits), "close")
+    joined = components(links, steps).withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(joined, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    leaders = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    classes = steps.step(grouped.join(leaders, "component").select("fingerprint", "component", "component_id"), "classes")
+    return prints.join(classes, "fingerprint").select("doc_id", "text_key", "fingerprint", "component", "component_id")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, words_each: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
     """Add ``fingerprint`` (long), ``component`` and ``component_id`` to every document.
@@ -151,26 +177,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words_each: int = SHIN
     fingerprint in it, always tells components apart.  Columns of these names
     are replaced.  An empty table gives an empty result.
     """
-    steps = Steps(spark, job="fingerprints")
-
-    @F.arrow_udf("long")
-    def of_text(texts: pa.Array) -> pa.Array:
-        return pa.array(_signed(np.array([fingerprint(t.as_py(), words_each) for t in texts], np.uint64)))
-
     docs = docs.drop("fingerprint", "component", "component_id")
-    printed = docs.withColumn("fingerprint", of_text(F.coalesce("text", F.lit(""))))
-    # Without the texts: identifiers and text hashes find them again.
+    found = classified(spark, docs, words_each, max_bits).dropDuplicates(["doc_id", "text_key"])
+    found = Steps(spark, job="fingerprints").step(found.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}), "members")
     key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    prints = steps.step(printed.select("doc_id", key.alias("_key"), "fingerprint"), "fingerprints")
-    distinct = steps.step(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct")
-    links = steps.step(close_links(distinct.select("fingerprint"), steps, max_bits), "close")
-    joined = components(links, steps).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(joined, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    leaders = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    classes = steps.step(grouped.join(leaders, "component").select("fingerprint", "component", "component_id"), "classes")
-    found = steps.step(
-        prints.join(classes, "fingerprint").select(F.col("doc_id").alias("_id"), "_key", "fingerprint", "component", "component_id")
-        .dropDuplicates(["_id", "_key"]), "members")
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (key == found["_key"])).drop("_id", "_key")
 
 
@@ -184,5 +194,5 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, words_each: int = SHI
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
-    found = near_duplicates(spark, corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    found = classified(spark, corpus_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

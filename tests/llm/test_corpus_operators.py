@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
@@ -17,7 +18,7 @@ from spendledger.llm.language_id import learn_languages, predict_languages
 from spendledger.llm.license_scan import LICENSE_NOTICES, patience_align, scan_licenses
 from spendledger.llm.piece_encoding import PieceTransducer, decode_pieces, encode_pieces, read_model
 from spendledger.llm.sharding import write_shards
-from spendledger.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
+from spendledger.llm.simhash import cells, fingerprint, keep_one_of_each, near_duplicates, segment_counts
 from spendledger.llm.substring_dedup import remove_repeated_words
 from spendledger.llm.suffix_dedup import remove_repeated_bytes, remove_repeated_text
 from spendledger.llm.token_files import TextEncoder, read_token_files, write_token_files
@@ -106,6 +107,29 @@ def test_near_duplicates(spark, docs, texts, nothing):
     assert keep_one_of_each(spark, nothing).count() == 0
 
 
+def test_fingerprints_are_majorities_of_shingle_hashes():
+    def plain(text):
+        words = "".join(c.lower() if c.isascii() else c for c in text).encode().split()
+        shingles = [b" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    for text in ("", " \n", "One", "One two", "A b c d", "É É é x\x85y\u00a0z A", "a b c d e f " * 50, "x y\vz\fw q r"):
+        assert fingerprint(text) == plain(text), text
+
+
+def test_close_fingerprints_share_a_cell():
+    rng = np.random.default_rng(5)
+    prints = rng.integers(0, 1 << 63, 5000, np.uint64)
+    flipped = prints.copy()
+    for _ in range(4):
+        flipped ^= np.uint64(1) << rng.integers(0, 64, 5000).astype(np.uint64)
+    shared = np.zeros(5000, bool)
+    for mask in cells(4):
+        shared |= (segment_counts(prints) ^ segment_counts(flipped)) & np.uint64(mask) == 0
+    assert shared.all()
+
+
 def test_masks_find_every_stretch_with_a_fifth_replaced():
     from itertools import combinations
 
