@@ -27,8 +27,8 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 
 # Groups of segments that make up a cell: with more of them cells are finer, but each fingerprint lies in more cells.
-# With four, two unrelated fingerprints share a given cell once in six million times.
-CELL_GROUPS = 4
+# With two, each fingerprint lies in 15 cells, and two unrelated ones share a given cell once in 35,000 times.
+CELL_GROUPS = 2
 
 # Fingerprints of a cell compared in one piece of work; larger cells are dealt to several.
 CELL_ROWS = 2_048
