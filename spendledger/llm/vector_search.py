@@ -166,6 +166,8 @@ def search(spark: SparkSession, queries: DataFrame, index: DataFrame, k: int = T
     Queries repeated as a whole count once.  A result whose score needs more than
     64 bits ends the search with an error.  Every group of queries meets every
     block of the index, so the work is queries times rows, spread over all tasks.
+    Blocks are dealt out over lanes and each lane gets its own copy of the
+    queries, in a shuffle: all copies together are far too many to broadcast.
     """
     steps = Steps(spark, job="search")
 
@@ -183,7 +185,9 @@ def search(spark: SparkSession, queries: DataFrame, index: DataFrame, k: int = T
     groups = steps.step(asked.mapInArrow(gather, "size int, query_ids binary, queries binary"), "queries")
     lanes = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     blocks = steps.step(index, "index").withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
-    met = groups.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).join(blocks, ["lane", "size"])
+    # A pair of numbers for each lane and vector size.
+    filled = F.broadcast(blocks.select("lane", "size").distinct())
+    met = groups.join(filled, "size").hint("merge").join(blocks, ["lane", "size"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -296,6 +296,14 @@ def test_search_is_exact(spark):
     assert {tuple(r) for r in search(spark, queries, build_index(table, block_rows=70)).collect()} == want
 
 
+def test_search_shuffles_queries_to_the_index(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(200)], "vec_id long, embedding array<double>")
+    found = search(spark, table.filter("vec_id % 2 = 0"), build_index(table, block_rows=20))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [lane" in plan and "BroadcastHashJoin [lane" not in plan
+    assert found.count() == 1000
+
+
 def test_search_with_large_components(spark):
     vectors = {0: [1e6, 1.0], 1: [1e6, -2.5], 2: [-1e6, 3.0], 3: [0.5, 4.0], 4: [0.5, 1e9]}
     table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
