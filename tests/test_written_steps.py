@@ -4,6 +4,8 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
+
 from spendledger.operators import alerts, spend
 from spendledger.plans import enforcement, summary
 from spendledger.plans import notices as plans_notices
@@ -68,3 +70,19 @@ def test_every_failed_notice_gets_a_mail_file(spark, odd):
     assert failed == spark.read.parquet(f"{odd}/notices.parquet").filter("status != 202").count()
     files = spark.read.text(store.path("mail"), wholetext=True).collect()
     assert len(files) == failed and all(r["value"].startswith("To: ") and "\nSubject: " in r["value"] for r in files)
+
+
+def test_partitions_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    key, write, during = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def recorded(writer, path):
+        during.append(int(spark.conf.get(key)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    before = spark.conf.get(key)
+    # More partitions than a task keeps open.
+    rows = spark.range(1000, numPartitions=2).selectExpr("id", "id % 90 AS part")
+    written = Store(spark, root=str(tmp_path)).write(rows, "rows", partition_by=["part"])
+    assert during[0] > 0 and spark.conf.get(key) == before
+    assert sorted(map(tuple, written.select("id", "part").collect())) == [(i, i % 90) for i in range(1000)]
