@@ -1,10 +1,13 @@
+import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from spendledger.operators import snapshot
 from spendledger.plans import maintenance
 from spendledger.sources.store import Store
+from tests.builders import notices
 
 
 def test_aliases_follow_the_laws(spark, odd):
@@ -33,6 +36,30 @@ def test_snapshot_aliases_agree_across_tables_and_round_trip(spark, odd):
     assert loaded["approvals"] == counts["approvals"]
 
 
+def _ledger_with_notices(spark, odd, folder):
+    """A ledger of 3,000 notices and otherwise empty tables."""
+    for name in maintenance.SNAPSHOT_TABLES:
+        table = spark.read.parquet(f"{odd}/{name}.parquet").limit(0)
+        if name == "notices":
+            rows = notices(spark, [(i, f"sub-{i % 7}", "welcome", dt.datetime(2025, 1, 1)) for i in range(3000)])
+            table = table.unionByName(rows, allowMissingColumns=True)
+        table.write.parquet(f"{folder}/{name}.parquet")
+
+
+def _share_of_text(spark, path):
+    """Bytes of a folder's files for each character of text in them."""
+    text = spark.read.text(path).agg(F.sum(F.length("value"))).first()[0]
+    return sum(file.stat().st_size for file in Path(path).glob("part-*")) / text
+
+
+def test_exported_files_are_compressed(spark, odd, tmp_path):
+    store = Store(spark, root=f"{tmp_path}/snapshot")
+    _ledger_with_notices(spark, odd, f"{tmp_path}/ledger")
+    counts = {r["table_name"]: r["rows"] for r in maintenance.export_snapshot(spark, f"{tmp_path}/ledger", store=store).collect()}
+    assert counts["notices"] == 3000
+    assert _share_of_text(spark, store.path("notices")) < 0.25
+
+
 def test_role_display_names_are_aliased_only_with_mail(spark):
     # Made-up roles and addresses for the test.
     reports = spark.createDataFrame(
