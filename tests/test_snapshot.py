@@ -60,6 +60,15 @@ def test_exported_files_are_compressed(spark, odd, tmp_path):
     assert _share_of_text(spark, store.path("notices")) < 0.25
 
 
+def test_fresh_snapshot_is_compressed_and_loads_whole(spark, odd, tmp_path):
+    store = Store(spark, root=f"{tmp_path}/loaded")
+    _ledger_with_notices(spark, odd, f"{tmp_path}/ledger")
+    counts = {r["table_name"]: r["rows"] for r in maintenance.load_snapshot(spark, f"{tmp_path}/ledger", store=store).collect()}
+    assert counts["notices"] == 3000
+    assert {r["id"] for r in store.read("notices").select("id").collect()} == set(range(3000))
+    assert _share_of_text(spark, store.path("snapshot/notices")) < 0.25
+
+
 def test_role_display_names_are_aliased_only_with_mail(spark):
     # Made-up roles and addresses for the test.
     reports = spark.createDataFrame(
