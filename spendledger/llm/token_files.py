@@ -77,17 +77,18 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # The fast form gives the same ids and leaves out where each token stands in its text.
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> np.ndarray:
         if "\0" in text or _ODD_BLANK.search(text) or any(token in text for token in self.special):
             return np.frombuffer(self._encode([text])[0], "<u4")
         words = text.replace(" ", "\0 ").split("\0")
-        fresh = [word for word in set(words) if word not in self.known]
+        fresh = set(words).difference(self.known)
         if fresh:
             if len(self.known) + len(fresh) > REMEMBERED:
                 self.known = {}
-                fresh = list(set(words))
+                fresh = set(words)
             alone = [word for word in fresh if word[:1] != " "]
             self.known.update(zip(alone, self._encode(alone)))
             following = [word for word in fresh if word[:1] == " "]
