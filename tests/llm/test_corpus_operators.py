@@ -5,9 +5,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
@@ -21,6 +23,7 @@ from spendledger.llm.sharding import write_shards
 from spendledger.llm.simhash import cells, fingerprint, keep_one_of_each, near_duplicates, segment_counts
 from spendledger.llm.substring_dedup import remove_repeated_words
 from spendledger.llm.suffix_dedup import remove_repeated_bytes, remove_repeated_text
+from spendledger.llm.tables import BATCH_BYTES, Steps
 from spendledger.llm.token_files import TextEncoder, read_token_files, write_token_files
 from spendledger.llm.vector_search import build_index, search
 
@@ -260,6 +263,17 @@ def test_unigram_paths_weigh_what_the_public_library_finds():
             assert ours.decode(found) == library.decode(expected) and weight(found) == pytest.approx(weight(expected))
 
 
+def test_steps_hand_long_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("long text "), 10_000).alias("text"))
+    batches = Steps(spark, job="batches").step(texts.mapInArrow(sizes, "n long, size long"), "sizes").collect()
+    assert sum(b["n"] for b in batches) == 300
+    assert max(b["size"] for b in batches) < 2 * BATCH_BYTES
+
+
 def test_token_files_read_back(spark, docs, texts, nothing, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         content = file.read()
